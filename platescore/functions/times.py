@@ -4,6 +4,8 @@ Timestamps stand for UTC. Nothing here passes through a zoned timestamp, so the
 daylight-saving gaps cannot move a review to another bucket.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,3 +43,8 @@ def week_start(moment: Column) -> Column:
 
 def month_start(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "month")
+
+
+def is_before(moment: Column, day: date) -> Column:
+    """True if ``moment`` lies before the start of ``day``; false, and not null, if there is no moment."""
+    return F.coalesce(moment < F.lit(day.isoformat()).cast("timestamp_ntz"), F.lit(False))

@@ -56,9 +56,9 @@ FOLDER_REVIEWS = f"(SELECT * FROM {DECODED_LINES} WHERE status <> 'blank')"
 STREAMED_REVIEWS = f"(SELECT * FROM {DECODED_LINES} WHERE status = 'ok')"
 
 
-def interval_start(seconds: int) -> str:
-    """The start of the epoch-aligned interval that holds ``arrived_at``."""
-    return f"time_bucket(INTERVAL {seconds} SECONDS, arrived_at, TIMESTAMP '1970-01-01')"
+def interval_start(seconds: int, origin: int = 0) -> str:
+    """The start of the interval that holds ``arrived_at``, counted from ``origin`` in epoch seconds."""
+    return f"time_bucket(INTERVAL {seconds} SECONDS, arrived_at, epoch_ms({origin * 1000}))"
 
 
 def summarized(reviews: str, keys: str = "cuisine", score_type: str = "BIGINT") -> str:
@@ -85,12 +85,12 @@ def ranked(reviews: str, scope: str = "", limit: float = 0.1, key: str = "cuisin
     )"""
 
 
-def in_windows(rows: str, width: int = 40, slide: int = 40) -> str:
+def in_windows(rows: str, width: int = 40, slide: int = 40, origin: int = 0) -> str:
     """Each row once for every window that holds its arrival. Width and slide are in seconds."""
     return f"""(
         SELECT *, window_end - INTERVAL {width} SECONDS AS window_start
         FROM (
-            SELECT *, {interval_start(slide)} + to_seconds({slide} * unnest(range(1, {width // slide + 2})))
+            SELECT *, {interval_start(slide, origin)} + to_seconds({slide} * unnest(range(1, {width // slide + 2})))
                 AS window_end
             FROM {rows}
         )

@@ -4,9 +4,9 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from platescore.sources.files import Folder, OwnFolder
+from platescore.sources.tables import empty_table
 
 _ADDED = "added"
 _WHOLE = "whole"
@@ -30,7 +30,7 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._path = path
-        self._empty = spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
+        self._empty = empty_table(spark, schema)
         self._markers = Folder(spark, f"{path}/_committed")
         self._written: dict[_Part, OwnFolder] = {}
 

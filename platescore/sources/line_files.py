@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # A file below a folder named ``arrived=<epoch seconds>`` arrived then, whatever its modification time.
 ARRIVAL_STAMP = "arrived"
 
+LINE_SCHEMA = "file_path string, arrival bigint, raw_line string"
 LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platescore.sources.files import Folder
+from platescore.sources.tables import empty_table
 
 
 def replace_rankings(rankings: DataFrame, periods: DataFrame, folder: str) -> None:
@@ -26,7 +27,7 @@ def replace_rankings(rankings: DataFrame, periods: DataFrame, folder: str) -> No
 
 def read_rankings(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The rankings of all periods written so far."""
+    nothing = empty_table(spark, schema)
     if not Folder(spark, folder).exists():
-        return spark.createDataFrame([], schema)
-    columns = spark.createDataFrame([], schema).columns
-    return spark.read.schema(schema).parquet(folder).where(F.col("place").isNotNull()).select(*columns)
+        return nothing
+    return spark.read.schema(schema).parquet(folder).where(F.col("place").isNotNull()).select(*nothing.columns)

@@ -1,6 +1,7 @@
 """The review tables and their schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "reviews": """review_id bigint, restaurant_id bigint, reviewer_id bigint, cuisine string, evaluation string,
@@ -21,3 +22,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables, stored in ``data_dir`` as a Parquet file or a folder of them."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows that, unlike one made from an empty list, the optimizer knows to be empty."""
+    return spark.range(0).limit(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))

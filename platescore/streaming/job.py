@@ -53,6 +53,9 @@ class StreamJob(ABC):
 
     output_mode: ClassVar[str] = "append"
 
+    def prepare(self) -> None:
+        """Store whatever the first batch needs. It is called before every run, and must act only once."""
+
     @abstractmethod
     def plan(self, feed: Feed) -> DataFrame:
         """The streaming part of the job."""
@@ -108,6 +111,7 @@ class StreamJob(ABC):
         return f"{type(self).__name__}_{checkpoint[:16]}"
 
     def _start(self, feed: Feed, **trigger) -> StreamingQuery:
+        self.prepare()
         mounted = Folder(self.spark, self.checkpoint_dir).is_mounted()
         with default_settings(self.spark, _STATE_SETTINGS | (_MOUNTED_CHECKPOINT_SETTINGS if mounted else {})):
             return (
