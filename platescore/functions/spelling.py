@@ -29,4 +29,5 @@ def clean_name(text: Column) -> Column:
 
 def intended_label(evaluation: Column) -> Column:
     """The scoring label that ``evaluation`` spells when outer spaces and ASCII case are ignored, or null."""
-    return F.coalesce(*(F.when(evaluation.rlike(rf"(?i)\A *{label} *\z"), label) for label in (POSITIVE, NEGATIVE)))
+    spelled = [F.when(evaluation.rlike(rf"(?i)\A *{label} *\z"), label) for label in (POSITIVE, NEGATIVE)]
+    return F.coalesce(F.when(evaluation.isin(POSITIVE, NEGATIVE), evaluation), *spelled)

@@ -10,25 +10,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
-_DAYS_FROM_YEAR_ONE_TO_EPOCH = 719_162
-
-
-def _since_year_one(moment: Column) -> Column:
-    return moment - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def epoch_seconds(moment: Column) -> Column:
-    """Whole seconds since 1970, taken downward also for earlier moments."""
-    return _since_year_one(moment).cast("long") - _DAYS_FROM_YEAR_ONE_TO_EPOCH * SECONDS_PER_DAY
+    """The whole seconds that have passed since 1970."""
+    return F.unix_timestamp(moment)
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + seconds.cast("interval second")
+    return F.expr(_EPOCH) + seconds.cast("interval second")
 
 
 def interval_start(moment: Column, seconds: int) -> Column:
-    """The start of the epoch-aligned interval of the given length that holds ``moment``."""
-    return from_epoch_seconds(F.floor(epoch_seconds(moment) / seconds) * seconds)
+    """The start of the epoch-aligned interval that holds ``moment``. Spark allows one per projection."""
+    return F.window(moment, f"{seconds} seconds")["start"]
 
 
 def days_between(start: Column, end: Column) -> Column:

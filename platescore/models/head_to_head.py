@@ -4,7 +4,7 @@ Every two cuisines that a reviewer tried are one match, won by the one to which
 average. Comparing within a reviewer cancels out personal scoring habits.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platescore.models.co_occurrence import shared_reviewers
@@ -22,29 +22,38 @@ def cuisine_strengths(reviews: DataFrame, iterations: int = 20) -> DataFrame:
     """
     named = reviews.dropna(subset=["reviewer_id", "cuisine"])
     tastes = materialize(with_average(summarize(named, "reviewer_id", "cuisine")).select("reviewer_id", "cuisine", "avg_points"))
-    records = _match_records(tastes).withColumn("other", F.col("cuisine"))
-    pairs = shared_reviewers(tastes).join(records, ["cuisine", "other"], "left").withColumn("strength", F.lit(1.0))
-    for iteration in range(iterations):
+    records = materialize(_match_records(tastes).withColumn("number", F.monotonically_increasing_id()))
+    opponents = records.select(F.col("cuisine").alias("other"), F.col("number").alias("opponent"))
+    pairs = (
+        shared_reviewers(tastes)
+        .join(records, "cuisine")
+        .join(opponents, "other")
+        .select("number", "opponent", "shared", F.when(_with_itself(), F.col("wins")).alias("wins"), F.lit(1.0).alias("strength"))
+    )
+    for iteration in range(1, iterations + 1):
+        pairs = _improve(pairs)
         if iteration % _ITERATIONS_PER_PLAN == 0:
             pairs = materialize(pairs)
-        pairs = _improve(pairs)
-    return materialize(pairs).where(F.col("matches").isNotNull()).select("cuisine", "matches", "wins", "strength")
+    return records.join(pairs.where(_with_itself()).select("number", "strength"), "number").drop("number")
+
+
+def _with_itself() -> Column:
+    return F.col("number") == F.col("opponent")
 
 
 def _improve(pairs: DataFrame) -> DataFrame:
     """One update of all strengths, in one shuffle and without a join.
 
-    A pair's ``strength`` is that of its ``other`` cuisine, so a cuisine finds its own strength, along with
-    its record, on its pair with itself. It writes the new value on all its pairs, and these are turned
-    around to tell the opponents.
+    A pair's ``strength`` is that of its ``opponent``, so a cuisine finds its own strength, along with its
+    wins, on its pair with itself. It writes the new value on all its pairs, and these are reversed to tell
+    the opponents.
     """
-    of_cuisine = Window.partitionBy("cuisine")
-    with_itself = F.col("cuisine") == F.col("other")
+    of_cuisine = Window.partitionBy("number")
     own = F.col("own")
-    exposure = F.sum(F.when(~with_itself, F.col("shared") / (own + F.col("strength")))).over(of_cuisine)
+    exposure = F.sum(F.when(~_with_itself(), F.col("shared") / (own + F.col("strength")))).over(of_cuisine)
     strength = (F.max("wins").over(of_cuisine) + 0.5) / (exposure + 1 / (own + 1))
-    return pairs.withColumn("own", F.max(F.when(with_itself, F.col("strength"))).over(of_cuisine)).select(
-        F.col("other").alias("cuisine"), F.col("cuisine").alias("other"), "shared", "matches", "wins", strength.alias("strength")
+    return pairs.withColumn("own", F.max(F.when(_with_itself(), F.col("strength"))).over(of_cuisine)).select(
+        F.col("opponent").alias("number"), F.col("number").alias("opponent"), "shared", "wins", strength.alias("strength")
     )
 
 

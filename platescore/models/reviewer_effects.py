@@ -4,32 +4,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platescore.functions.scoring import average_points
+from platescore.operators.partitioning import with_salt
 from platescore.operators.summary import roll_up, summarize
 from platescore.sources.scratch import materialize
 
-_ITERATIONS_PER_PLAN = 5
+_ITERATIONS_PER_PLAN = 2
 
 
-def adjusted_scores(reviews: DataFrame, iterations: int = 10, prior_reviews: float = 5) -> DataFrame:
+def adjusted_scores(
+    reviews: DataFrame, iterations: int = 10, prior_reviews: float = 5, max_pairs_per_salt: int = 100_000
+) -> DataFrame:
     """Each restaurant's plain average, and the overall mean plus the restaurant's own effect.
 
     Signed points are taken as the overall mean plus a reviewer's and a restaurant's effect. The two are
     fitted in turn, each shrunk as if it had ``prior_reviews`` further reviews at zero. The reviews are
-    summed per reviewer and restaurant first, and only that table is iterated on.
+    summed per reviewer and restaurant first, and only those pairs are iterated on, with hot keys salted.
     """
+    if iterations < 1:
+        raise ValueError("At least one iteration is needed.")
     named = reviews.dropna(subset=["reviewer_id", "restaurant_id"])
-    pairs = materialize(summarize(named, "reviewer_id", "restaurant_id"))
-    mean = roll_up(pairs).select(average_points()).first()[0] or 0.0
-    unexplained = F.sum(F.col("score") - F.col("total_reviews") * (mean + F.col("effect")))
-    fitted_effect = (unexplained / (F.sum("total_reviews") + prior_reviews)).alias("effect")
+    totals = materialize(summarize(named, "reviewer_id", "restaurant_id"))
+    mean = roll_up(totals).select(average_points()).first()[0] or 0.0
+    pairs = totals.withColumn("excess", F.col("score") - F.col("total_reviews") * mean).drop("score", "negative_reviews")
+    for key, other in (("reviewer_id", "restaurant_id"), ("restaurant_id", "reviewer_id")):
+        pairs = with_salt(pairs, f"{key}_salt", key, other, max_pairs_per_salt)
+    pairs = materialize(pairs)
 
     explained = pairs.withColumn("effect", F.lit(0.0))
     for iteration in range(1, iterations + 1):
-        reviewers = explained.groupBy("reviewer_id").agg(fitted_effect)
-        restaurants = pairs.join(reviewers, "reviewer_id").groupBy("restaurant_id").agg(fitted_effect)
+        reviewers = _fit(explained, "reviewer_id", prior_reviews)
+        restaurants = _fit(_with_effect(pairs, reviewers, "reviewer_id"), "restaurant_id", prior_reviews)
         if iteration % _ITERATIONS_PER_PLAN == 0:
             restaurants = materialize(restaurants)
-        explained = pairs.join(restaurants, "restaurant_id")
-    return roll_up(explained, "restaurant_id", "effect").select(
-        "restaurant_id", "total_reviews", average_points().alias("avg_points"), (mean + F.col("effect")).alias("adjusted_points")
+        explained = _with_effect(pairs, restaurants, "restaurant_id")
+    return (
+        roll_up(totals, "restaurant_id")
+        .join(restaurants, "restaurant_id")
+        .select("restaurant_id", "total_reviews", average_points().alias("avg_points"), (mean + F.col("effect")).alias("adjusted_points"))
     )
+
+
+def _fit(explained: DataFrame, key: str, prior_reviews: float) -> DataFrame:
+    """The effect of each ``key`` on what the other side's ``effect`` leaves unexplained."""
+    unexplained = F.sum(F.col("excess") - F.col("total_reviews") * F.col("effect"))
+    return explained.groupBy(key).agg(
+        (unexplained / (F.sum("total_reviews") + prior_reviews)).alias("effect"), F.max(f"{key}_salt").alias("last_salt")
+    )
+
+
+def _with_effect(pairs: DataFrame, effects: DataFrame, key: str) -> DataFrame:
+    """Within one plan Spark shuffles the pairs once per key, and a hash join spares sorting them each time."""
+    per_salt = effects.select(key, "effect", F.explode(F.sequence(F.lit(0), "last_salt")).alias(f"{key}_salt"))
+    return pairs.join(per_salt.hint("shuffle_hash"), [key, f"{key}_salt"])

@@ -17,6 +17,14 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def with_salt(rows: DataFrame, name: str, key: str, spread_by: str, max_rows: int) -> DataFrame:
+    """Add a number from 0 up that splits each hot ``key`` into parts of about ``max_rows``. Other keys get 0."""
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / max_rows).cast("int").alias("salts"))
+    hot = materialize(sizes.where(F.col("salts") > 1))
+    salt = F.coalesce(F.pmod(F.hash(spread_by), "salts"), F.lit(0))
+    return rows.join(hot, key, "left").withColumn(name, salt).drop("salts")
+
+
 def in_slices(rows: DataFrame, *order: str | Column) -> DataFrame:
     """Cut the rows into evenly sized stretches of ``order``, numbered in that order as ``SLICE``.
 

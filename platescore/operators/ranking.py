@@ -76,7 +76,7 @@ def rank_top(
 ) -> DataFrame:
     """The first ``places`` places, with all their ties, of scopes that hold any number of groups."""
     summary = materialize(summary)
-    means = summary.groupBy(*scope).agg(F.avg("total_reviews").alias("mean_reviews"))
+    means = materialize(summary.groupBy(*scope).agg(F.avg("total_reviews").alias("mean_reviews")))
     kept = _kept(join_matching_nulls(summary, means, scope), max_negative_share)
     downward = Window.partitionBy(*scope).orderBy(F.desc("avg_points"))
     # Spark applies a limit on row_number before the shuffle too, so a hot scope sends few rows.

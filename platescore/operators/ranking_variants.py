@@ -60,12 +60,9 @@ def favourite_cuisines(reviews: DataFrame, max_negative_share: float) -> DataFra
 def compare_modes(reviews: DataFrame, batch_seconds: int, window_seconds: int, max_negative_share: float) -> DataFrame:
     """How each cuisine fares when the reviews are ranked as a whole, per batch and per window, in one scan."""
     batch, window = "batch_start", "window_start"
-    finest = summarize(
-        reviews,
-        interval_start(F.col("arrived_at"), batch_seconds).alias(batch),
-        interval_start(F.col("arrived_at"), window_seconds).alias(window),
-        "cuisine",
-    )
+    for scope, seconds in ((batch, batch_seconds), (window, window_seconds)):
+        reviews = reviews.withColumn(scope, interval_start(F.col("arrived_at"), seconds))
+    finest = summarize(reviews, batch, window, "cuisine")
     modes = [["cuisine"], [batch, "cuisine"], [window, "cuisine"]]
     totals = finest.groupingSets(modes, batch, window, "cuisine").agg(*summed_totals())
     of_batch, of_window, place = F.col(batch).isNotNull(), F.col(window).isNotNull(), F.col("place")

@@ -26,11 +26,11 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
             F.bit_xor(F.xxhash64("raw_line")).alias("checksum"),
         )
     )
-    shared = files.groupBy("total_lines", "checksum").count().where(F.col("count") > 1)
+    shared = materialize(files.groupBy("total_lines", "checksum").count().where(F.col("count") > 1))
     suspects = materialize(files.join(shared, ["total_lines", "checksum"], "left_semi"))
     contents = materialize(suspects.join(_content_digests(lines.join(suspects, "file_id", "left_semi")), "file_id"))
     first_to_arrive = F.min(F.struct("arrived_at", "file_id"))["file_id"]
-    originals = contents.groupBy("digest").agg(first_to_arrive.alias("original_file_id"))
+    originals = materialize(contents.groupBy("digest").agg(first_to_arrive.alias("original_file_id")))
     return (
         contents.join(originals, "digest")
         .where(F.col("file_id") != F.col("original_file_id"))

@@ -5,11 +5,10 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platescore.functions.times import epoch_seconds
 from platescore.jobs.folder_ranking import rank_folder
 from platescore.operators.ranking import ANY_SHARE, ONE_IN_TEN
 from platescore.plans import sql
-from platescore.plans.replay import job_folders, line_folder, median_arrival, run_to_end, run_with_restart, stamped_delivery
+from platescore.plans.replay import arrived_by, job_folders, line_folder, median_arrival, run_to_end, run_with_restart, stamped_delivery
 from platescore.sources.delivery import deliver_lines, deliver_stamped_lines
 from platescore.sources.result_text import read_ranking, read_ranking_lines
 from platescore.sources.scratch import new_scratch_dir, scratch_scope
@@ -134,7 +133,7 @@ def live_clock_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     a window depends on timing. ``job`` tells the two jobs' rankings apart.
     """
     lines = read_table(spark, data_dir, "review_lines")
-    early = epoch_seconds(F.col("arrived_at")) <= median_arrival(lines)
+    early = arrived_by(median_arrival(lines))
     watched_dir, checkpoints, results = job_folders(spark)
     jobs = {
         name: FolderRankingStream(

@@ -3,10 +3,10 @@
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platescore.functions.times import epoch_seconds
+from platescore.functions.times import epoch_seconds, from_epoch_seconds
 from platescore.sources.delivery import deliver_lines, deliver_rows, deliver_stamped_lines
 from platescore.sources.files import Folder
 from platescore.sources.scratch import new_scratch_dir
@@ -55,13 +55,18 @@ def median_arrival(table: DataFrame) -> int:
     return table.select(F.percentile_approx(epoch_seconds(F.col("arrived_at")), 0.5, 100)).first()[0] or 0
 
 
+def arrived_by(second: int) -> Column:
+    """True for rows that arrived in or before a second since the epoch, in a form that reaches the scan."""
+    return F.col("arrived_at") < from_epoch_seconds(F.lit(second + 1))
+
+
 def run_with_restart(job: StreamJob, tables: Mapping[str, DataFrame], deliver: Delivery = deliver_rows) -> DataFrame:
     """Replay tables, keyed by their watched folders, with a stop halfway, and return the job's results.
 
     The stop leaves a partly filled window open. The later rows arrive while the job is stopped.
     """
     stop = median_arrival(next(iter(tables.values())))
-    early = epoch_seconds(F.col("arrived_at")) <= stop
+    early = arrived_by(stop)
     for has_arrived, clock in ((early, stop), (~early, END_OF_TIME)):
         for folder, table in tables.items():
             deliver(table.where(has_arrived), folder)

@@ -10,20 +10,20 @@ from platescore.sources.tables import read_table
 from platescore.streaming.alerts import NegativeRuns, NegativeSpikes, ReviewBursts
 from platescore.streaming.current_ranking import ArchiveAndFeedRanking, EditedRanking
 from platescore.streaming.job import StreamJob
-from platescore.streaming.period_rankings import DeduplicatedWindowRanking, WritingWeekRanking
+from platescore.streaming.period_rankings import CityLeaders, DeduplicatedWindowRanking, WritingWeekRanking
 from platescore.streaming.restaurant_tracking import BusyRestaurants, DecayedScores
-from platescore.streaming.window_reports import CityLeaders, Leaderboard, PointsQuantiles, RankingChanges, RunningRanking
+from platescore.streaming.window_reports import Leaderboard, PointsQuantiles, RankingChanges, RunningRanking
 
 _WINDOW_RANKINGS_SQL = sql.ranked(sql.in_windows("reviews"), "window_start")
 
 
-def _reviews_without_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "reviews").drop("review_text")
+def _reviews_for(job: StreamJob, data_dir: str) -> DataFrame:
+    return read_table(job.spark, data_dir, "reviews").select(*job.review_columns)
 
 
 def _replay(spark: SparkSession, data_dir: str, job_class: type[StreamJob]) -> DataFrame:
     job = job_class(spark, *job_folders(spark))
-    return run_with_restart(job, {job.watched_dir: _reviews_without_text(spark, data_dir)})
+    return run_with_restart(job, {job.watched_dir: _reviews_for(job, data_dir)})
 
 
 def running_ranking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ RANKING_CHANGE_STREAM_SQL = f"""
 def edited_ranking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall ranking after reviews, corrections and deletions have all streamed in."""
     job = EditedRanking(spark, *job_folders(spark), edits_dir=new_scratch_dir(spark))
-    reviews, edits = _reviews_without_text(spark, data_dir), read_table(spark, data_dir, "review_edits")
+    reviews, edits = _reviews_for(job, data_dir), read_table(spark, data_dir, "review_edits")
     return run_with_restart(job, {job.watched_dir: reviews, job.edits_dir: edits})
 
 

@@ -5,13 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SESSION_SETTINGS = {
+# Split a hot join key even where the next step then needs a shuffle of its own.
+SPLIT_HOT_JOIN_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+SESSION_SETTINGS = SPLIT_HOT_JOIN_KEYS | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs a further shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Every stream runs in a copy of the session; without isolation the copies share compiled code.
+    # Every stream runs in a copy of the session. Without isolation the copies share compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

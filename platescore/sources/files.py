@@ -18,6 +18,10 @@ class Folder:
         """True on a ``file:`` path, be it a local disk or a share."""
         return self._file_system.getScheme() == "file"
 
+    def listing_settings(self) -> dict[str, str]:
+        """Settings for a scan of the folder: a mounted one is listed faster directly than by a Spark job."""
+        return {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"} if self.is_mounted() else {}
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 

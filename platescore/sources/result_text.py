@@ -6,6 +6,8 @@ from pyspark.sql.types import DoubleType
 
 from platescore.functions.result_lines import result_fields, result_line
 from platescore.operators.ranking import RANKING_FIGURES, best_first, with_place
+from platescore.session import default_settings
+from platescore.sources.files import Folder
 
 _FOLDER_TIME_FORMAT = "yyyy-MM-dd'T'HH-mm-ss"
 
@@ -53,6 +55,7 @@ def write_window_rankings(rankings: DataFrame, folder: str) -> None:
 
 def read_window_rankings(spark: SparkSession, folder: str, fractional: bool = False) -> DataFrame:
     """The summaries that :func:`write_window_rankings` wrote, each with its ``window_start``."""
-    lines = spark.read.schema("value string, window_start string").text(folder)
+    with default_settings(spark, Folder(spark, folder).listing_settings()):
+        lines = spark.read.schema("value string, window_start string").text(folder)
     window_start = F.to_timestamp_ntz("window_start", F.lit(_FOLDER_TIME_FORMAT))
     return lines.select(window_start.alias("window_start"), *result_fields(F.col("value"), fractional))

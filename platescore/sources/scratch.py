@@ -7,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platescore.session import SPLIT_HOT_JOIN_KEYS, default_settings
 from platescore.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -48,11 +49,14 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
-    This cuts the lineage, and tells Spark the true size when it decides whether a join may broadcast.
+    This cuts the lineage. It also readies the small side of a join on a hot key: Spark broadcasts a stored
+    table only if its true size allows, and otherwise splits the hot key, which it cannot do against the
+    direct output of an aggregation.
     """
     spark = rows.sparkSession
     path = f"{new_scratch_dir(spark)}/rows"
-    rows.write.parquet(path)
+    with default_settings(spark, SPLIT_HOT_JOIN_KEYS):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

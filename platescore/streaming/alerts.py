@@ -10,6 +10,7 @@ from platescore.operators.bursts import PAIR, SPAN_SCHEMA, join_spans, review_sp
 from platescore.operators.decoding import OK, UNSCORABLE, decode_lines
 from platescore.operators.joins import join_matching_nulls
 from platescore.operators.negative_runs import ALERT_SCHEMA, PROGRESS_SCHEMA, find_negative_runs
+from platescore.sources.scratch import materialize
 from platescore.streaming.feed import Feed
 from platescore.streaming.first_deliveries import FirstDeliveryJob
 from platescore.streaming.windows import WindowJob, aggregate_windows
@@ -65,17 +66,17 @@ class NegativeRuns(FirstDeliveryJob):
     _: KW_ONLY
     run_length: int = 3
 
-    columns = ("restaurant_id", "evaluation")
+    review_columns = ("review_id", "arrived_at", "restaurant_id", "evaluation")
 
     def __post_init__(self):
         self._progress = self._table("progress", f"{PROGRESS_SCHEMA}, batch_id bigint")
         self._alerts = self._table("alerts", ALERT_SCHEMA)
 
     def add_reviews(self, reviews: DataFrame, batch_id: int) -> None:
-        reviews = reviews.where(F.col("restaurant_id").isNotNull())
+        reviews = materialize(reviews.where(F.col("restaurant_id").isNotNull()))
         touched = reviews.select("restaurant_id").distinct()
         earlier = self._newest(self._progress.read(before=batch_id).join(touched, "restaurant_id", "left_semi"))
-        alerts, progress = find_negative_runs(reviews, earlier, self.run_length)
+        alerts, progress = find_negative_runs(reviews, materialize(earlier), self.run_length)
         self._alerts.append(alerts, batch_id)
         self._progress.append(progress.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         self._progress.compact(self._newest)
@@ -101,7 +102,7 @@ class ReviewBursts(FirstDeliveryJob):
     max_gap_seconds: int = 30 * 60
     min_reviews: int = 5
 
-    columns = ("reviewer_id", "restaurant_id", "reviewed_at", "evaluation", "points")
+    review_columns = ("review_id", "arrived_at", "reviewer_id", "restaurant_id", "reviewed_at", "evaluation", "points")
 
     def __post_init__(self):
         self._spans = self._table("spans", SPAN_SCHEMA)

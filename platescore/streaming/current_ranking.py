@@ -64,14 +64,16 @@ class EditedRanking(StreamJob):
     _: KW_ONLY
     max_negative_share: float = ONE_IN_TEN
 
+    review_columns = ("review_id", "arrived_at", "cuisine", "evaluation", "points", "reviewed_at")
+
     def __post_init__(self):
         self._records = self._table("records", RECORD_SCHEMA)
         self._totals = self._table("totals", f"cuisine string, {TOTALS_SCHEMA}")
         self._ranking = self._table("ranking", RANKING_SCHEMA)
 
     def plan(self, feed: Feed) -> DataFrame:
-        reviews, edits = feed.table(self.watched_dir, "reviews"), feed.table(self.edits_dir, "review_edits")
-        return review_records(reviews).unionByName(edit_records(edits))
+        edits = feed.table(self.edits_dir, "review_edits")
+        return review_records(self._reviews(feed)).unionByName(edit_records(edits))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         news = self._records.append(condense(batch), batch_id)

@@ -13,7 +13,7 @@ from platescore.sources.tables import SCHEMAS
 
 @dataclass(frozen=True)
 class Feed:
-    """Opens streams whose rows carry ``arrival``, in epoch seconds.
+    """Opens streams and gives their rows an ``arrival``, in epoch seconds.
 
     ``now`` is the time that each micro-batch moves the clock to, and ``not_before`` a time that the clock
     has not passed yet. A row that claims to be older than that, such as a file moved in with its old
@@ -32,7 +32,10 @@ class Feed:
 
     def table(self, folder: str, name: str) -> DataFrame:
         """The rows of Parquet files with the schema of the named table."""
-        rows = self._reader().schema(SCHEMAS[name]).parquet(folder)
+        return self._reader().schema(SCHEMAS[name]).parquet(folder)
+
+    def with_arrival(self, rows: DataFrame) -> DataFrame:
+        """Add ``arrival`` to typed rows, from their ``arrived_at``."""
         return rows.withColumn("arrival", F.greatest(epoch_seconds(F.col("arrived_at")), self.not_before))
 
     def ticks(self) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from abc import abstractmethod
 from dataclasses import dataclass
-from typing import ClassVar
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platescore.sources.scratch import materialize
+from platescore.operators.redelivery import first_deliveries
+from platescore.sources.batch_table import BatchTable
 from platescore.streaming.feed import Feed
 from platescore.streaming.job import StreamJob
 
@@ -16,31 +17,40 @@ from platescore.streaming.job import StreamJob
 class FirstDeliveryJob(StreamJob):
     """A job on the earliest-arriving row of each review. Its files must come in order of arrival.
 
-    ``dropDuplicates`` would keep an arbitrary row of a micro-batch, and shuffle every copy of a hot review.
-    An aggregation keeps the earliest and combines copies first. Either way the state holds every review id
-    ever seen, as no delay is too long for a redelivery.
+    ``dropDuplicates`` would keep an arbitrary row of a micro-batch, shuffle every copy of a hot review and
+    hold a state row per review forever. Here copies are combined before the shuffle, and the ids seen so
+    far are stored as bitmaps of 64 neighbouring ids, which for dense ids is a few bits per review.
     """
 
-    output_mode: ClassVar[str] = "update"
-    columns: ClassVar[tuple[str, ...]]
-
     def plan(self, feed: Feed) -> DataFrame:
-        return (
-            feed.table(self.watched_dir, "reviews")
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("review_id")
-            .agg(
-                F.min(F.struct("arrived_at", *self.columns)).alias("earliest"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
-            .where("is_new")
-            .select("review_id", "earliest.*")
-        )
+        return self._reviews(feed)
 
     @abstractmethod
     def add_reviews(self, reviews: DataFrame, batch_id: int) -> None:
-        """Take in reviews never seen before: their ``review_id``, ``arrived_at`` and the job's ``columns``."""
+        """Take in the job's columns of the reviews that no earlier batch has brought."""
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Stored first, so that every partition saves its state exactly once, whatever the job then reads.
-        self.add_reviews(materialize(batch), batch_id)
+        mentioned = self._seen.append(_merge_bitmaps(_with_bit(batch)), batch_id)
+        seen = _merge_bitmaps(self._seen.read(before=batch_id).join(mentioned, "block", "left_semi"))
+        once = first_deliveries(batch, *(name for name in self.review_columns if name != "review_id"))
+        unseen = (
+            _with_bit(once)
+            .join(seen.withColumnRenamed("bits", "seen_bits"), "block", "left")
+            .where(F.col("bits").bitwiseAND(F.coalesce("seen_bits", F.lit(0))) == 0)
+        )
+        self.add_reviews(unseen.select(*self.review_columns), batch_id)
+        self._seen.compact(_merge_bitmaps)
+
+    @cached_property
+    def _seen(self) -> BatchTable:
+        return self._table("seen_ids", "block bigint, bits bigint")
+
+
+def _with_bit(reviews: DataFrame) -> DataFrame:
+    return reviews.withColumns(
+        {"block": F.shiftright("review_id", 6), "bits": F.expr("shiftleft(1L, int(review_id & 63))")}
+    )
+
+
+def _merge_bitmaps(bitmaps: DataFrame) -> DataFrame:
+    return bitmaps.groupBy("block").agg(F.bit_or("bits").alias("bits"))

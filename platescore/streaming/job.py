@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platescore.session import default_settings
+from platescore.session import SPLIT_HOT_JOIN_KEYS, default_settings
 from platescore.sources.batch_table import BatchTable
 from platescore.sources.files import Folder
 from platescore.sources.scratch import scratch_scope
@@ -51,7 +51,8 @@ class StreamJob(ABC):
     checkpoint_dir: str
     result_dir: str
 
-    output_mode: ClassVar[str] = "append"
+    # What a job on typed reviews reads of them.
+    review_columns: ClassVar[tuple[str, ...]] = ("arrived_at", "cuisine", "evaluation", "points")
 
     def prepare(self) -> None:
         """Store whatever the first batch needs. It is called before every run, and must act only once."""
@@ -103,6 +104,9 @@ class StreamJob(ABC):
         if query := self.running():
             query.stop()
 
+    def _reviews(self, feed: Feed) -> DataFrame:
+        return feed.table(self.watched_dir, "reviews").select(*self.review_columns)
+
     def _table(self, name: str, schema: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.result_dir}/{name}", schema)
 
@@ -112,12 +116,14 @@ class StreamJob(ABC):
 
     def _start(self, feed: Feed, **trigger) -> StreamingQuery:
         self.prepare()
-        mounted = Folder(self.spark, self.checkpoint_dir).is_mounted()
-        with default_settings(self.spark, _STATE_SETTINGS | (_MOUNTED_CHECKPOINT_SETTINGS if mounted else {})):
+        settings = _STATE_SETTINGS | SPLIT_HOT_JOIN_KEYS | Folder(self.spark, self.watched_dir).listing_settings()
+        if Folder(self.spark, self.checkpoint_dir).is_mounted():
+            settings |= _MOUNTED_CHECKPOINT_SETTINGS
+        with default_settings(self.spark, settings):
             return (
                 self.plan(feed)
                 .writeStream.queryName(self._name())
-                .outputMode(self.output_mode)
+                .outputMode("append")
                 .option("checkpointLocation", self.checkpoint_dir)
                 .foreachBatch(self._on_batch)
                 .trigger(**trigger)

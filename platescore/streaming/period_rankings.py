@@ -2,44 +2,80 @@
 
 from dataclasses import KW_ONLY, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platescore.functions.times import interval_start, week_start
+from platescore.operators.directory import look_up
 from platescore.operators.history import summarize_weeks
 from platescore.operators.lateness import plausibly_dated, with_progress, with_step
 from platescore.operators.ranking import ONE_IN_TEN, RANKING_SCHEMA, rank
 from platescore.operators.summary import TOTALS_SCHEMA, roll_up, scorable, summarize
 from platescore.sources.batch_table import BatchTable
 from platescore.sources.ranking_folders import read_rankings, replace_rankings
-from platescore.sources.tables import SCHEMAS
+from platescore.sources.tables import SCHEMAS, empty_table
 from platescore.streaming.feed import Feed
 from platescore.streaming.first_deliveries import FirstDeliveryJob
 from platescore.streaming.job import StreamJob
 
 
 class _PeriodRankings:
-    """Totals by period and cuisine, and the ranking folder of each period."""
+    """Totals by scope and cuisine, and a ranking folder per period, which is the first column of the scope."""
 
-    def __init__(self, spark: SparkSession, path: str, period: str, period_type: str, max_negative_share: float):
-        self._spark = spark
-        self._period = period
+    def __init__(self, job: StreamJob, scope_schema: str, max_negative_share: float, places: int | None = None):
+        self._spark = job.spark
+        self._scope = empty_table(job.spark, scope_schema).columns
         self._max_negative_share = max_negative_share
-        self._rankings_dir = f"{path}/rankings"
-        self._rankings_schema = f"{period} {period_type}, {RANKING_SCHEMA}"
-        self._totals = BatchTable(spark, f"{path}/totals", f"{period} {period_type}, cuisine string, {TOTALS_SCHEMA}")
+        self._places = places
+        self._rankings_dir = f"{job.result_dir}/rankings"
+        self._rankings_schema = f"{scope_schema}, {RANKING_SCHEMA}"
+        self._totals = BatchTable(job.spark, f"{job.result_dir}/totals", f"{scope_schema}, cuisine string, {TOTALS_SCHEMA}")
 
     def add(self, summary: DataFrame, batch_id: int) -> None:
-        touched = self._totals.append(summary, batch_id).select(self._period).distinct()
-        totals = self._combined(self._totals.read().join(touched, self._period, "left_semi"))
-        replace_rankings(rank(totals, [self._period], self._max_negative_share), touched, self._rankings_dir)
+        period = self._scope[0]
+        touched = self._totals.append(summary, batch_id).select(period).distinct()
+        totals = self._combined(self._totals.read().join(touched, period, "left_semi"))
+        rankings = rank(totals, self._scope, self._max_negative_share)
+        if self._places:
+            rankings = rankings.where(F.col("place") <= self._places)
+        replace_rankings(rankings, touched, self._rankings_dir)
         self._totals.compact(self._combined)
 
     def read(self) -> DataFrame:
         return read_rankings(self._spark, self._rankings_dir, self._rankings_schema)
 
     def _combined(self, totals: DataFrame) -> DataFrame:
-        return roll_up(totals, self._period, "cuisine")
+        return roll_up(totals, *self._scope, "cuisine")
+
+
+@dataclass
+class CityLeaders(StreamJob):
+    """Publish the leading cuisines of every city in each window of arrival time.
+
+    Cities are looked up after a batch has been summed by restaurant. A join on the stream itself would have
+    to broadcast a directory that grows with the data, or else send a hot restaurant's reviews to one task.
+    """
+
+    restaurants: DataFrame
+    _: KW_ONLY
+    places: int = 3
+    window_seconds: int = 40
+    max_negative_share: float = ONE_IN_TEN
+
+    review_columns = ("arrived_at", "restaurant_id", "cuisine", "evaluation", "points")
+
+    def __post_init__(self):
+        self._windows = _PeriodRankings(self, "window_start timestamp_ntz, city string", self.max_negative_share, self.places)
+
+    def plan(self, feed: Feed) -> DataFrame:
+        return self._reviews(feed).withColumn("window_start", interval_start(F.col("arrived_at"), self.window_seconds))
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        located = look_up(summarize(batch, "window_start", "restaurant_id", "cuisine"), self.restaurants, "city")
+        self._windows.add(roll_up(located, "window_start", "city", "cuisine"), batch_id)
+
+    def results(self) -> DataFrame:
+        return self._windows.read()
 
 
 @dataclass
@@ -50,10 +86,10 @@ class DeduplicatedWindowRanking(FirstDeliveryJob):
     window_seconds: int = 40
     max_negative_share: float = ONE_IN_TEN
 
-    columns = ("cuisine", "evaluation", "points")
+    review_columns = ("review_id", "arrived_at", "cuisine", "evaluation", "points")
 
     def __post_init__(self):
-        self._windows = _PeriodRankings(self.spark, self.result_dir, "window_start", "timestamp_ntz", self.max_negative_share)
+        self._windows = _PeriodRankings(self, "window_start timestamp_ntz", self.max_negative_share)
 
     def add_reviews(self, reviews: DataFrame, batch_id: int) -> None:
         window_start = interval_start(F.col("arrived_at"), self.window_seconds).alias("window_start")
@@ -77,7 +113,7 @@ class WritingWeekRanking(StreamJob):
     max_negative_share: float = ONE_IN_TEN
 
     def __post_init__(self):
-        self._weeks = _PeriodRankings(self.spark, self.result_dir, "week_start", "date", self.max_negative_share)
+        self._weeks = _PeriodRankings(self, "week_start date", self.max_negative_share)
         self._steps = self._table("steps", "step_start timestamp_ntz, newest timestamp_ntz, newest_before timestamp_ntz")
         self._late = self._table("late_reviews", SCHEMAS["reviews"])
 

@@ -14,10 +14,6 @@ from platescore.streaming.feed import Feed
 from platescore.streaming.job import StreamJob
 
 
-def _reviews_of_restaurants(feed: Feed, folder: str) -> DataFrame:
-    return feed.table(folder, "reviews").where(F.col("restaurant_id").isNotNull())
-
-
 @dataclass
 class DecayedScores(StreamJob):
     """Keep for every restaurant an average in which a review's weight halves every ``half_life_days``.
@@ -28,13 +24,14 @@ class DecayedScores(StreamJob):
     _: KW_ONLY
     half_life_days: float = 90
 
+    review_columns = ("arrived_at", "restaurant_id", "reviewed_at", "evaluation", "points")
+
     def __post_init__(self):
         self._totals = self._table("fading_totals", FADING_TOTAL_SCHEMA)
         self._merge = partial(merge_fading_totals, half_life_days=self.half_life_days)
 
     def plan(self, feed: Feed) -> DataFrame:
-        reviews = scorable(plausibly_dated(_reviews_of_restaurants(feed, self.watched_dir)))
-        return reviews.select("restaurant_id", "reviewed_at", "evaluation", "points")
+        return scorable(plausibly_dated(self._reviews(feed))).where(F.col("restaurant_id").isNotNull())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._totals.append(fading_totals(batch, self.half_life_days), batch_id)
@@ -56,13 +53,15 @@ class BusyRestaurants(StreamJob):
     min_share: float = 0.002
     max_error: float = 0.0005
 
+    review_columns = ("arrived_at", "restaurant_id")
+
     def __post_init__(self):
         if not 0 < self.max_error < self.min_share:
             raise ValueError("The error must be above 0 and below the share that is looked for.")
         self._counters = self._table("counters", "restaurant_id bigint, est_reviews bigint, stream_reviews bigint")
 
     def plan(self, feed: Feed) -> DataFrame:
-        return _reviews_of_restaurants(feed, self.watched_dir).select("restaurant_id")
+        return self._reviews(feed).select("restaurant_id").where(F.col("restaurant_id").isNotNull())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         capacity = math.ceil(1 / self.max_error) + 1

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platescore.functions.scoring import signed_points
-from platescore.operators.directory import look_up
 from platescore.operators.history import accumulate
 from platescore.operators.joins import join_matching_nulls
 from platescore.operators.ranking import ONE_IN_TEN, RANKING_SCHEMA, rank
 from platescore.operators.summary import TOTALS, TOTALS_SCHEMA, roll_up, scorable
 from platescore.sources.scratch import materialize
 from platescore.streaming.feed import Feed
-from platescore.streaming.windows import WindowJob, Windows, aggregate_windows, summarize_windows
+from platescore.streaming.windows import WindowJob, Windows, aggregate_windows
 
 
 @dataclass
@@ -64,34 +63,6 @@ class RunningRanking(WindowJob):
         return self._snapshots.read()
 
 
-@dataclass
-class CityLeaders(WindowJob):
-    """Publish the leading cuisines of every city and window.
-
-    The stream sums by restaurant, and cities are looked up only for the totals of finished windows. A join
-    on the stream itself would send a hot restaurant's reviews to one task.
-    """
-
-    restaurants: DataFrame
-    _: KW_ONLY
-    places: int = 3
-    max_negative_share: float = ONE_IN_TEN
-
-    def __post_init__(self):
-        self._leaders = self._table("leaders", f"window_start timestamp_ntz, city string, {RANKING_SCHEMA}")
-
-    def plan(self, feed: Feed) -> DataFrame:
-        return summarize_windows(feed.table(self.watched_dir, "reviews"), feed, self.windows, "restaurant_id", "cuisine")
-
-    def publish(self, totals: DataFrame, batch_id: int) -> None:
-        scope = ["window_start", "city"]
-        by_city = roll_up(look_up(totals, self.restaurants, "city"), *scope, "cuisine")
-        self._leaders.append(rank(by_city, scope, self.max_negative_share).where(F.col("place") <= self.places), batch_id)
-
-    def results(self) -> DataFrame:
-        return self._leaders.read()
-
-
 @dataclass
 class Leaderboard(WindowJob):
     """Keep a serving table with one row per cuisine, upserted from each window's ranking."""
@@ -184,7 +155,7 @@ class PointsQuantiles(WindowJob):
         )
 
     def plan(self, feed: Feed) -> DataFrame:
-        reviews = scorable(feed.table(self.watched_dir, "reviews")).withColumn("signed_points", signed_points())
+        reviews = scorable(feed.with_arrival(self._reviews(feed))).withColumn("signed_points", signed_points())
         quantiles = F.percentile_approx("signed_points", [0.1, 0.5, 0.9], self.accuracy).alias("quantiles")
         return aggregate_windows(reviews, feed, self.windows, ["cuisine"], [quantiles])
 

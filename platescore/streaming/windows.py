@@ -94,7 +94,7 @@ class WindowJob(StreamJob):
     windows: Windows = FORTY_SECOND_WINDOWS
 
     def plan(self, feed: Feed) -> DataFrame:
-        return summarize_windows(feed.table(self.watched_dir, "reviews"), feed, self.windows, "cuisine")
+        return summarize_windows(feed.with_arrival(self._reviews(feed)), feed, self.windows, "cuisine")
 
     @abstractmethod
     def publish(self, totals: DataFrame, batch_id: int) -> None:
