@@ -14,8 +14,10 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def epoch_seconds(moment: Column) -> Column:
-    """The whole seconds that have passed since 1970."""
-    return F.unix_timestamp(moment)
+    """The number, counted from 1970, of the second in which ``moment`` lies."""
+    toward_zero = F.unix_timestamp(moment)
+    overshoots = (moment < F.expr(_EPOCH)) & (moment < from_epoch_seconds(toward_zero))
+    return toward_zero - overshoots.cast("int")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

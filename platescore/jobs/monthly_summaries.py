@@ -14,6 +14,8 @@ _SCHEMA = f"review_month date, cuisine string, {TOTALS_SCHEMA}, loads bigint, la
 class MonthlySummaries:
     """One row per month of writing and cuisine. Undated reviews are kept under a null month."""
 
+    review_columns = ("cuisine", "evaluation", "points", "reviewed_at", "arrived_at")
+
     def __init__(self, spark: SparkSession, path: str):
         self._table = BatchTable(spark, path, _SCHEMA)
 

@@ -8,6 +8,7 @@ from platescore.operators.joins import join_matching_nulls
 from platescore.operators.ranking import rank
 from platescore.operators.summary import scorable, summarize
 from platescore.sources.scratch import materialize
+from platescore.sources.tables import read_partitioned
 
 _EXPORT_SCHEMA = """review_id bigint, cuisine string, evaluation string, review_text string, signed_points bigint,
     place bigint, avg_points double, cuisine_key string"""
@@ -21,8 +22,12 @@ def _cuisine_key(cuisine: Column) -> Column:
 def export_ranked_reviews(reviews: DataFrame, export_dir: str, max_negative_share: float) -> None:
     """Replace ``export_dir`` with the counted reviews of the kept cuisines, one folder per cuisine."""
     ranking = rank(summarize(reviews, "cuisine"), max_negative_share=max_negative_share)
-    kept = materialize(ranking.select("cuisine", "place", "avg_points", _cuisine_key(F.col("cuisine")).alias("cuisine_key")))
-    counted = scorable(reviews).select("review_id", "cuisine", "evaluation", "review_text", signed_points().alias("signed_points"))
+    kept = materialize(
+        ranking.select("cuisine", "place", "avg_points", _cuisine_key(F.col("cuisine")).alias("cuisine_key"))
+    )
+    counted = scorable(reviews).select(
+        "review_id", "cuisine", "evaluation", "review_text", signed_points().alias("signed_points")
+    )
     (
         join_matching_nulls(counted, kept, ["cuisine"])
         # Rebalancing gathers each cuisine into few files, yet splits a hot one over many tasks.
@@ -36,7 +41,8 @@ def export_ranked_reviews(reviews: DataFrame, export_dir: str, max_negative_shar
 
 def read_export(spark: SparkSession, export_dir: str, *cuisines: str | None) -> DataFrame:
     """The exported reviews: all of them, or only the folders of the given cuisines."""
-    export = spark.read.schema(_EXPORT_SCHEMA).parquet(export_dir)
+    export = read_partitioned(spark, export_dir, "parquet", _EXPORT_SCHEMA)
     if cuisines:
-        export = export.where(F.col("cuisine_key").isin(*(_cuisine_key(F.lit(name).cast("string")) for name in cuisines)))
+        keys = [_cuisine_key(F.lit(name).cast("string")) for name in cuisines]
+        export = export.where(F.col("cuisine_key").isin(keys))
     return export.drop("cuisine_key")

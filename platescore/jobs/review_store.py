@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platescore.operators.edits import RECORD_SCHEMA, condense, current_reviews, edit_fault, edit_records, review_records
+from platescore.operators.edits import (
+    RECORD_SCHEMA,
+    condense,
+    current_reviews,
+    edit_fault,
+    edit_records,
+    review_records,
+)
 from platescore.sources.batch_table import BatchTable
 from platescore.sources.tables import SCHEMAS
 
@@ -26,7 +33,8 @@ class ReviewStore:
         self._quarantine.append(newly_refused, self._quarantine.next_batch_id())
 
         winners = condense(edit_records(edits)).select("review_id", F.col("edit").alias("new_edit"))
-        merged = self._records.read().join(winners, "review_id", "full").withColumn("edit", F.greatest("edit", "new_edit"))
+        joined = self._records.read().join(winners, "review_id", "full")
+        merged = joined.withColumn("edit", F.greatest("edit", "new_edit"))
         self._records.replace(merged, self._records.next_batch_id())
 
     def read(self) -> DataFrame:

@@ -11,7 +11,7 @@ from platescore.models.co_occurrence import shared_reviewers
 from platescore.operators.summary import summarize, with_average
 from platescore.sources.scratch import materialize
 
-_ITERATIONS_PER_PLAN = 5
+_ITERATIONS_PER_PLAN = 10
 
 
 def cuisine_strengths(reviews: DataFrame, iterations: int = 20) -> DataFrame:
@@ -21,17 +21,19 @@ def cuisine_strengths(reviews: DataFrame, iterations: int = 20) -> DataFrame:
     strength 1 added to keep them finite. Only counts per pair of cuisines take part in the iterations.
     """
     named = reviews.dropna(subset=["reviewer_id", "cuisine"])
-    tastes = materialize(with_average(summarize(named, "reviewer_id", "cuisine")).select("reviewer_id", "cuisine", "avg_points"))
+    summary = with_average(summarize(named, "reviewer_id", "cuisine"))
+    tastes = materialize(summary.select("reviewer_id", "cuisine", "avg_points"))
     records = materialize(_match_records(tastes).withColumn("number", F.monotonically_increasing_id()))
     opponents = records.select(F.col("cuisine").alias("other"), F.col("number").alias("opponent"))
     pairs = (
         shared_reviewers(tastes)
         .join(records, "cuisine")
         .join(opponents, "other")
-        .select("number", "opponent", "shared", F.when(_with_itself(), F.col("wins")).alias("wins"), F.lit(1.0).alias("strength"))
+        .select("number", "opponent", "shared", F.when(_with_itself(), F.col("wins")).alias("wins"))
+        .withColumn("strength", F.lit(1.0))
     )
     for iteration in range(1, iterations + 1):
-        pairs = _improve(pairs)
+        pairs = _improve(pairs.repartition(reviews.sparkSession.sparkContext.defaultParallelism, "number"))
         if iteration % _ITERATIONS_PER_PLAN == 0:
             pairs = materialize(pairs)
     return records.join(pairs.where(_with_itself()).select("number", "strength"), "number").drop("number")
@@ -53,7 +55,11 @@ def _improve(pairs: DataFrame) -> DataFrame:
     exposure = F.sum(F.when(~_with_itself(), F.col("shared") / (own + F.col("strength")))).over(of_cuisine)
     strength = (F.max("wins").over(of_cuisine) + 0.5) / (exposure + 1 / (own + 1))
     return pairs.withColumn("own", F.max(F.when(_with_itself(), F.col("strength"))).over(of_cuisine)).select(
-        F.col("opponent").alias("number"), F.col("number").alias("opponent"), "shared", "wins", strength.alias("strength")
+        F.col("opponent").alias("number"),
+        F.col("number").alias("opponent"),
+        "shared",
+        "wins",
+        strength.alias("strength"),
     )
 
 
@@ -63,8 +69,9 @@ def _match_records(tastes: DataFrame) -> DataFrame:
     upward = of_reviewer.orderBy("avg_points")
     beaten = F.rank().over(upward) - 1
     beaten_or_drawn = F.count("*").over(upward) - 1
+    matches, wins = F.count("*").over(of_reviewer) - 1, (beaten + beaten_or_drawn) / 2
     return (
-        tastes.select("cuisine", (F.count("*").over(of_reviewer) - 1).alias("matches"), ((beaten + beaten_or_drawn) / 2).alias("wins"))
+        tastes.select("cuisine", matches.alias("matches"), wins.alias("wins"))
         .where(F.col("matches") > 0)
         .groupBy("cuisine")
         .agg(F.sum("matches").alias("matches"), F.sum("wins").alias("wins"))

@@ -8,7 +8,7 @@ from platescore.operators.partitioning import with_salt
 from platescore.operators.summary import roll_up, summarize
 from platescore.sources.scratch import materialize
 
-_ITERATIONS_PER_PLAN = 2
+_ITERATIONS_PER_PLAN = 5
 
 
 def adjusted_scores(
@@ -25,7 +25,8 @@ def adjusted_scores(
     named = reviews.dropna(subset=["reviewer_id", "restaurant_id"])
     totals = materialize(summarize(named, "reviewer_id", "restaurant_id"))
     mean = roll_up(totals).select(average_points()).first()[0] or 0.0
-    pairs = totals.withColumn("excess", F.col("score") - F.col("total_reviews") * mean).drop("score", "negative_reviews")
+    excess = F.col("score") - F.col("total_reviews") * mean
+    pairs = totals.select("reviewer_id", "restaurant_id", "total_reviews", excess.alias("excess"))
     for key, other in (("reviewer_id", "restaurant_id"), ("restaurant_id", "reviewer_id")):
         pairs = with_salt(pairs, f"{key}_salt", key, other, max_pairs_per_salt)
     pairs = materialize(pairs)
@@ -40,16 +41,16 @@ def adjusted_scores(
     return (
         roll_up(totals, "restaurant_id")
         .join(restaurants, "restaurant_id")
-        .select("restaurant_id", "total_reviews", average_points().alias("avg_points"), (mean + F.col("effect")).alias("adjusted_points"))
+        .withColumns({"avg_points": average_points(), "adjusted_points": mean + F.col("effect")})
+        .select("restaurant_id", "total_reviews", "avg_points", "adjusted_points")
     )
 
 
 def _fit(explained: DataFrame, key: str, prior_reviews: float) -> DataFrame:
     """The effect of each ``key`` on what the other side's ``effect`` leaves unexplained."""
     unexplained = F.sum(F.col("excess") - F.col("total_reviews") * F.col("effect"))
-    return explained.groupBy(key).agg(
-        (unexplained / (F.sum("total_reviews") + prior_reviews)).alias("effect"), F.max(f"{key}_salt").alias("last_salt")
-    )
+    effect = unexplained / (F.sum("total_reviews") + prior_reviews)
+    return explained.groupBy(key).agg(effect.alias("effect"), F.max(f"{key}_salt").alias("last_salt"))
 
 
 def _with_effect(pairs: DataFrame, effects: DataFrame, key: str) -> DataFrame:

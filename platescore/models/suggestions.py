@@ -57,7 +57,7 @@ def suggest_cuisines(
 
 def _weights(tried: DataFrame, cuisines: DataFrame) -> DataFrame:
     """What one review of the cuisine ``source`` adds to the affinity for the cuisine ``index``."""
-    sources = cuisines.select(F.col("cuisine").alias("other"), F.col("index").alias("source"), F.col("reach").alias("source_reach"))
+    sources = cuisines.select("cuisine", "index", "reach").toDF("other", "source", "source_reach")
     likeness = F.col("shared") / F.sqrt("reach") / F.sqrt("source_reach")
     return (
         shared_reviewers(tried)
@@ -102,10 +102,15 @@ def _best_by_matrix(history: DataFrame, weights: DataFrame, size: int, count: in
 
 def _best_by_join(history: DataFrame, weights: DataFrame, size: int, count: int) -> DataFrame:
     """The same choice for any number of cuisines."""
-    linked = history.join(weights, "source").select("reviewer_id", "index", (F.col("reviews") * F.col("weight")).alias("affinity"))
+    affinity = F.col("reviews") * F.col("weight")
+    linked = history.join(weights, "source").select("reviewer_id", "index", affinity.alias("affinity"))
     # Enough of the most praised cuisines to fill all places even if the reviewer has tried the first of them.
     most_praised = F.sequence(F.lit(0), F.least(F.col("count") + count, F.lit(size)).cast("int") - 1)
-    reserves = history.groupBy("reviewer_id").count().select("reviewer_id", F.explode(most_praised).alias("index"), F.lit(0.0).alias("affinity"))
+    reserves = (
+        history.groupBy("reviewer_id")
+        .count()
+        .select("reviewer_id", F.explode(most_praised).alias("index"), F.lit(0.0).alias("affinity"))
+    )
     best_first = Window.partitionBy("reviewer_id").orderBy(F.desc("affinity"), "index")
     return (
         linked.unionByName(reserves)

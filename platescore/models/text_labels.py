@@ -40,7 +40,7 @@ def label_by_text(reviews: DataFrame, train_before: date) -> DataFrame:
 
 def _features(texts: DataFrame) -> DataFrame:
     """A row for every word of a text, and one for the word with its successor, which catches "not good"."""
-    words = F.split(F.lower("review_text"), r"[\s\p{Punct}]+")
+    words = F.regexp_extract_all(F.lower("review_text"), F.lit(r"[^\s\p{Punct}]+"), 0)
     word, successor = F.col("word"), F.get("words", F.col("position") + 1)
     terms = F.array(F.hash(word), F.hash(word, F.lit(" "), successor))
     return (

@@ -29,6 +29,7 @@ def forecast_volumes(reviews: DataFrame, first_month: date, training_months: int
     days = F.lit(np.diff(months.astype("datetime64[D]")).astype(int).tolist())
     shapes = [F.lit(shape.tolist()) for shape in _shapes(training_months, forecast_months)]
     start = F.lit(first_month.replace(day=1).isoformat()).cast("date")
+    last_month = training_months + forecast_months - 1
     month, in_training = F.col("month"), F.col("month") < training_months
 
     counts = (
@@ -36,7 +37,7 @@ def forecast_volumes(reviews: DataFrame, first_month: date, training_months: int
         .groupBy("cuisine", review_month())
         .count()
         .withColumn("month", F.months_between("review_month", start).cast("int"))
-        .where(month.between(0, training_months + forecast_months - 1))
+        .where(month.between(0, last_month))
     )
     # The shapes are orthonormal, so each least-squares weight is a plain sum, to which an empty month adds 0.
     daily_rate = F.when(in_training, F.col("count") / days[month])
@@ -50,15 +51,16 @@ def forecast_volumes(reviews: DataFrame, first_month: date, training_months: int
     signal_to_noise = F.col("training_reviews") * _TYPICAL_SWING**2
     swing = sum(F.col("weights")[index] * shape[month] for index, shape in enumerate(shapes))
     forecast = F.greatest(F.col("level") + swing * signal_to_noise / (signal_to_noise + 1), F.lit(0.0)) * days[month]
+    mean_forecast = F.avg("forecast_reviews").over(Window.partitionBy(month))
     return (
         fits.where(F.col("training_reviews") > 0)
-        .withColumn("month", F.explode(F.sequence(F.lit(training_months), F.lit(training_months + forecast_months - 1))))
+        .withColumn("month", F.explode(F.sequence(F.lit(training_months), F.lit(last_month))))
         .withColumn("forecast_reviews", forecast)
         .select(
             "cuisine",
             F.add_months(start, month).alias("forecast_month"),
             "forecast_reviews",
-            (F.col("forecast_reviews") >= F.avg("forecast_reviews").over(Window.partitionBy(month))).alias("clears_bar"),
+            (F.col("forecast_reviews") >= mean_forecast).alias("clears_bar"),
             F.coalesce(F.col("actuals")[month], F.lit(0)).alias("actual_reviews"),
         )
     )

@@ -4,7 +4,7 @@ A *fading total* holds a restaurant's weights and weighted points as they stood
 from different batches can be merged in any order.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platescore.functions.scoring import signed_points
@@ -23,17 +23,12 @@ def fading_totals(reviews: DataFrame, half_life_days: float) -> DataFrame:
     The latest review is unknown while rows are summed, so weights grow from a fixed time instead, and are
     scaled down afterwards. That time moves on once per era, lest they overflow; each era gets its own total.
     """
-
-    def half_lives(moment: Column) -> Column:
-        return days_between(from_epoch_seconds(F.lit(0)), moment) / half_life_days
-
-    def growth(moment: Column) -> Column:
-        return F.pow(2.0, half_lives(moment) - F.col("era") * _HALF_LIVES_PER_ERA)
-
     written = F.col("reviewed_at")
-    weighted = reviews.withColumn("era", F.floor(half_lives(written) / _HALF_LIVES_PER_ERA)).withColumn("weight", growth(written))
+    half_lives = days_between(from_epoch_seconds(F.lit(0)), written) / half_life_days
     return (
-        weighted.groupBy("restaurant_id", "era")
+        reviews.withColumn("era", F.floor(half_lives / _HALF_LIVES_PER_ERA))
+        .withColumn("weight", F.pow(2.0, half_lives - F.col("era") * _HALF_LIVES_PER_ERA))
+        .groupBy("restaurant_id", "era")
         .agg(
             F.count("*").alias("total_reviews"),
             F.max(written).alias("latest_reviewed_at"),
@@ -62,4 +57,5 @@ def merge_fading_totals(totals: DataFrame, half_life_days: float) -> DataFrame:
 def with_decayed_average(totals: DataFrame) -> DataFrame:
     """Replace the weighted points with their mean. What is left when points cancel out is reported as 0."""
     mean = F.col("weighted_points") / F.col("weight_sum")
-    return totals.withColumn("decayed_avg_points", F.when(F.abs(mean) > _NEGLIGIBLE, mean).otherwise(0.0)).drop("weighted_points")
+    reported = F.when(F.abs(mean) > _NEGLIGIBLE, mean).otherwise(0.0)
+    return totals.withColumn("decayed_avg_points", reported).drop("weighted_points")

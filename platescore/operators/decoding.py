@@ -25,7 +25,9 @@ def decode_lines(lines: DataFrame, fractional: bool = False, text_fields: Sequen
     parsed = parse_line(F.col("raw_line"), "".join(f"`{name}` string, " for name in texts) + "points variant")
     review = sole_object(F.col("parsed"))
     points = (json_number if fractional else json_integer)(review["points"])
-    typed = F.struct(*(review[name].alias(name) for name in texts), points.alias("points"), review.isNull().alias("unread"))
+    typed = F.struct(
+        *(review[name].alias(name) for name in texts), points.alias("points"), review.isNull().alias("unread")
+    )
     status = (
         F.when(F.col("unread"), F.when(is_blank(F.col("raw_line")), BLANK).otherwise(MALFORMED))
         .when(is_unscorable(), UNSCORABLE)

@@ -53,4 +53,5 @@ def current_reviews(records: DataFrame) -> DataFrame:
     unedited = F.col("edit").isNull()
     values = [F.when(unedited, F.col("original")[name]).otherwise(F.col("edit")[name]).alias(name) for name in _VALUES]
     origin = F.when(unedited, "unchanged").when(F.col("original").isNull(), "inserted").otherwise("updated")
-    return records.where(unedited | (F.col("edit.edit_kind") == UPSERT)).select("review_id", *values, origin.alias("origin"))
+    remaining = records.where(unedited | (F.col("edit.edit_kind") == UPSERT))
+    return remaining.select("review_id", *values, origin.alias("origin"))

@@ -37,14 +37,16 @@ def ranking_stability(reviews: DataFrame, max_negative_share: float, resamples:
     together. The reviews are therefore read once, into a histogram, and only that is resampled.
     """
     histogram = materialize(
-        scorable(reviews).groupBy("cuisine", signed_points().alias("value"), is_negative().alias("negative")).count()
+        scorable(reviews)
+        .groupBy("cuisine", signed_points().alias("value"), is_negative().alias("negative"))
+        .agg(F.count("*").alias("reviews"))
     )
     rankings = rank(_resample(histogram, resamples, seed), ["resample"], max_negative_share)
     shares = rankings.groupBy("cuisine").agg(
         (F.count("*") / resamples).alias("kept_share"),
         (F.count_if(F.col("place") <= 10) / resamples).alias("top_ten_share"),
     )
-    cuisines = histogram.groupBy("cuisine").agg(F.sum("count").alias("total_reviews"))
+    cuisines = histogram.groupBy("cuisine").agg(F.sum("reviews").alias("total_reviews"))
     return join_matching_nulls(cuisines, shares, ["cuisine"], "left").fillna(0.0, ["kept_share", "top_ten_share"])
 
 
@@ -55,8 +57,9 @@ def _resample(histogram: DataFrame, resamples: int, seed: int) -> DataFrame:
         for bars in batches:
             codes, cuisines = pd.factorize(bars["cuisine"], use_na_sentinel=False)
             totals = np.zeros((len(cuisines), resamples, len(TOTALS)), dtype=np.int64)
-            for code, bar_seed, count, negative, value in zip(codes, *(bars[name] for name in ("seed", "count", "negative", "value"))):
-                totals[code] += np.outer(np.random.default_rng(bar_seed).poisson(count, resamples), (1, negative, value))
+            for code, bar in zip(codes, bars.itertuples()):
+                counts = np.random.default_rng(bar.seed).poisson(bar.reviews, resamples)
+                totals[code] += np.outer(counts, (1, bar.negative, bar.value))
             yield pd.DataFrame(totals.reshape(-1, len(TOTALS)), columns=TOTALS).assign(
                 cuisine=cuisines.repeat(resamples), resample=np.tile(np.arange(resamples), len(cuisines))
             )
@@ -81,5 +84,8 @@ def reviewer_reach(reviews: DataFrame) -> DataFrame:
     return (
         months.withColumn("period", F.explode(periods))
         .groupBy("cuisine", "period")
-        .agg(F.sum("reviews").alias("total_reviews"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("est_reviewers"))
+        .agg(
+            F.sum("reviews").alias("total_reviews"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("est_reviewers"),
+        )
     )

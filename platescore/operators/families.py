@@ -25,7 +25,8 @@ def ancestors(links: DataFrame) -> DataFrame:
 
 
 def _shortest(paths: DataFrame) -> DataFrame:
-    return paths.where(F.col("cuisine") != F.col("family")).groupBy("cuisine", "family").agg(F.min("distance").alias("distance"))
+    onward = paths.where(F.col("cuisine") != F.col("family"))
+    return onward.groupBy("cuisine", "family").agg(F.min("distance").alias("distance"))
 
 
 def summarize_families(reviews: DataFrame, links: DataFrame) -> DataFrame:

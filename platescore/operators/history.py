@@ -86,7 +86,11 @@ def weekly_streaks(rankings: DataFrame) -> DataFrame:
     return (
         rankings.withColumn("streak", streak)
         .groupBy("cuisine", "streak")
-        .agg(F.count("*").alias("weeks"), F.count_if(F.col("place") == 1).alias("led"), F.min("week_start").alias("start"))
+        .agg(
+            F.count("*").alias("weeks"),
+            F.count_if(F.col("place") == 1).alias("led"),
+            F.min("week_start").alias("start"),
+        )
         .groupBy("cuisine")
         .agg(
             F.sum("weeks").alias("weeks_ranked"),

@@ -34,7 +34,9 @@ def profile_lateness(reviews: DataFrame, step_seconds: int, allowed_days: Sequen
     steps = materialize(with_progress(stepped.groupBy("step_start").agg(F.max("reviewed_at").alias("newest"))))
     delay = F.col("newest_before") - F.col("reviewed_at")
     late_counts = [
-        F.struct(F.lit(days).alias("allowed_days"), F.count_if(delay > F.make_dt_interval(F.lit(days))).alias("late_reviews"))
+        F.struct(
+            F.lit(days).alias("allowed_days"), F.count_if(delay > F.make_dt_interval(F.lit(days))).alias("late_reviews")
+        )
         for days in allowed_days
     ]
     return (

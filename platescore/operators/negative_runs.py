@@ -11,7 +11,8 @@ from platescore.functions.scoring import is_negative
 from platescore.operators.partitioning import SLICE, in_slices, total_across_slices
 from platescore.sources.scratch import materialize
 
-ALERT_SCHEMA = "restaurant_id bigint, alert_no bigint, review_id bigint, first_review_id bigint, arrived_at timestamp_ntz"
+ALERT_SCHEMA = """restaurant_id bigint, alert_no bigint, review_id bigint, first_review_id bigint,
+    arrived_at timestamp_ntz"""
 PROGRESS_SCHEMA = """restaurant_id bigint, alerts bigint,
     latest array<struct<arrived_at timestamp_ntz, review_id bigint, negative boolean>>"""
 
@@ -38,14 +39,15 @@ def find_negative_runs(reviews: DataFrame, progress: DataFrame, length: int) ->
     edges = notable.where(at_head | at_tail).unionByName(
         progress.select("restaurant_id", F.inline("latest")), allowMissingColumns=True
     )
-    rejudged = _with_first_of_run(edges, across_slices, length).withColumns(
+    rechecked = _with_first_of_run(edges, across_slices, length).withColumns(
         {
             "first_review_id": F.when(at_head, F.col("first_review_id")),
             "is_latest": F.lead("review_id", length).over(across_slices).isNull(),
         }
     )
+    inner_alerts = notable.where(is_alert & ~at_head)
     findings = materialize(
-        rejudged.where(is_alert | F.col("is_latest")).unionByName(notable.where(is_alert & ~at_head), allowMissingColumns=True)
+        rechecked.where(is_alert | F.col("is_latest")).unionByName(inner_alerts, allowMissingColumns=True)
     )
 
     earlier_alerts = progress.select("restaurant_id", "alerts")

@@ -60,7 +60,11 @@ def most_influential_restaurants(reviews: DataFrame) -> DataFrame:
     shares = materialize(summarize(reviews, "cuisine", "restaurant_id"))
     cuisines = materialize(
         shares.groupBy("cuisine")
-        .agg(F.sum("total_reviews").alias("all_reviews"), F.sum("score").alias("all_score"), F.count("restaurant_id").alias("restaurants"))
+        .agg(
+            F.sum("total_reviews").alias("all_reviews"),
+            F.sum("score").alias("all_score"),
+            F.count("restaurant_id").alias("restaurants"),
+        )
         .where(F.col("restaurants") >= 2)
     )
     avg_without = (F.col("all_score") - F.col("score")) / (F.col("all_reviews") - F.col("total_reviews"))

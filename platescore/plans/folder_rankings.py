@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from platescore.jobs.folder_ranking import rank_folder
 from platescore.operators.ranking import ANY_SHARE, ONE_IN_TEN
 from platescore.plans import sql
-from platescore.plans.replay import arrived_by, job_folders, line_folder, median_arrival, run_to_end, run_with_restart, stamped_delivery
+from platescore.plans.replay import (
+    arrived_by,
+    job_folders,
+    line_folder,
+    median_arrival,
+    run_to_end,
+    run_with_restart,
+    stamped_delivery,
+)
 from platescore.sources.delivery import deliver_lines, deliver_stamped_lines
 from platescore.sources.result_text import read_ranking, read_ranking_lines
 from platescore.sources.scratch import new_scratch_dir, scratch_scope

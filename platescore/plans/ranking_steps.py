@@ -7,7 +7,14 @@ from platescore.functions import scoring
 from platescore.functions.result_lines import result_line
 from platescore.jobs.folder_ranking import read_review_folder
 from platescore.operators.decoding import OK, UNSCORABLE, decode_lines
-from platescore.operators.ranking import ONE_IN_TEN, best_first, has_enough_reviews, is_under_limit, rank, with_mean_reviews
+from platescore.operators.ranking import (
+    ONE_IN_TEN,
+    best_first,
+    has_enough_reviews,
+    is_under_limit,
+    rank,
+    with_mean_reviews,
+)
 from platescore.operators.summary import as_records, scorable, summarize, with_average
 from platescore.plans import sql
 from platescore.plans.replay import line_folder
@@ -33,7 +40,8 @@ JSON_SCAN_SQL = f"SELECT cuisine, evaluation, points FROM {sql.FOLDER_REVIEWS}"
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that are JSON objects as records, with two fields beyond those that a ranking reads."""
     decoded = decode_lines(read_table(spark, data_dir, "review_lines"), fractional=True, text_fields=["date", "ticket"])
-    return decoded.where(F.col("status").isin(OK, UNSCORABLE)).select("line_id", "cuisine", "evaluation", "points", "date", "ticket")
+    objects = decoded.where(F.col("status").isin(OK, UNSCORABLE))
+    return objects.select("line_id", "cuisine", "evaluation", "points", "date", "ticket")
 
 
 JSON_DECODE_SQL = f"""

@@ -78,7 +78,8 @@ def in_loads(table: DataFrame, seconds: int) -> Iterator[tuple[int, DataFrame]]:
     """Split a table, in one pass, by intervals of arrival. Yield each load with its number, oldest first."""
     spark = table.sparkSession
     folder = f"{new_scratch_dir(spark)}/loads"
-    table.withColumn("load", F.floor(epoch_seconds(F.col("arrived_at")) / seconds)).write.partitionBy("load").parquet(folder)
+    numbered = table.withColumn("load", F.floor(epoch_seconds(F.col("arrived_at")) / seconds))
+    numbered.write.partitionBy("load").parquet(folder)
     names = (name for name in Folder(spark, folder).names() if name.startswith("load="))
     for load in sorted(int(name.removeprefix("load=")) for name in names):
         yield load, spark.read.schema(table.schema).parquet(f"{folder}/load={load}")

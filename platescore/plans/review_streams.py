@@ -32,7 +32,9 @@ def running_ranking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RUNNING_RANKING_STREAM_SQL = f"""
-    WITH snapshots AS (SELECT DISTINCT {sql.interval_start(10)} + INTERVAL 10 SECONDS AS as_of FROM {sql.COUNTED_REVIEWS}),
+    WITH snapshots AS (
+        SELECT DISTINCT {sql.interval_start(10)} + INTERVAL 10 SECONDS AS as_of FROM {sql.COUNTED_REVIEWS}
+    ),
     covered AS (SELECT as_of, cuisine, evaluation, points FROM snapshots JOIN reviews ON arrived_at < as_of)
     SELECT * FROM {sql.ranked("covered", "as_of")}
 """
@@ -108,7 +110,9 @@ RANKING_CHANGE_STREAM_SQL = f"""
         SELECT window_start, row_number() OVER (ORDER BY window_start) AS window_no
         FROM {sql.in_windows(sql.COUNTED_REVIEWS)} GROUP BY window_start
     ),
-    places AS (SELECT window_no, [cuisine] AS name, place FROM {_WINDOW_RANKINGS_SQL} JOIN windows USING (window_start)),
+    places AS (
+        SELECT window_no, [cuisine] AS name, place FROM {_WINDOW_RANKINGS_SQL} JOIN windows USING (window_start)
+    ),
     earlier AS (SELECT window_no + 1 AS window_no, name, place AS previous_place FROM places)
     SELECT window_start, name[1] AS cuisine,
         CASE WHEN previous_place IS NULL THEN 'entered' WHEN place IS NULL THEN 'left'

@@ -29,7 +29,7 @@ RANKED_CUISINE_REVIEW_EXPORT_SQL = f"""
 
 def incremental_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of monthly cuisine summaries after every two minutes' arrivals were merged into it in turn."""
-    reviews = read_table(spark, data_dir, "reviews").select("cuisine", "evaluation", "points", "reviewed_at", "arrived_at")
+    reviews = read_table(spark, data_dir, "reviews").select(*MonthlySummaries.review_columns)
     summaries = MonthlySummaries(spark, new_scratch_dir(spark))
     for load_id, load in in_loads(reviews, seconds=120):
         summaries.merge(load, load_id)

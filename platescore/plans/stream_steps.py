@@ -10,6 +10,7 @@ from platescore.operators.summary import summarize
 from platescore.plans import sql
 from platescore.plans.replay import in_loads, job_folders, job_folders_on_table, run_to_end, run_with_restart
 from platescore.sources.delivery import deliver_lines, deliver_stamped_lines
+from platescore.sources.result_text import read_window_lines
 from platescore.sources.tables import read_table
 from platescore.streaming.each_batch import EachBatch
 from platescore.streaming.folder_ranking import FolderRankingStream
@@ -82,9 +83,7 @@ SKIP_EMPTY_BATCH_SQL = f"""
 
 def stream_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that the windowed job leaves behind: each line with the time in the name of its folder."""
-    result_dir = _finished_ranking_stream(spark, data_dir, FORTY_SECOND_WINDOWS).result_dir
-    lines = spark.read.schema("value string, window_start string").text(result_dir)
-    return lines.select(F.col("window_start").alias("folder_time"), F.col("value").alias("result_line"))
+    return read_window_lines(spark, _finished_ranking_stream(spark, data_dir, FORTY_SECOND_WINDOWS).result_dir)
 
 
 STREAM_TEXT_SINK_SQL = f"""
@@ -105,7 +104,8 @@ WINDOWED_RANKING_SQL = f"""
 
 
 def _window_summaries_sql(width: int, slide: int) -> str:
-    return f"SELECT * EXCLUDE (avg_points) FROM {sql.summarized(sql.in_windows('reviews', width, slide), 'window_start, window_end, cuisine')}"
+    summaries = sql.summarized(sql.in_windows("reviews", width, slide), "window_start, window_end, cuisine")
+    return f"SELECT * EXCLUDE (avg_points) FROM {summaries}"
 
 
 def tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:

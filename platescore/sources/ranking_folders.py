@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platescore.session import default_settings
-from platescore.sources.files import Folder
-from platescore.sources.tables import empty_table
+from platescore.sources.tables import read_partitioned
 
 
 def replace_rankings(rankings: DataFrame, periods: DataFrame, folder: str) -> None:
@@ -28,9 +26,4 @@ def replace_rankings(rankings: DataFrame, periods: DataFrame, folder: str) -> No
 
 def read_rankings(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The rankings of all periods written so far."""
-    nothing, root = empty_table(spark, schema), Folder(spark, folder)
-    if not root.exists():
-        return nothing
-    with default_settings(spark, root.listing_settings()):
-        rankings = spark.read.schema(schema).parquet(folder)
-    return rankings.where(F.col("place").isNotNull()).select(*nothing.columns)
+    return read_partitioned(spark, folder, "parquet", schema).where(F.col("place").isNotNull())

@@ -6,8 +6,7 @@ from pyspark.sql.types import DoubleType
 
 from platescore.functions.result_lines import result_fields, result_line
 from platescore.operators.ranking import RANKING_FIGURES, best_first, with_place
-from platescore.session import default_settings
-from platescore.sources.files import Folder
+from platescore.sources.tables import read_partitioned
 
 _FOLDER_TIME_FORMAT = "yyyy-MM-dd'T'HH-mm-ss"
 
@@ -53,9 +52,13 @@ def write_window_rankings(rankings: DataFrame, folder: str) -> None:
     )
 
 
+def read_window_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``result_line`` that :func:`write_window_rankings` wrote, with the ``folder_time`` it lies under."""
+    lines = read_partitioned(spark, folder, "text", "window_start string, value string")
+    return lines.toDF("folder_time", "result_line")
+
+
 def read_window_rankings(spark: SparkSession, folder: str, fractional: bool = False) -> DataFrame:
     """The summaries that :func:`write_window_rankings` wrote, each with its ``window_start``."""
-    with default_settings(spark, Folder(spark, folder).listing_settings()):
-        lines = spark.read.schema("value string, window_start string").text(folder)
-    window_start = F.to_timestamp_ntz("window_start", F.lit(_FOLDER_TIME_FORMAT))
-    return lines.select(window_start.alias("window_start"), *result_fields(F.col("value"), fractional))
+    window_start = F.to_timestamp_ntz("folder_time", F.lit(_FOLDER_TIME_FORMAT)).alias("window_start")
+    return read_window_lines(spark, folder).select(window_start, *result_fields(F.col("result_line"), fractional))

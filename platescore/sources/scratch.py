@@ -15,7 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _folders_in_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch folders")
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local session may do without one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
@@ -27,7 +28,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def new_scratch_dir(spark: SparkSession) -> str:
     """Make an empty shared folder that lasts until the enclosing scope ends, or else the application."""
-    folder = OwnFolder(spark, _shared_root(spark), "platescore-")
+    folder = OwnFolder(spark, shared_root(spark), "platescore-")
     folder.remove_on_exit()
     _folders_in_scope.get([]).append(folder)
     return folder.path

@@ -1,8 +1,11 @@
-"""The review tables and their schemas."""
+"""The review tables and their schemas, and reading tables in general."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platescore.session import default_settings
+from platescore.sources.files import Folder
+
 SCHEMAS = {
     "reviews": """review_id bigint, restaurant_id bigint, reviewer_id bigint, cuisine string, evaluation string,
         points bigint, review_text string, reviewed_at timestamp_ntz, arrived_at timestamp_ntz""",
@@ -27,3 +30,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that, unlike one made from an empty list, the optimizer knows to be empty."""
     return spark.range(0).limit(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
+
+
+def read_partitioned(spark: SparkSession, path: str, file_format: str, schema: str) -> DataFrame:
+    """Read a folder of partitions in the column order of ``schema``. Before its first write it has no rows."""
+    nothing, folder = empty_table(spark, schema), Folder(spark, path)
+    if not any("=" in name for name in folder.names()):
+        return nothing
+    with default_settings(spark, folder.listing_settings()):
+        return spark.read.load(path, file_format, schema).select(*nothing.columns)

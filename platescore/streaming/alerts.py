@@ -33,7 +33,8 @@ class NegativeSpikes(WindowJob):
         self._baseline = self._table("baseline", "cuisine string, baseline_share double")
         self._alerts = self._table(
             "alerts",
-            "window_start timestamp_ntz, cuisine string, total_reviews bigint, negative_reviews bigint, baseline_share double",
+            """window_start timestamp_ntz, cuisine string, total_reviews bigint, negative_reviews bigint,
+            baseline_share double""",
         )
 
     def prepare(self) -> None:

@@ -42,7 +42,6 @@ class FolderRankingStream(WindowJob):
     def __post_init__(self):
         quarantine_dir = self.quarantine_dir or default_quarantine_dir(self.result_dir)
         self._quarantine = BatchTable(self.spark, quarantine_dir, QUARANTINE_SCHEMA)
-        Folder(self.spark, self.result_dir).create()
 
     def plan(self, feed: Feed) -> DataFrame:
         windows = replace(self.windows, origin=self._first_start()) if self.timed_from_start else self.windows

@@ -29,7 +29,8 @@ class _PeriodRankings:
         self._places = places
         self._rankings_dir = f"{job.result_dir}/rankings"
         self._rankings_schema = f"{scope_schema}, {RANKING_SCHEMA}"
-        self._totals = BatchTable(job.spark, f"{job.result_dir}/totals", f"{scope_schema}, cuisine string, {TOTALS_SCHEMA}")
+        totals_schema = f"{scope_schema}, cuisine string, {TOTALS_SCHEMA}"
+        self._totals = BatchTable(job.spark, f"{job.result_dir}/totals", totals_schema)
 
     def add(self, summary: DataFrame, batch_id: int) -> None:
         period = self._scope[0]
@@ -65,7 +66,8 @@ class CityLeaders(StreamJob):
     review_columns = ("arrived_at", "restaurant_id", "cuisine", "evaluation", "points")
 
     def __post_init__(self):
-        self._windows = _PeriodRankings(self, "window_start timestamp_ntz, city string", self.max_negative_share, self.places)
+        scope_schema = "window_start timestamp_ntz, city string"
+        self._windows = _PeriodRankings(self, scope_schema, self.max_negative_share, self.places)
 
     def plan(self, feed: Feed) -> DataFrame:
         return self._reviews(feed).withColumn("window_start", interval_start(F.col("arrived_at"), self.window_seconds))
@@ -114,7 +116,9 @@ class WritingWeekRanking(StreamJob):
 
     def __post_init__(self):
         self._weeks = _PeriodRankings(self, "week_start date", self.max_negative_share)
-        self._steps = self._table("steps", "step_start timestamp_ntz, newest timestamp_ntz, newest_before timestamp_ntz")
+        self._steps = self._table(
+            "steps", "step_start timestamp_ntz, newest timestamp_ntz, newest_before timestamp_ntz"
+        )
         self._late = self._table("late_reviews", SCHEMAS["reviews"])
 
     def plan(self, feed: Feed) -> DataFrame:
@@ -124,12 +128,13 @@ class WritingWeekRanking(StreamJob):
         seen = batch.select("step_start", F.col("reviewed_at").alias("newest")).unionByName(
             self._steps.read(before=batch_id).drop("newest_before")
         )
-        steps = self._steps.replace(with_progress(seen.groupBy("step_start").agg(F.max("newest").alias("newest"))), batch_id)
+        newest_by_step = seen.groupBy("step_start").agg(F.max("newest").alias("newest"))
+        steps = self._steps.replace(with_progress(newest_by_step), batch_id)
         closes_on = F.date_add(week_start(F.col("reviewed_at")), 7 + self.wait_days)
         is_late = F.coalesce(F.col("newest_before").cast("date") >= closes_on, F.lit(False))
-        judged = batch.join(steps, "step_start")
-        self._late.append(judged.where(is_late), batch_id)
-        self._weeks.add(summarize_weeks(judged.where(~is_late)), batch_id)
+        checked = batch.join(steps, "step_start")
+        self._late.append(checked.where(is_late), batch_id)
+        self._weeks.add(summarize_weeks(checked.where(~is_late)), batch_id)
 
     def results(self) -> DataFrame:
         return self._weeks.read()

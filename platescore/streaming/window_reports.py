@@ -50,10 +50,10 @@ class RunningRanking(WindowJob):
 
     def publish(self, totals: DataFrame, batch_id: int) -> None:
         earlier = self._totals.read(before=batch_id)
-        snapshots = materialize(
-            totals.select("window_end").distinct().withColumn("snapshot", F.row_number().over(Window.orderBy("window_end")))
-        )
-        changes = totals.join(snapshots, "window_end").unionByName(earlier.withColumn("snapshot", F.lit(1)), allowMissingColumns=True)
+        number = F.row_number().over(Window.orderBy("window_end"))
+        snapshots = materialize(totals.select("window_end").distinct().withColumn("snapshot", number))
+        carried_in = earlier.withColumn("snapshot", F.lit(1))
+        changes = totals.join(snapshots, "window_end").unionByName(carried_in, allowMissingColumns=True)
         running = accumulate(roll_up(changes, "cuisine", "snapshot"), "snapshot", F.lit(snapshots.count()))
         dated = running.join(snapshots, "snapshot").withColumnRenamed("window_end", "as_of")
         self._snapshots.append(rank(dated, ["as_of"], self.max_negative_share), batch_id)
@@ -106,7 +106,8 @@ class RankingChanges(WindowJob):
     def __post_init__(self):
         self._latest = self._table("latest_ranking", "cuisine string, place bigint")
         self._changes = self._table(
-            "changes", "window_start timestamp_ntz, cuisine string, change_kind string, place bigint, previous_place bigint"
+            "changes",
+            "window_start timestamp_ntz, cuisine string, change_kind string, place bigint, previous_place bigint",
         )
 
     def publish(self, totals: DataFrame, batch_id: int) -> None:
@@ -151,7 +152,8 @@ class PointsQuantiles(WindowJob):
 
     def __post_init__(self):
         self._quantiles = self._table(
-            "quantiles", "window_start timestamp_ntz, cuisine string, total_reviews bigint, p10 bigint, p50 bigint, p90 bigint"
+            "quantiles",
+            "window_start timestamp_ntz, cuisine string, total_reviews bigint, p10 bigint, p50 bigint, p90 bigint",
         )
 
     def plan(self, feed: Feed) -> DataFrame:

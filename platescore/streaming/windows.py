@@ -110,9 +110,9 @@ class WindowJob(StreamJob):
         """Wait until a started job has published every window of the files now in its folder, then stop it."""
         if query := self.running():
             called = time.time()
-            idle = _await_progress(query, lambda progress: _seconds(progress.timestamp) >= called and _is_idle(progress))
+            idle = _await_progress(query, lambda batch: _seconds(batch.timestamp) >= called and _is_idle(batch))
             last_end = _seconds(idle.eventTime["watermark"]) + self.windows.width_seconds
-            _await_progress(query, lambda progress: _seconds(progress.eventTime["watermark"]) >= last_end)
+            _await_progress(query, lambda batch: _seconds(batch.eventTime["watermark"]) >= last_end)
             query.stop()
 
 

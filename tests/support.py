@@ -1,12 +1,14 @@
-"""Comparing results with DuckDB and with each other."""
+"""Building small inputs, and comparing results with DuckDB and with each other."""
 
+import json
 import math
 import os
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from platescore.sources.tables import SCHEMAS, table_path
 
@@ -15,6 +17,45 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def table_of(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Rows of one of the review tables; columns that a row leaves out are null."""
+    return spark.createDataFrame(rows, SCHEMAS[name])
+
+
+def reviews_of(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
+    """Reviews with the named columns, numbered from 0 and arriving together unless the columns say otherwise."""
+    defaults = ({"review_id": index, "arrived_at": datetime(2025, 1, 1)} for index in range(len(rows)))
+    return table_of(spark, "reviews", [base | dict(zip(columns.split(), row)) for base, row in zip(defaults, rows)])
+
+
+def review_line(cuisine, evaluation, points) -> str:
+    return json.dumps({"cuisine": cuisine, "evaluation": evaluation, "points": points})
+
+
+def drop_file(folder: str, name: str, lines: list[str], modified: float | None = None) -> None:
+    """Make a file appear in a folder whole, optionally with a modification time in epoch seconds."""
+    hidden = Path(folder) / f".{name}"
+    hidden.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    if modified is not None:
+        os.utime(hidden, (modified, modified))
+    hidden.rename(Path(folder) / name)
+
+
+def text_in(folder: str | Path) -> list[str]:
+    """The lines of a result folder's files, in name order."""
+    text = "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
+    return text.split("\n")[:-1]
+
+
+def files_in(folder: str | Path) -> set[Path]:
+    """The data files below a folder. Spark names each write's files anew, so a rewrite changes the set."""
+    return set(Path(folder).rglob("part-*"))
+
+
+def tuples(rows: DataFrame) -> list[tuple]:
+    return [tuple(row) for row in rows.collect()]
+
+
 def sql_tables(folder: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     for name in SCHEMAS:
