@@ -34,7 +34,7 @@ def _watch(args: argparse.Namespace) -> None:
         job.catch_up(max_files=args.max_files)
         return
     try:
-        job.start(max_files=args.max_files).awaitTermination(args.run_seconds)
+        job.start(args.poll_seconds, args.max_files).awaitTermination(args.run_seconds)
         job.drain()
     finally:
         job.stop()
@@ -81,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--width", type=int, default=1, help="intervals per window (default: 1)")
     watch.add_argument("--slide", type=int, help="intervals from one window to the next (default: the width)")
     watch.add_argument("--timed-from-start", action="store_true", help="count windows from the job's first start")
+    watch.add_argument("--poll-seconds", type=float, default=1, help="how often to look for files (default: 1)")
     watch.add_argument("--max-files", type=int, help="the most files in one micro-batch")
     duration = watch.add_mutually_exclusive_group()
     duration.add_argument("--run-seconds", type=float, help="after this long, finish the open windows and stop")

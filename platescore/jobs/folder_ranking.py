@@ -7,6 +7,7 @@ from platescore.operators.decoding import BLANK, UNSCORABLE, decode_lines, stop_
 from platescore.operators.quarantine import accepted_totals, default_quarantine_dir, mark_refused, refused_lines
 from platescore.operators.ranking import ANY_SHARE, rank
 from platescore.operators.summary import summarize
+from platescore.sources.files import require_apart
 from platescore.sources.line_files import read_lines
 from platescore.sources.result_text import write_ranking
 from platescore.sources.scratch import materialize, scratch_scope
@@ -33,11 +34,13 @@ def rank_folder(
     ``quarantine_dir``, or with ``strict`` stop the job. The input is read once, and to its end before
     anything is replaced, so bad input never costs the previous result.
     """
+    quarantine_dir = quarantine_dir or default_quarantine_dir(result_dir)
+    require_apart(spark, input_dir, result_dir, quarantine_dir)
     reviews = read_review_folder(spark, input_dir, fractional)
     unscorable = F.col("status") == UNSCORABLE
     if strict:
         reviews = stop_on(reviews, F.when(unscorable, UNSCORABLE))
     with scratch_scope():
         totals = materialize(summarize(mark_refused(reviews, unscorable), "cuisine", "refused"))
-        refused_lines(totals).write.mode("overwrite").parquet(quarantine_dir or default_quarantine_dir(result_dir))
+        refused_lines(totals).write.mode("overwrite").parquet(quarantine_dir)
         write_ranking(rank(accepted_totals(totals), max_negative_share=max_negative_share), result_dir)

@@ -7,6 +7,7 @@ from platescore.functions.scoring import average_points
 from platescore.operators.history import review_month
 from platescore.operators.summary import TOTALS, TOTALS_SCHEMA, roll_up, summarize
 from platescore.sources.batch_table import BatchTable
+from platescore.sources.files import Folder
 
 _SCHEMA = f"review_month date, cuisine string, {TOTALS_SCHEMA}, loads bigint, last_arrived_at timestamp_ntz"
 
@@ -17,14 +18,16 @@ class MonthlySummaries:
     review_columns = ("cuisine", "evaluation", "points", "reviewed_at", "arrived_at")
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = BatchTable(spark, path, _SCHEMA)
+        self._table = BatchTable(spark, f"{path}/summaries", _SCHEMA)
+        self._merged_loads = Folder(spark, f"{path}/merged_loads")
 
     def merge(self, reviews: DataFrame, load_id: int) -> None:
         """Add one load, reading only that and the stored summaries.
 
-        Loads must come with rising ids. One that is offered again changes nothing.
+        Loads must come with rising ids. One that is offered again changes nothing; a new one that
+        comes out of order is refused.
         """
-        if self._table.has(load_id):
+        if self._merged_loads.has_marker(str(load_id)):
             return
         load = summarize(
             reviews,
@@ -39,6 +42,7 @@ class MonthlySummaries:
             also=[F.sum("loads").alias("loads"), F.max("last_arrived_at").alias("last_arrived_at")],
         )
         self._table.replace(merged, load_id)
+        self._merged_loads.add_marker(str(load_id))
 
     def read(self) -> DataFrame:
         average = average_points().alias("avg_points")

@@ -25,7 +25,7 @@ def estimate_points(reviews: DataFrame, train_before: date, prior_reviews: float
     once = first_deliveries(reviews, *_FACTORS, "evaluation", "points", "reviewed_at").where(has_scoring_label())
     trains = F.col("points").isNotNull() & is_before(F.col("reviewed_at"), train_before)
     labelled = materialize(once.withColumn("trains", trains).drop("reviewed_at"))
-    quantiles = F.percentile_approx("points", [0.01, 0.5, 0.99], 1000).cast("array<double>")
+    quantiles = F.percentile_approx("points", [0.01, 0.5, 0.99], 100_000).cast("array<double>")
     # One row for each of the two labels.
     levels = F.broadcast(
         materialize(

@@ -21,6 +21,7 @@ from platescore.sources.scratch import materialize
 
 # The most cuisines whose matrix of weights, 32 MB at this size, is sent to every executor.
 MAX_MATRIX_CUISINES = 2048
+_REVIEWERS_PER_BLOCK = 2000
 
 
 def suggest_cuisines(
@@ -73,9 +74,10 @@ def _best_by_matrix(history: DataFrame, weights: DataFrame, size: int, count: in
     matrix = np.zeros((size, size))
     matrix[entries["source"].to_numpy(), entries["index"].to_numpy()] = entries["weight"].to_numpy()
     shared_matrix = history.sparkSession.sparkContext.broadcast(matrix)
+    block = _REVIEWERS_PER_BLOCK
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(start, block) for whole in batches for start in range(0, len(whole), block)):
             tried = batch["tried"]
             sources, review_counts = (field.to_numpy() for field in tried.flatten().flatten())
             reviews = np.zeros((len(batch), size))

@@ -10,6 +10,8 @@ from platescore.operators.ranking import ANY_SHARE, ONE_IN_TEN
 from platescore.plans import sql
 from platescore.plans.replay import (
     arrived_by,
+    folders_watching,
+    folders_with_lines,
     job_folders,
     line_folder,
     median_arrival,
@@ -17,9 +19,9 @@ from platescore.plans.replay import (
     run_with_restart,
     stamped_delivery,
 )
-from platescore.sources.delivery import deliver_lines, deliver_stamped_lines
+from platescore.sources.delivery import deliver_lines
 from platescore.sources.result_text import read_ranking, read_ranking_lines
-from platescore.sources.scratch import new_scratch_dir, scratch_scope
+from platescore.sources.scratch import new_scratch_dir, transient_dir
 from platescore.sources.tables import read_table
 from platescore.streaming.folder_ranking import FolderRankingStream
 from platescore.streaming.windows import FORTY_SECOND_WINDOWS, THREE_SECOND_BATCHES, Windows
@@ -28,8 +30,7 @@ from platescore.streaming.windows import FORTY_SECOND_WINDOWS, THREE_SECOND_BATC
 def _rank_lines(spark: SparkSession, data_dir: str, *limits: float, fractional: bool = False) -> str:
     """Rank the stored lines once per limit, always into the same folder, and return that folder."""
     result_dir = f"{new_scratch_dir(spark)}/result"
-    with scratch_scope():
-        input_dir = line_folder(spark, data_dir)
+    with line_folder(spark, data_dir) as input_dir:
         for limit in limits:
             rank_folder(spark, input_dir, result_dir, limit, fractional=fractional)
     return result_dir
@@ -66,15 +67,15 @@ FRACTIONAL_POINTS_RANKING_SQL = f"""
 
 
 def _stream_lines(spark: SparkSession, data_dir: str, windows: Windows, limit: float) -> DataFrame:
-    job = FolderRankingStream(spark, *job_folders(spark), windows=windows, max_negative_share=limit)
-    deliver_stamped_lines(read_table(spark, data_dir, "review_lines"), job.watched_dir, windows.interval)
-    return run_to_end(job)
+    with folders_with_lines(spark, data_dir, windows.interval) as folders:
+        return run_to_end(FolderRankingStream(spark, *folders, windows=windows, max_negative_share=limit))
 
 
 def _stream_lines_with_restart(spark: SparkSession, data_dir: str, windows: Windows) -> DataFrame:
-    job = FolderRankingStream(spark, *job_folders(spark), windows=windows, max_negative_share=ONE_IN_TEN)
     lines = read_table(spark, data_dir, "review_lines")
-    return run_with_restart(job, {job.watched_dir: lines}, stamped_delivery(windows.interval))
+    with job_folders(spark) as folders:
+        job = FolderRankingStream(spark, *folders, windows=windows, max_negative_share=ONE_IN_TEN)
+        return run_with_restart(job, {job.watched_dir: lines}, stamped_delivery(windows.interval))
 
 
 def _as_batches(rankings: DataFrame) -> DataFrame:
@@ -142,14 +143,14 @@ def live_clock_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = read_table(spark, data_dir, "review_lines")
     early = arrived_by(median_arrival(lines))
-    watched_dir, checkpoints, results = job_folders(spark)
-    jobs = {
-        name: FolderRankingStream(
-            spark, watched_dir, f"{checkpoints}/{name}", f"{results}/{name}", windows=windows, timed_from_start=True
-        )
-        for name, windows in (("batch", Windows(interval=1)), ("window", Windows(interval=1, width=2, slide=2)))
-    }
-    with ExitStack() as running:
+    schedules = {"batch": Windows(interval=1), "window": Windows(interval=1, width=2, slide=2)}
+    with transient_dir(spark) as watched_dir, ExitStack() as running:
+        jobs = {
+            name: FolderRankingStream(
+                spark, *folders_watching(spark, watched_dir), windows=windows, timed_from_start=True
+            )
+            for name, windows in schedules.items()
+        }
         for job in jobs.values():
             running.callback(job.start().stop)
         for has_arrived in (early, ~early):

@@ -17,7 +17,7 @@ from platescore.operators.ranking import (
 )
 from platescore.operators.summary import as_records, scorable, summarize, with_average
 from platescore.plans import sql
-from platescore.plans.replay import line_folder
+from platescore.sources.delivery import deliver_lines
 from platescore.sources.result_text import read_ranking_lines, write_ranking
 from platescore.sources.scratch import new_scratch_dir
 from platescore.sources.tables import read_table
@@ -31,7 +31,9 @@ def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews in a folder of JSON Lines files, as the batch ranking sees them."""
-    return read_review_folder(spark, line_folder(spark, data_dir)).select("cuisine", "evaluation", "points")
+    folder = new_scratch_dir(spark)
+    deliver_lines(read_table(spark, data_dir, "review_lines"), folder)
+    return read_review_folder(spark, folder).select("cuisine", "evaluation", "points")
 
 
 JSON_SCAN_SQL = f"SELECT cuisine, evaluation, points FROM {sql.FOLDER_REVIEWS}"

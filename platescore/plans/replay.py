@@ -1,6 +1,7 @@
-"""Running incremental jobs over stored tables, in scratch folders."""
+"""Running folder and stream jobs over stored tables. Results go to scratch folders; copies of the input do not last."""
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,35 +10,50 @@ from pyspark.sql import functions as F
 from platescore.functions.times import epoch_seconds, from_epoch_seconds
 from platescore.sources.delivery import deliver_lines, deliver_rows, deliver_stamped_lines
 from platescore.sources.files import Folder
-from platescore.sources.scratch import new_scratch_dir
+from platescore.sources.scratch import new_scratch_dir, transient_dir
 from platescore.sources.tables import read_table
 from platescore.streaming.job import END_OF_TIME, StreamJob
 
 Delivery = Callable[[DataFrame, str], None]
 
 
-def job_folders(spark: SparkSession) -> tuple[str, str, str]:
-    """An empty watched folder, and new checkpoint and result folders."""
+def folders_watching(spark: SparkSession, watched_dir: str) -> tuple[str, str, str]:
+    """The watched folder of a job, with new checkpoint and result folders."""
     work_dir = new_scratch_dir(spark)
-    return new_scratch_dir(spark), f"{work_dir}/checkpoint", f"{work_dir}/result"
+    return watched_dir, f"{work_dir}/checkpoint", f"{work_dir}/result"
 
 
-def job_folders_on_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
-    """Like :func:`job_folders`, but watching a stored table where it lies."""
-    work_dir = new_scratch_dir(spark)
-    return watched_table(data_dir, name), f"{work_dir}/checkpoint", f"{work_dir}/result"
+@contextmanager
+def job_folders(spark: SparkSession) -> Iterator[tuple[str, str, str]]:
+    """The three folders of a job. The watched one starts empty and lasts as long as the block."""
+    with transient_dir(spark) as watched_dir:
+        yield folders_watching(spark, watched_dir)
+
+
+@contextmanager
+def folders_with_lines(spark: SparkSession, data_dir: str, interval: int) -> Iterator[tuple[str, str, str]]:
+    """:func:`job_folders` with all stored lines waiting, as files stamped with their interval of arrival."""
+    with job_folders(spark) as folders:
+        deliver_stamped_lines(read_table(spark, data_dir, "review_lines"), folders[0], interval)
+        yield folders
+
+
+@contextmanager
+def line_folder(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """The stored lines as a plain folder of JSON Lines files."""
+    with transient_dir(spark) as folder:
+        deliver_lines(read_table(spark, data_dir, "review_lines"), folder)
+        yield folder
 
 
 def watched_table(data_dir: str, name: str) -> str:
-    """A table's path as a pattern, since a stream can watch a single file only through one."""
+    """A stored table's path as a pattern, since only through one can a stream watch a single file."""
     return f"{data_dir}/{{{name}}}.parquet"
 
 
-def line_folder(spark: SparkSession, data_dir: str) -> str:
-    """Lay the stored lines out as a folder of JSON Lines files."""
-    folder = new_scratch_dir(spark)
-    deliver_lines(read_table(spark, data_dir, "review_lines"), folder)
-    return folder
+def folders_on_reviews(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
+    """The three folders of a job that watches the stored reviews where they lie."""
+    return folders_watching(spark, watched_table(data_dir, "reviews"))
 
 
 def stamped_delivery(interval: int) -> Delivery:
@@ -77,9 +93,9 @@ def run_with_restart(job: StreamJob, tables: Mapping[str, DataFrame], deliver: D
 def in_loads(table: DataFrame, seconds: int) -> Iterator[tuple[int, DataFrame]]:
     """Split a table, in one pass, by intervals of arrival. Yield each load with its number, oldest first."""
     spark = table.sparkSession
-    folder = f"{new_scratch_dir(spark)}/loads"
     numbered = table.withColumn("load", F.floor(epoch_seconds(F.col("arrived_at")) / seconds))
-    numbered.write.partitionBy("load").parquet(folder)
-    names = (name for name in Folder(spark, folder).names() if name.startswith("load="))
-    for load in sorted(int(name.removeprefix("load=")) for name in names):
-        yield load, spark.read.schema(table.schema).parquet(f"{folder}/load={load}")
+    with transient_dir(spark) as folder:
+        numbered.write.mode("append").partitionBy("load").parquet(folder)
+        names = (name for name in Folder(spark, folder).names() if name.startswith("load="))
+        for load in sorted(int(name.removeprefix("load=")) for name in names):
+            yield load, spark.read.schema(table.schema).parquet(f"{folder}/load={load}")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platescore.plans import sql
-from platescore.plans.replay import job_folders, job_folders_on_table, run_to_end, run_with_restart
-from platescore.sources.delivery import deliver_lines, deliver_stamped_lines
-from platescore.sources.scratch import new_scratch_dir
+from platescore.plans.replay import folders_on_reviews, folders_with_lines, job_folders, run_to_end, run_with_restart
+from platescore.sources.delivery import deliver_lines
+from platescore.sources.scratch import transient_dir
 from platescore.sources.tables import read_table
 from platescore.streaming.alerts import NegativeRuns, NegativeSpikes, ReviewBursts
 from platescore.streaming.current_ranking import ArchiveAndFeedRanking, EditedRanking
@@ -22,8 +22,9 @@ def _reviews_for(job: StreamJob, data_dir: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, data_dir: str, job_class: type[StreamJob]) -> DataFrame:
-    job = job_class(spark, *job_folders(spark))
-    return run_with_restart(job, {job.watched_dir: _reviews_for(job, data_dir)})
+    with job_folders(spark) as folders:
+        job = job_class(spark, *folders)
+        return run_with_restart(job, {job.watched_dir: _reviews_for(job, data_dir)})
 
 
 def running_ranking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +43,9 @@ RUNNING_RANKING_STREAM_SQL = f"""
 
 def archive_and_feed_ranking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking that starts from the stored reviews and is kept current from the JSON feed."""
-    job = ArchiveAndFeedRanking(spark, *job_folders(spark), archive=read_table(spark, data_dir, "reviews"))
-    return run_with_restart(job, {job.watched_dir: read_table(spark, data_dir, "review_lines")}, deliver_lines)
+    with job_folders(spark) as folders:
+        job = ArchiveAndFeedRanking(spark, *folders, archive=read_table(spark, data_dir, "reviews"))
+        return run_with_restart(job, {job.watched_dir: read_table(spark, data_dir, "review_lines")}, deliver_lines)
 
 
 ARCHIVE_AND_FEED_RANKING_STREAM_SQL = f"""
@@ -56,8 +58,9 @@ ARCHIVE_AND_FEED_RANKING_STREAM_SQL = f"""
 
 def event_time_ranking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ranking per week of writing, which waits 14 days for stragglers and sets later ones aside."""
-    job = WritingWeekRanking(spark, *job_folders(spark))
-    return run_with_restart(job, {job.watched_dir: read_table(spark, data_dir, "reviews")})
+    with job_folders(spark) as folders:
+        job = WritingWeekRanking(spark, *folders)
+        return run_with_restart(job, {job.watched_dir: read_table(spark, data_dir, "reviews")})
 
 
 EVENT_TIME_RANKING_STREAM_SQL = f"""
@@ -80,7 +83,7 @@ DEDUPLICATED_WINDOW_RANKING_SQL = f"SELECT * FROM {sql.ranked(sql.in_windows(sql
 def city_window_leaders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three leading cuisines of every city in every 40-second window."""
     restaurants = read_table(spark, data_dir, "restaurants")
-    return run_to_end(CityLeaders(spark, *job_folders_on_table(spark, data_dir, "reviews"), restaurants))
+    return run_to_end(CityLeaders(spark, *folders_on_reviews(spark, data_dir), restaurants))
 
 
 CITY_WINDOW_LEADERS_STREAM_SQL = f"""
@@ -125,9 +128,10 @@ RANKING_CHANGE_STREAM_SQL = f"""
 
 def edited_ranking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall ranking after reviews, corrections and deletions have all streamed in."""
-    job = EditedRanking(spark, *job_folders(spark), edits_dir=new_scratch_dir(spark))
-    reviews, edits = _reviews_for(job, data_dir), read_table(spark, data_dir, "review_edits")
-    return run_with_restart(job, {job.watched_dir: reviews, job.edits_dir: edits})
+    with job_folders(spark) as folders, transient_dir(spark) as edits_dir:
+        job = EditedRanking(spark, *folders, edits_dir)
+        reviews, edits = _reviews_for(job, data_dir), read_table(spark, data_dir, "review_edits")
+        return run_with_restart(job, {job.watched_dir: reviews, edits_dir: edits})
 
 
 EDITED_RANKING_STREAM_SQL = f"SELECT * FROM {sql.ranked(sql.EDITED_REVIEWS)}"
@@ -135,9 +139,8 @@ EDITED_RANKING_STREAM_SQL = f"SELECT * FROM {sql.ranked(sql.EDITED_REVIEWS)}"
 
 def negative_spike_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows of the JSON feed in which a cuisine's negative share was at least twice that in the archive."""
-    job = NegativeSpikes(spark, *job_folders(spark), archive=read_table(spark, data_dir, "reviews"))
-    deliver_stamped_lines(read_table(spark, data_dir, "review_lines"), job.watched_dir, job.windows.interval)
-    return run_to_end(job)
+    with folders_with_lines(spark, data_dir, NegativeSpikes.windows.interval) as folders:
+        return run_to_end(NegativeSpikes(spark, *folders, archive=read_table(spark, data_dir, "reviews")))
 
 
 NEGATIVE_SPIKE_STREAM_SQL = f"""
@@ -215,7 +218,7 @@ DECAYED_SCORE_STREAM_SQL = f"""
 
 def approx_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of signed points behind each cuisine's average in every 40-second window."""
-    return run_to_end(PointsQuantiles(spark, *job_folders_on_table(spark, data_dir, "reviews")))
+    return run_to_end(PointsQuantiles(spark, *folders_on_reviews(spark, data_dir)))
 
 
 def approx_busy_restaurants_stream(spark: SparkSession, data_dir: str) -> DataFrame:

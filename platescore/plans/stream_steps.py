@@ -8,8 +8,15 @@ from platescore.operators.decoding import OK, decode_lines
 from platescore.operators.ranking import rank
 from platescore.operators.summary import summarize
 from platescore.plans import sql
-from platescore.plans.replay import in_loads, job_folders, job_folders_on_table, run_to_end, run_with_restart
-from platescore.sources.delivery import deliver_lines, deliver_stamped_lines
+from platescore.plans.replay import (
+    folders_on_reviews,
+    folders_with_lines,
+    in_loads,
+    job_folders,
+    run_to_end,
+    run_with_restart,
+)
+from platescore.sources.delivery import deliver_lines
 from platescore.sources.result_text import read_window_lines
 from platescore.sources.tables import read_table
 from platescore.streaming.each_batch import EachBatch
@@ -27,9 +34,8 @@ def file_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def as_received(lines: DataFrame) -> DataFrame:
         return lines.select(from_epoch_seconds(F.col("arrival")).alias("arrived_at"), "raw_line")
 
-    job = EachBatch(spark, *job_folders(spark), as_received)
-    deliver_stamped_lines(read_table(spark, data_dir, "review_lines"), job.watched_dir, interval=10)
-    return run_to_end(job).drop("batch_id")
+    with folders_with_lines(spark, data_dir, interval=10) as folders:
+        return run_to_end(EachBatch(spark, *folders, as_received)).drop("batch_id")
 
 
 FILE_STREAM_SCAN_SQL = f"SELECT {sql.interval_start(10)} AS arrived_at, raw_line FROM review_lines"
@@ -41,10 +47,11 @@ def microbatch_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     def ranking(lines: DataFrame) -> DataFrame:
         return rank(summarize(decode_lines(lines).where(F.col("status") == OK), "cuisine"))
 
-    job = EachBatch(spark, *job_folders(spark), ranking)
-    for _, load in in_loads(read_table(spark, data_dir, "review_lines"), seconds=120):
-        deliver_lines(load, job.watched_dir)
-        job.catch_up()
+    with job_folders(spark) as folders:
+        job = EachBatch(spark, *folders, ranking)
+        for _, load in in_loads(read_table(spark, data_dir, "review_lines"), seconds=120):
+            deliver_lines(load, job.watched_dir)
+            job.catch_up()
     return job.results()
 
 
@@ -58,9 +65,9 @@ MICROBATCH_TRANSFORM_SQL = f"""
 
 
 def _finished_ranking_stream(spark: SparkSession, data_dir: str, windows: Windows) -> FolderRankingStream:
-    job = FolderRankingStream(spark, *job_folders(spark), windows=windows)
-    deliver_stamped_lines(read_table(spark, data_dir, "review_lines"), job.watched_dir, windows.interval)
-    job.catch_up(until=END_OF_TIME)
+    with folders_with_lines(spark, data_dir, windows.interval) as folders:
+        job = FolderRankingStream(spark, *folders, windows=windows)
+        job.catch_up(until=END_OF_TIME)
     return job
 
 
@@ -110,7 +117,7 @@ def _window_summaries_sql(width: int, slide: int) -> str:
 
 def tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cuisine's totals in disjoint 40-second windows of the streamed reviews."""
-    return run_to_end(WindowSummaries(spark, *job_folders_on_table(spark, data_dir, "reviews")))
+    return run_to_end(WindowSummaries(spark, *folders_on_reviews(spark, data_dir)))
 
 
 TUMBLING_WINDOW_SQL = _window_summaries_sql(width=40, slide=40)
@@ -118,7 +125,7 @@ TUMBLING_WINDOW_SQL = _window_summaries_sql(width=40, slide=40)
 
 def sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cuisine's totals in 40-second windows that start every 20 seconds."""
-    return run_to_end(WindowSummaries(spark, *job_folders_on_table(spark, data_dir, "reviews"), windows=_OVERLAPPING))
+    return run_to_end(WindowSummaries(spark, *folders_on_reviews(spark, data_dir), windows=_OVERLAPPING))
 
 
 SLIDING_WINDOW_SQL = _window_summaries_sql(width=40, slide=20)
@@ -126,9 +133,10 @@ SLIDING_WINDOW_SQL = _window_summaries_sql(width=40, slide=20)
 
 def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window totals from a job that was stopped with four windows open and resumed from its checkpoint."""
-    job = WindowSummaries(spark, *job_folders(spark), windows=Windows(interval=10, width=4, slide=1))
-    reviews = read_table(spark, data_dir, "reviews").select("cuisine", "evaluation", "points", "arrived_at")
-    return run_with_restart(job, {job.watched_dir: reviews})
+    reviews = read_table(spark, data_dir, "reviews").select(*WindowSummaries.review_columns)
+    with job_folders(spark) as folders:
+        job = WindowSummaries(spark, *folders, windows=Windows(interval=10, width=4, slide=1))
+        return run_with_restart(job, {job.watched_dir: reviews})
 
 
 CHECKPOINT_RESUME_SQL = _window_summaries_sql(width=40, slide=10)

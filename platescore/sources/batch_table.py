@@ -10,33 +10,32 @@ from platescore.sources.tables import empty_table
 
 _ADDED = "added"
 _WHOLE = "whole"
+_COMMITTED = "_committed"
 
 
 class _Part(NamedTuple):
+    """A committed folder. Parts sort by batch, and a batch's added rows before a whole table of that batch."""
+
     batch_id: int
     kind: str
     name: str
 
 
 class BatchTable:
-    """Each batch writes a new folder and then a marker for it, and readers see only folders with a marker.
+    """Each batch writes a new folder and then a marker into it, and readers see only folders with a marker.
 
     So a stop in the middle of a write leaves the previous table readable, and a batch that comes again
-    after a restart changes nothing. There must be one writer, and its batch numbers must rise.
+    after a restart changes nothing. There must be one writer at a time, and batch numbers must rise.
     """
 
     MAX_PARTS = 16
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
-        self._path = path
+        self._root = Folder(spark, path)
         self._empty = empty_table(spark, schema)
-        self._markers = Folder(spark, f"{path}/_committed")
         self._written: dict[_Part, OwnFolder] = {}
 
-    def has(self, batch_id: int) -> bool:
-        return any(part.batch_id == batch_id for part in self._parts())
-
     def next_batch_id(self) -> int:
         return max((part.batch_id + 1 for part in self._parts()), default=0)
 
@@ -46,11 +45,20 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add the batch's rows, and return them as stored."""
-        return self._commit(rows, batch_id, _ADDED)
+        return self._read(self._parts(batch_id, _ADDED) or [self._write(rows, batch_id, _ADDED)])
 
     def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Make ``rows``, which may be computed from this table, its whole content. Return them as stored."""
-        return self._commit(rows, batch_id, _WHOLE)
+        """Make ``rows``, which may be computed from this table, its whole content. Return them as stored.
+
+        The version before stays, for readers and repeated batches. Older ones are removed if this writer
+        made them.
+        """
+        if done := self._parts(batch_id, _WHOLE):
+            return self._read(done)
+        needed = [*_in_use(self._parts()), self._write(rows, batch_id, _WHOLE)]
+        for part in self._written.keys() - needed:
+            self._written.pop(part).remove()
+        return self._read(needed[-1:])
 
     def compact(self, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Once appended parts have piled up, replace them with their ``combine``."""
@@ -58,34 +66,23 @@ class BatchTable:
         if len(parts) > self.MAX_PARTS:
             self.replace(combine(self._read(parts)), parts[-1].batch_id)
 
-    def _parts(self) -> list[_Part]:
-        fields = ((name.split("_"), name) for name in self._markers.names())
-        return sorted(_Part(int(batch_id), kind, name) for (batch_id, kind, _), name in fields)
+    def _parts(self, batch_id: int | str = "*", kind: str = "*") -> list[_Part]:
+        names = self._root.marked_folders(f"{batch_id}_{kind}_*", _COMMITTED)
+        return sorted(_Part(int(name.split("_")[0]), name.split("_")[1], name) for name in names)
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
-        paths = [f"{self._path}/{part.name}" for part in parts]
+        paths = [f"{self._root.path}/{part.name}" for part in parts]
         return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
-    def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> DataFrame:
-        parts = self._parts()
-        done = [part for part in parts if (part.batch_id, part.kind) == (batch_id, kind)]
-        if done:
-            return self._read(done)
-        if parts and batch_id < parts[-1].batch_id:
-            raise ValueError(f"Batch {batch_id} is older than batch {parts[-1].batch_id} in {self._path}.")
-        folder = OwnFolder(self._spark, self._path, f"{batch_id}_{kind}_")
+    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> _Part:
+        if any(part.batch_id >= batch_id for part in self._parts(kind=_WHOLE)):
+            raise ValueError(f"Batch {batch_id} is older than the table in {self._root.path}.")
+        folder = OwnFolder(self._spark, self._root.path, f"{batch_id}_{kind}_")
         rows.select(*self._empty.columns).write.mode("append").parquet(folder.path)
-        self._markers.add_marker(folder.name)
+        folder.add_marker(_COMMITTED)
         part = _Part(batch_id, kind, folder.name)
         self._written[part] = folder
-        if parts and kind == _WHOLE:
-            self._retire(older_than=_in_use(parts)[0])
-        return self._read([part])
-
-    def _retire(self, older_than: _Part) -> None:
-        """Remove outdated parts that this writer made. The previous version stays, for readers and replays."""
-        for part in [part for part in self._written if part < older_than]:
-            self._written.pop(part).remove()
+        return part
 
 
 def _in_use(parts: Sequence[_Part]) -> Sequence[_Part]:

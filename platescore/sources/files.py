@@ -1,6 +1,7 @@
 """Small file operations on whatever file system Spark reads: local, HDFS or an object store."""
 
 import uuid
+from itertools import combinations
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,16 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._location)]
 
+    def marked_folders(self, pattern: str, marker: str) -> list[str]:
+        """The names of the subfolders that match a glob pattern and hold the marker."""
+        markers = self._file_system.globStatus(self._new_path(self._location, f"{pattern}/{marker}")) or []
+        return [found.getPath().getParent().getName() for found in markers]
+
+    def overlaps(self, other: "Folder") -> bool:
+        """True if the two are the same folder, or one lies within the other."""
+        mine, theirs = self._full_path(), other._full_path()
+        return mine.startswith(theirs) or theirs.startswith(mine)
+
     def read_text(self, name: str) -> str:
         """The content of one small file."""
         stream = self._file_system.open(self._new_path(self._location, name))
@@ -46,6 +57,19 @@ class Folder:
         """Create an empty file. Its name carries the message, so it cannot be left half written."""
         self._file_system.create(self._new_path(self._location, name)).close()
 
+    def has_marker(self, name: str) -> bool:
+        return self._file_system.exists(self._new_path(self._location, name))
+
+    def _full_path(self) -> str:
+        return self._file_system.makeQualified(self._location).toString().rstrip("/") + "/"
+
+
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Refuse folders that overlap, as a job would then overwrite its input or read its own output."""
+    for first, second in combinations([Folder(spark, path) for path in paths], 2):
+        if first.overlaps(second):
+            raise ValueError(f"The folders {first.path} and {second.path} must not overlap.")
+
 
 class OwnFolder(Folder):
     """A folder made here and now under a random name: the only kind that the library ever removes."""

@@ -26,10 +26,25 @@ def shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def new_scratch_dir(spark: SparkSession) -> str:
-    """Make an empty shared folder that lasts until the enclosing scope ends, or else the application."""
+def _new_folder(spark: SparkSession) -> OwnFolder:
     folder = OwnFolder(spark, shared_root(spark), "platescore-")
     folder.remove_on_exit()
+    return folder
+
+
+@contextmanager
+def transient_dir(spark: SparkSession) -> Iterator[str]:
+    """An empty shared folder that lasts as long as the block."""
+    folder = _new_folder(spark)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
+def new_scratch_dir(spark: SparkSession) -> str:
+    """An empty shared folder that lasts until the enclosing scope ends, or else the application."""
+    folder = _new_folder(spark)
     _folders_in_scope.get([]).append(folder)
     return folder.path
 

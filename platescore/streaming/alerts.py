@@ -115,6 +115,7 @@ class ReviewBursts(FirstDeliveryJob):
         renewed = join_spans(new_spans.unionByName(old_spans), self.max_gap_seconds)
         untouched = self._bursts.read(before=batch_id).join(new_spans, PAIR, "left_anti")
         self._bursts.replace(renewed.where(F.col("total_reviews") >= self.min_reviews).unionByName(untouched), batch_id)
+        self._spans.compact(lambda spans: join_spans(spans, self.max_gap_seconds))
 
     def results(self) -> DataFrame:
         return self._bursts.read()

@@ -57,7 +57,8 @@ class EditedRanking(StreamJob):
     """Keep one ranking right while reviews and, in ``edits_dir``, their corrections arrive in any order.
 
     Each batch looks up what was known of the reviews it mentions, takes their old values out of the
-    stored totals and puts the new ones in. Other reviews are neither summed nor written again.
+    stored totals and puts the new ones in. The lookup scans the stored records; only those of the
+    batch are shuffled and summed again, as long as the batch is small enough to broadcast.
     """
 
     edits_dir: str
@@ -82,6 +83,7 @@ class EditedRanking(StreamJob):
         new = summarize(current_reviews(condense(known, news)), "cuisine")
         totals = self._totals.replace(revised(self._totals.read(before=batch_id), old, new), batch_id)
         self._ranking.replace(rank(totals, max_negative_share=self.max_negative_share), batch_id)
+        self._records.compact(condense)
 
     def results(self) -> DataFrame:
         return self._ranking.read()

@@ -11,37 +11,59 @@ from platescore.sources.line_files import LINE_OPTIONS, as_lines
 from platescore.sources.tables import SCHEMAS
 
 
+class WallClock:
+    """Every micro-batch moves the clock to its own start, and that is also when its rows arrive."""
+
+    def now(self) -> Column:
+        return F.unix_seconds(F.current_timestamp())
+
+    def arrival(self, recorded: Column) -> Column:
+        return self.now()
+
+
 @dataclass(frozen=True)
-class Feed:
-    """Opens streams and gives their rows an ``arrival``, in epoch seconds.
+class RecordedClock:
+    """The clock jumps from ``since`` to ``until``, in epoch seconds, and rows arrive at their recorded times.
 
-    ``now`` is the time that each micro-batch moves the clock to, and ``not_before`` a time that the clock
-    has not passed yet. A row that claims to be older than that, such as a file moved in with its old
-    modification time, arrives at ``not_before``. So no row is ever too late for its window.
+    A row recorded before ``since``, such as one of a file moved in with its old modification time, was not
+    there yet at that time. It arrives at ``since``, in a window that is still open.
     """
 
+    since: int
+    until: int
+
+    def now(self) -> Column:
+        return F.lit(self.until)
+
+    def arrival(self, recorded: Column) -> Column:
+        return F.greatest(recorded, F.lit(self.since))
+
+
+@dataclass(frozen=True)
+class Feed:
+    """Opens streams and gives their rows an ``arrival`` in epoch seconds, which is never behind the clock."""
+
     spark: SparkSession
-    now: Column
-    not_before: Column
+    clock: WallClock | RecordedClock
     max_files: int | None = None
 
     def lines(self, folder: str) -> DataFrame:
         """The raw lines of the files that are in ``folder`` or appear there."""
         lines = as_lines(self._reader().options(**LINE_OPTIONS).text(folder))
-        return lines.withColumn("arrival", F.greatest("arrival", self.not_before))
+        return lines.withColumn("arrival", self.clock.arrival(F.col("arrival")))
 
     def table(self, folder: str, name: str) -> DataFrame:
         """The rows of Parquet files with the schema of the named table."""
         return self._reader().schema(SCHEMAS[name]).parquet(folder)
 
     def with_arrival(self, rows: DataFrame) -> DataFrame:
-        """Add ``arrival`` to typed rows, from their ``arrived_at``."""
-        return rows.withColumn("arrival", F.greatest(epoch_seconds(F.col("arrived_at")), self.not_before))
+        """Add ``arrival`` to typed rows, whose recorded time is ``arrived_at``."""
+        return rows.withColumn("arrival", self.clock.arrival(epoch_seconds(F.col("arrived_at"))))
 
     def ticks(self) -> DataFrame:
-        """One row per micro-batch whose ``time`` is ``now``. The ticks alone move the watermark."""
+        """One row per micro-batch with the clock's ``time``. The ticks alone move the watermark."""
         pulse = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-        return pulse.select(F.timestamp_seconds(self.now).alias("time")).withWatermark("time", "0 seconds")
+        return pulse.select(F.timestamp_seconds(self.clock.now()).alias("time")).withWatermark("time", "0 seconds")
 
     def _reader(self) -> DataStreamReader:
         # By default Spark skips files that are a week older than the newest it has seen.

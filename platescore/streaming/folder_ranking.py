@@ -17,7 +17,7 @@ from platescore.operators.quarantine import (
 )
 from platescore.operators.ranking import ANY_SHARE, RANKING_FIGURES, rank, with_place
 from platescore.sources.batch_table import BatchTable
-from platescore.sources.files import Folder
+from platescore.sources.files import Folder, require_apart
 from platescore.sources.result_text import read_window_rankings, write_window_rankings
 from platescore.streaming.feed import Feed
 from platescore.streaming.windows import WindowJob, summarize_windows
@@ -41,6 +41,7 @@ class FolderRankingStream(WindowJob):
 
     def __post_init__(self):
         quarantine_dir = self.quarantine_dir or default_quarantine_dir(self.result_dir)
+        require_apart(self.spark, self.watched_dir, self.result_dir, quarantine_dir)
         self._quarantine = BatchTable(self.spark, quarantine_dir, QUARANTINE_SCHEMA)
 
     def plan(self, feed: Feed) -> DataFrame:

@@ -8,25 +8,17 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platescore.session import SPLIT_HOT_JOIN_KEYS, default_settings
 from platescore.sources.batch_table import BatchTable
-from platescore.sources.files import Folder
+from platescore.sources.files import Folder, require_apart
 from platescore.sources.scratch import scratch_scope
-from platescore.streaming.feed import Feed
+from platescore.streaming.feed import Feed, RecordedClock, WallClock
 
 # Later than any timestamp: catching up until then closes every window of a feed that has ended.
 END_OF_TIME = 300_000_000_000
 
-# State lives on disk, so that it may outgrow an executor's memory.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 # A mounted file system renames atomically, and Hadoop already keeps checksums on it.
 _MOUNTED_CHECKPOINT_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -74,8 +66,7 @@ class StreamJob(ABC):
 
         If the job is already running in this session, that run is returned.
         """
-        now = F.unix_seconds(F.current_timestamp())
-        feed = Feed(self.spark, now, now, max_files)
+        feed = Feed(self.spark, WallClock(), max_files)
         return self.running() or self._start(feed, processingTime=f"{int(poll_seconds * 1000)} milliseconds")
 
     def catch_up(self, until: int | None = None, max_files: int | None = None) -> None:
@@ -90,7 +81,7 @@ class StreamJob(ABC):
         target = int(time.time()) if until is None else until
         # Where files may remain after the first micro-batch, the clock must wait until they are read.
         for now in [clock, target] if max_files or self._was_interrupted() else [target]:
-            query = self._start(Feed(self.spark, F.lit(now), F.lit(clock), max_files), availableNow=True)
+            query = self._start(Feed(self.spark, RecordedClock(clock, now), max_files), availableNow=True)
             try:
                 query.awaitTermination()
             finally:
@@ -114,12 +105,15 @@ class StreamJob(ABC):
         checkpoint = hashlib.sha256(self.checkpoint_dir.rstrip("/").encode()).hexdigest()
         return f"{type(self).__name__}_{checkpoint[:16]}"
 
+    def _settings(self) -> dict[str, str]:
+        """What the stream runs with, unless the session has chosen otherwise."""
+        mounted = _MOUNTED_CHECKPOINT_SETTINGS if Folder(self.spark, self.checkpoint_dir).is_mounted() else {}
+        return SPLIT_HOT_JOIN_KEYS | mounted | Folder(self.spark, self.watched_dir).listing_settings()
+
     def _start(self, feed: Feed, **trigger) -> StreamingQuery:
+        require_apart(self.spark, self.watched_dir, self.checkpoint_dir, self.result_dir)
         self.prepare()
-        settings = _STATE_SETTINGS | SPLIT_HOT_JOIN_KEYS | Folder(self.spark, self.watched_dir).listing_settings()
-        if Folder(self.spark, self.checkpoint_dir).is_mounted():
-            settings |= _MOUNTED_CHECKPOINT_SETTINGS
-        with default_settings(self.spark, settings):
+        with default_settings(self.spark, self._settings()):
             return (
                 self.plan(feed)
                 .writeStream.queryName(self._name())

@@ -125,8 +125,12 @@ class WritingWeekRanking(StreamJob):
         return with_step(scorable(plausibly_dated(feed.table(self.watched_dir, "reviews"))), self.step_seconds)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        seen = batch.select("step_start", F.col("reviewed_at").alias("newest")).unionByName(
-            self._steps.read(before=batch_id).drop("newest_before")
+        # Of the past only the latest step matters, which may go on, and the progress before it, as a null step.
+        latest = self._steps.read(before=batch_id).orderBy(F.desc("step_start")).limit(1)
+        seen = (
+            batch.select("step_start", F.col("reviewed_at").alias("newest"))
+            .unionByName(latest.select("step_start", "newest"))
+            .unionByName(latest.select(F.col("newest_before").alias("newest")), allowMissingColumns=True)
         )
         newest_by_step = seen.groupBy("step_start").agg(F.max("newest").alias("newest"))
         steps = self._steps.replace(with_progress(newest_by_step), batch_id)

@@ -17,6 +17,14 @@ from platescore.sources.scratch import cached
 from platescore.streaming.feed import Feed
 from platescore.streaming.job import StreamJob
 
+# State lives on disk, so that it may outgrow an executor's memory.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -45,6 +53,11 @@ class Windows:
     def slide_seconds(self) -> int:
         return self.slide * self.interval
 
+    @property
+    def span_seconds(self) -> int:
+        """The width of a window together with any gap before it."""
+        return max(self.width_seconds, self.slide_seconds)
+
     def next_end(self, arrival: Column) -> Column:
         """The first window end after ``arrival``, both in epoch seconds."""
         return arrival - F.pmod(arrival - self.origin, F.lit(self.slide_seconds)) + self.slide_seconds
@@ -62,9 +75,8 @@ def aggregate_windows(
     In append mode a window comes out whole and once, when the feed's clock passes its end, and its state
     is then freed. The clock's ticks pass through as rows of nulls, which ``aggregates`` must ignore.
     """
-    width, slide = windows.width_seconds, windows.slide_seconds
+    width, slide, span = windows.width_seconds, windows.slide_seconds, windows.span_seconds
     # Spark's windows cannot leave gaps: use whole slides then, without the rows that fall in a gap.
-    span = max(width, slide)
     if width < slide:
         rows = rows.where(F.col("arrival") >= windows.next_end(F.col("arrival")) - width)
     window = F.window("time", f"{span} seconds", f"{slide} seconds", f"{(windows.origin - span) % slide} seconds")
@@ -107,23 +119,32 @@ class WindowJob(StreamJob):
                 self.publish(totals, batch_id)
 
     def drain(self) -> None:
-        """Wait until a started job has published every window of the files now in its folder, then stop it."""
+        """Let a started job take in the files now waiting and publish their windows, and then stop it.
+
+        Files that come later, or that ``max_files`` holds back, are left for the next run.
+        """
         if query := self.running():
             called = time.time()
-            idle = _await_progress(query, lambda batch: _seconds(batch.timestamp) >= called and _is_idle(batch))
-            last_end = _seconds(idle.eventTime["watermark"]) + self.windows.width_seconds
+            # A batch that is repeated after a restart starts late, but keeps its old files and its old tick.
+            intake = _await_progress(
+                query, lambda batch: _seconds(batch.timestamp) >= called and _tick(batch) >= int(called)
+            )
+            last_end = _tick(intake) + self.windows.span_seconds
             _await_progress(query, lambda batch: _seconds(batch.eventTime["watermark"]) >= last_end)
             query.stop()
 
+    def _settings(self) -> dict[str, str]:
+        # Every partition of the state is saved in every micro-batch, and their number is fixed at the first.
+        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        return super()._settings() | _STATE_SETTINGS | partitions
+
 
 def _seconds(iso_time: str) -> float:
     return datetime.fromisoformat(iso_time).timestamp()
 
 
-def _is_idle(progress: StreamingQueryProgress) -> bool:
-    """True if a micro-batch found no new file."""
-    folders = [source for source in progress.sources if source.description.startswith("FileStreamSource")]
-    return all(source.startOffset == source.endOffset for source in folders)
+def _tick(batch: StreamingQueryProgress) -> float:
+    return _seconds(batch.eventTime.get("max", batch.eventTime["watermark"]))
 
 
 def _await_progress(

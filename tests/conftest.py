@@ -4,6 +4,9 @@ from pyspark.sql import SparkSession
 from platescore.session import open_session
 from tests.odd_tables import write_odd_tables, write_tables
 
+# The tables are tiny, so the JVM's optimizing compiler would cost more time than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -11,8 +14,7 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # The tables are tiny, so the JVM's optimizing compiler would cost more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and with daylight saving, to show up anything that depends on the zone.
             "spark.sql.session.timeZone": "America/St_Johns",

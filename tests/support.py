@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from platescore.sources.tables import SCHEMAS, table_path
+from tests.odd_tables import arrow_table
 
 
 def data_dir(scale: str) -> str:
@@ -19,7 +20,7 @@ def data_dir(scale: str) -> str:
 
 def table_of(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """Rows of one of the review tables; columns that a row leaves out are null."""
-    return spark.createDataFrame(rows, SCHEMAS[name])
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
 def reviews_of(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:

@@ -63,6 +63,17 @@ def test_strict_batch_job_names_the_bad_line_and_keeps_the_old_result(spark, fol
     assert text_in(result_dir) == WHOLE_RANKING
 
 
+def test_jobs_refuse_to_write_over_or_into_their_input(spark, folders, tmp_path):
+    input_dir, checkpoint_dir, _ = folders
+    deliver(input_dir)
+    for result_dir in (f"file:{input_dir}/", str(tmp_path), f"{input_dir}/result"):
+        with pytest.raises(ValueError, match="overlap"):
+            rank_folder(spark, input_dir, result_dir)
+        with pytest.raises(ValueError, match="overlap"):
+            FolderRankingStream(spark, input_dir, checkpoint_dir, result_dir).catch_up()
+    assert len(list(Path(input_dir).iterdir())) == 6
+
+
 @pytest.mark.parametrize(
     ("windows", "expected"),
     [

@@ -65,6 +65,8 @@ def test_a_load_is_merged_once_and_a_failed_merge_leaves_the_table(spark, tmp_pa
         MonthlySummaries(spark, str(tmp_path)).merge(load, load_id)
     with pytest.raises(PySparkException):
         summaries.merge(load.withColumn("points", F.col("points") / 0), 30)
+    with pytest.raises(ValueError, match="older"):
+        summaries.merge(load, 15)
     assert tuples(summaries.read()) == [(None, None, 2, 0, 8, 4.0, 2, datetime(2025, 1, 1))]
 
 

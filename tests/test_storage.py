@@ -29,10 +29,11 @@ def test_a_batch_is_taken_once(spark, table):
     assert ids(table.read(before=1)) == [0, 1]
 
 
-def test_an_unseen_older_batch_is_refused(spark, table):
-    table.append(spark.range(1), 5)
-    with pytest.raises(ValueError, match="older"):
-        table.append(spark.range(1), 4)
+def test_a_batch_that_a_newer_version_would_hide_is_refused(spark, table):
+    table.replace(spark.range(1), 5)
+    for write in (table.append, table.replace):
+        with pytest.raises(ValueError, match="older"):
+            write(spark.range(1), 4)
 
 
 def test_a_failed_write_leaves_the_previous_table(spark, table):
