@@ -1,10 +1,16 @@
-"""Strict reading of JSON lines with Spark's own parser."""
+"""Strict reading of JSON lines with Spark's own parsers.
+
+Spark stops after a line's first value and ignores whatever follows. So a line is parsed inside a list that
+ends with a marker, which comes out second only if the line was exactly one value.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from platescore.functions.binding import let
+
 _END_KEY = "platescore_end_of_line"
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
 def is_blank(line: Column) -> Column:
@@ -12,37 +18,27 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(" \t")) == ""
 
 
-def as_closed_list(line: Column) -> Column:
-    """The text of a JSON list that holds ``line`` and then an end marker.
-
-    Spark stops reading after a line's first value and ignores whatever follows. In this list the marker
-    comes out second only if the line was exactly one value.
-    """
-    return F.concat(F.lit("["), line, F.lit(f',{{"{_END_KEY}":true}}]'))
+def json_object(line: Column, fields: str) -> Column:
+    """A line's top-level ``fields``, given as DDL; null unless it is one valid object whose fields have those types."""
 
+    def sole_object(parsed: Column) -> Column:
+        items = parsed["items"]
+        is_sole = parsed["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_KEY]
+        return F.when(is_sole, F.get(items, 0).dropFields(_END_KEY))
 
-def parse_line(line: Column, fields: str) -> Column:
-    """Parse the top-level ``fields`` (as DDL) of a line. Hand the result to :func:`sole_object`."""
-    return F.from_json(as_closed_list(line), f"array<struct<{fields}, {_END_KEY} boolean>>", _STANDARD_JSON)
+    text = F.concat(F.lit('{"items":'), _closed_list(line), F.lit("}"))
+    schema = f"items array<struct<{fields}, {_END_KEY} boolean>>, corrupt string"
+    return let(F.from_json(text, schema, _OPTIONS), sole_object)
 
 
-def sole_object(parsed: Column) -> Column:
-    """The fields of a parsed line, or null unless the line was exactly one valid JSON object."""
-    return F.when((F.size(parsed) == 2) & F.get(parsed, 1)[_END_KEY], F.get(parsed, 0))
+def json_value(line: Column) -> Column:
+    """A line as a variant; null unless it is exactly one valid JSON value."""
 
+    def sole_value(items: Column) -> Column:
+        return F.when(F.try_variant_get(items, f"$[1].{_END_KEY}", "boolean"), F.variant_get(items, "$[0]", "variant"))
 
-def sole_value(parsed: Column) -> Column:
-    """The line's value in a closed list that was parsed as a variant, or null unless there was just one."""
-    closed = F.try_variant_get(parsed, f"$[1].{_END_KEY}", "boolean")
-    return F.when(closed, F.variant_get(parsed, "$[0]", "variant"))
+    return let(F.try_parse_json(_closed_list(line)), sole_value)
 
 
-def json_integer(value: Column) -> Column:
-    """A variant as bigint if it was written as a 64-bit integer, without quotes, fraction or exponent."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
-
-
-def json_number(value: Column) -> Column:
-    """A variant as double if it was written as a JSON number; a quoted number is not one."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+def _closed_list(line: Column) -> Column:
+    return F.concat(F.lit("["), line, F.lit(f',{{"{_END_KEY}":true}}]'))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from platescore.functions.binding import let
+
 # What is escaped inside a quoted name, besides the backslash itself.
 _ESCAPES = {"'": "\\'", "\n": "\\n", "\r": "\\r"}
 _NO_NAME = "None"
@@ -14,7 +16,7 @@ def plain_decimal(number: Column) -> Column:
     """The shortest decimal that reads back as the same double, with a point and without an exponent."""
     # Before Java 19 a cast to string prints surplus digits for some doubles; Jackson's printer never does.
     text = F.java_method(F.lit("com.fasterxml.jackson.core.io.NumberOutput"), F.lit("toString"), number, F.lit(True))
-    return F.transform(F.array(text), _without_exponent)[0]
+    return let(text, _without_exponent)
 
 
 def _without_exponent(text: Column) -> Column:

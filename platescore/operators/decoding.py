@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platescore.functions.json_fields import is_blank, json_integer, json_number, parse_line, sole_object
+from platescore.functions.binding import let
+from platescore.functions.json_fields import is_blank, json_object
 from platescore.functions.scoring import is_unscorable
 
 OK = "ok"
@@ -21,25 +22,22 @@ def decode_lines(lines: DataFrame, fractional: bool = False, text_fields: Sequen
     or Negative without usable points) or ok. Points must be whole numbers unless ``fractional`` is set.
     ``text_fields`` names further top-level fields to read as strings.
     """
-    texts = ["cuisine", "evaluation", *text_fields]
-    parsed = parse_line(F.col("raw_line"), "".join(f"`{name}` string, " for name in texts) + "points variant")
-    review = sole_object(F.col("parsed"))
-    points = (json_number if fractional else json_integer)(review["points"])
-    typed = F.struct(
-        *(review[name].alias(name) for name in texts), points.alias("points"), review.isNull().alias("unread")
+    line = F.col("raw_line")
+    texts = ", ".join(f"`{name}` string" for name in ("cuisine", "evaluation", *text_fields))
+    points_type = "double" if fractional else "bigint"
+    # Only a line that fails to parse with its points is parsed again, to see whether they alone were at fault.
+    review = F.coalesce(
+        json_object(line, f"{texts}, points {points_type}"),
+        let(json_object(line, texts), lambda fields: fields.withField("points", F.lit(None).cast(points_type))),
     )
     status = (
-        F.when(F.col("unread"), F.when(is_blank(F.col("raw_line")), BLANK).otherwise(MALFORMED))
+        F.when(F.col("decoded").isNull(), F.when(is_blank(line), BLANK).otherwise(MALFORMED))
         .when(is_unscorable(), UNSCORABLE)
         .otherwise(OK)
     )
-    # A filter that is pushed through a projection repeats its expressions. It cannot pass a generator,
-    # so the one-element arrays keep each line parsed and typed once.
-    return (
-        lines.withColumn("parsed", F.explode(F.array(parsed)))
-        .select(*lines.columns, F.inline(F.array(typed)))
-        .select(*lines.columns, *texts, "points", status.alias("status"))
-    )
+    # A filter pushed through a projection would repeat the parsing. It cannot pass a generator.
+    decoded = lines.withColumn("decoded", F.explode(F.array(review)))
+    return decoded.select("*", "decoded.*").withColumn("status", status).drop("decoded")
 
 
 def strict_fault() -> Column:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platescore.functions.json_fields import as_closed_list, sole_value
+from platescore.functions.json_fields import json_value
 from platescore.session import default_settings
 from platescore.sources.scratch import materialize
 
@@ -21,8 +21,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     """
     tallies = []
     with default_settings(lines.sparkSession, _REPEATED_KEYS):
-        parsed = lines.select(F.explode(F.array(F.try_parse_json(as_closed_list(F.col("raw_line"))))).alias("parsed"))
-        unopened = parsed.select(F.explode(_members(sole_value(F.col("parsed")))).alias("field_path", "value"))
+        unopened = lines.select(F.explode(_members(json_value(F.col("raw_line")))).alias("field_path", "value"))
         while True:
             fields = _with_kind(unopened)
             for _ in range(_LEVELS_PER_PASS - 1):

@@ -11,11 +11,17 @@ from platescore.sources.line_files import LINE_OPTIONS, as_lines
 from platescore.sources.tables import SCHEMAS
 
 
+@dataclass(frozen=True)
 class WallClock:
-    """Every micro-batch moves the clock to its own start, and that is also when its rows arrive."""
+    """Every micro-batch moves the clock to its own start, and that is also when its rows arrive.
+
+    The clock never falls behind ``since``, where the previous run left it, in epoch seconds.
+    """
+
+    since: int
 
     def now(self) -> Column:
-        return F.unix_seconds(F.current_timestamp())
+        return F.greatest(F.unix_seconds(F.current_timestamp()), F.lit(self.since))
 
     def arrival(self, recorded: Column) -> Column:
         return self.now()

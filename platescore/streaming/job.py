@@ -3,6 +3,7 @@
 import hashlib
 import json
 import time
+import uuid
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
@@ -66,7 +67,7 @@ class StreamJob(ABC):
 
         If the job is already running in this session, that run is returned.
         """
-        feed = Feed(self.spark, WallClock(), max_files)
+        feed = Feed(self.spark, WallClock(self._clock()), max_files)
         return self.running() or self._start(feed, processingTime=f"{int(poll_seconds * 1000)} milliseconds")
 
     def catch_up(self, until: int | None = None, max_files: int | None = None) -> None:
@@ -112,6 +113,7 @@ class StreamJob(ABC):
 
     def _start(self, feed: Feed, **trigger) -> StreamingQuery:
         require_apart(self.spark, self.watched_dir, self.checkpoint_dir, self.result_dir)
+        self._pair_results_with_checkpoint()
         self.prepare()
         with default_settings(self.spark, self._settings()):
             return (
@@ -124,6 +126,18 @@ class StreamJob(ABC):
                 .start()
             )
 
+    def _pair_results_with_checkpoint(self) -> None:
+        """A new checkpoint numbers its batches from 0, and old results would take those for repeats."""
+        in_checkpoint = Folder(self.spark, f"{self.checkpoint_dir}/_job")
+        in_results = Folder(self.spark, f"{self.result_dir}/_job")
+        if not in_checkpoint.names():
+            in_checkpoint.add_marker(uuid.uuid4().hex)
+        (job_id,) = in_checkpoint.names()
+        if not in_results.names() and self._latest_in_log("offsets") is None:
+            in_results.add_marker(job_id)
+        if not in_results.has_marker(job_id):
+            raise ValueError(f"{self.checkpoint_dir} and {self.result_dir} do not belong together; renew both.")
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for a stateful stream. The joins that follow it need it back.
         settings = batch.sparkSession.conf

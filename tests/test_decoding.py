@@ -21,6 +21,7 @@ def test_only_exactly_one_standard_json_object_is_read(spark):
         *("null", "17", '"text"', "[]", '[{"points": 1}]', "plain text", "\r", '{"cuisine": "Th', '{"a": 1,}'),
         *("{} x", "{}{}", "{},{}", "{}]", "{},", "{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}', '{"a": "\\q"}'),
         *('{"a": "\t"}', '{"points": tru}', '{"cuisine": "a" "points": 1}', "{} // note", '{"a": [1, }'),
+        *('{"cuisine": "a\\q, "points": 1}', '{"cuisine": "a\t}', '{}], "more": [{}', "{}]}"),
     ]
     expected = (
         dict.fromkeys(malformed, "malformed")

@@ -44,6 +44,16 @@ def test_a_rerun_replaces_the_text_of_the_first_run(spark, folders):
     assert text_in(result_dir) == []
 
 
+def test_lines_stay_in_order_over_several_files_when_cuisines_are_too_many_for_a_task(
+    spark, folders, many_partitions, monkeypatch
+):
+    monkeypatch.setattr("platescore.jobs.folder_ranking.MAX_CUISINES_PER_TASK", 2)
+    input_dir, _, result_dir = folders
+    deliver(input_dir)
+    rank_folder(spark, input_dir, result_dir)
+    assert text_in(result_dir) == WHOLE_RANKING and len(files_in(result_dir)) > 1
+
+
 def test_batch_job_counts_malformed_lines_as_null_reviews_and_quarantines_unscorable_ones(spark, folders):
     input_dir, _, result_dir = folders
     drop_file(input_dir, "a.json", ["{oops", "17", "", UNSCORABLE_LINE, UNSCORABLE_LINE, GOOD_LINE])
@@ -147,6 +157,15 @@ def test_restart_keeps_the_open_window_and_neither_rereads_nor_rewrites(spark, f
     assert len(written_windows(result_dir)) == 4 and published < files_in(result_dir)
 
 
+def test_results_cannot_be_continued_from_another_checkpoint(spark, folders):
+    watched_dir, checkpoint_dir, result_dir = folders
+    FolderRankingStream(spark, *folders).catch_up()
+    with pytest.raises(ValueError, match="belong together"):
+        FolderRankingStream(spark, watched_dir, f"{checkpoint_dir}-new", result_dir).catch_up()
+    with pytest.raises(ValueError, match="belong together"):
+        FolderRankingStream(spark, watched_dir, checkpoint_dir, f"{result_dir}-new").catch_up()
+
+
 def test_small_micro_batches_give_the_same_windows(spark, folders):
     job = FolderRankingStream(spark, *folders)
     deliver(job.watched_dir)

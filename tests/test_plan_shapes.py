@@ -33,7 +33,10 @@ def test_ranking_reads_three_columns_once_and_sums_before_it_shuffles(spark, odd
 
 def test_a_filter_on_decoded_lines_does_not_parse_them_again(spark, odd_dir, plan_of):
     decoded = decode_lines(read_table(spark, odd_dir, "review_lines"))
-    assert plan_of(summarize(decoded.where(decoded.status == OK), "cuisine")).count("from_json(") == 1
+    steps = plan_of(summarize(decoded.where(decoded.status == OK), "cuisine")).split("\n\n")
+    (parsing,) = [step for step in steps if "from_json(" in step]
+    # The second call is the fallback for lines on which the first has failed.
+    assert parsing.count("from_json(") == 2 and "coalesce(" in parsing
 
 
 @pytest.mark.parametrize(
