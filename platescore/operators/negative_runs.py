@@ -28,6 +28,7 @@ def find_negative_runs(reviews: DataFrame, progress: DataFrame, length: int) ->
     rows = reviews.select("restaurant_id", *_ORDER, is_negative().alias("negative"))
     in_slice = Window.partitionBy("restaurant_id", SLICE).orderBy(*_ORDER)
     at_head, at_tail, is_alert = F.col("at_head"), F.col("at_tail"), F.col("first_review_id").isNotNull()
+    # Within a slice every review can be decided except those at its head, whose predecessors lie elsewhere.
     notable = materialize(
         _with_first_of_run(in_slices(rows, "restaurant_id", *_ORDER), in_slice, length)
         .withColumn("at_head", F.lag("review_id", length).over(in_slice).isNull())
@@ -35,6 +36,7 @@ def find_negative_runs(reviews: DataFrame, progress: DataFrame, length: int) ->
         .where(at_head | at_tail | is_alert)
     )
 
+    # Those are decided again behind the tails of earlier slices and, with a null slice, of earlier batches.
     across_slices = Window.partitionBy("restaurant_id").orderBy(F.asc_nulls_first(SLICE), *_ORDER)
     edges = notable.where(at_head | at_tail).unionByName(
         progress.select("restaurant_id", F.inline("latest")), allowMissingColumns=True

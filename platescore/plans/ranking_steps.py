@@ -17,6 +17,7 @@ from platescore.operators.ranking import (
 )
 from platescore.operators.summary import as_records, scorable, summarize, with_average
 from platescore.plans import sql
+from platescore.plans.replay import lines_to_parse
 from platescore.sources.delivery import deliver_lines
 from platescore.sources.result_text import read_ranking_lines, write_ranking
 from platescore.sources.scratch import new_scratch_dir
@@ -41,7 +42,7 @@ JSON_SCAN_SQL = f"SELECT cuisine, evaluation, points FROM {sql.FOLDER_REVIEWS}"
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that are JSON objects as records, with two fields beyond those that a ranking reads."""
-    decoded = decode_lines(read_table(spark, data_dir, "review_lines"), fractional=True, text_fields=["date", "ticket"])
+    decoded = decode_lines(lines_to_parse(spark, data_dir), fractional=True, text_fields=["date", "ticket"])
     objects = decoded.where(F.col("status").isin(OK, UNSCORABLE))
     return objects.select("line_id", "cuisine", "evaluation", "points", "date", "ticket")
 
@@ -154,7 +155,7 @@ SORT_BY_AVG_POINTS_SQL = f"""
 
 def summary_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cuisine of the JSON feed as a key and a nested record of its four figures."""
-    decoded = decode_lines(read_table(spark, data_dir, "review_lines"))
+    decoded = decode_lines(lines_to_parse(spark, data_dir))
     return as_records(summarize(decoded.where(F.col("status") == OK), "cuisine"))
 
 

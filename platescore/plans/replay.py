@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platescore.functions.times import epoch_seconds, from_epoch_seconds
+from platescore.operators.partitioning import spread
 from platescore.sources.delivery import deliver_lines, deliver_rows, deliver_stamped_lines
 from platescore.sources.files import Folder
 from platescore.sources.scratch import new_scratch_dir, transient_dir
@@ -46,6 +47,11 @@ def line_folder(spark: SparkSession, data_dir: str) -> Iterator[str]:
         yield folder
 
 
+def lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lines, spread over all cores even if they are so well compressed as to fit in one split."""
+    return spread(read_table(spark, data_dir, "review_lines"), "line_id")
+
+
 def watched_table(data_dir: str, name: str) -> str:
     """A stored table's path as a pattern, since only through one can a stream watch a single file."""
     return f"{data_dir}/{{{name}}}.parquet"

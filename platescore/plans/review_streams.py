@@ -160,7 +160,7 @@ def negative_run_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEGATIVE_RUN_STREAM_SQL = f"""
     WITH runs AS (
-        SELECT *, count(*) FILTER (evaluation IS DISTINCT FROM 'Negative')
+        SELECT *, sum(CASE WHEN evaluation = 'Negative' THEN 0 ELSE 1 END)
             OVER (PARTITION BY restaurant_id ORDER BY arrived_at, review_id) AS run_no
         FROM {sql.FIRST_DELIVERIES} WHERE restaurant_id IS NOT NULL
     ),
@@ -187,7 +187,7 @@ REVIEW_BURST_STREAM_SQL = f"""
         WHERE reviewer_id IS NOT NULL AND restaurant_id IS NOT NULL AND reviewed_at IS NOT NULL
     ),
     bursts AS (
-        SELECT *, count(*) FILTER (reviewed_at > previous + INTERVAL 30 MINUTES)
+        SELECT *, sum(CASE WHEN reviewed_at > previous + INTERVAL 30 MINUTES THEN 1 ELSE 0 END)
             OVER (PARTITION BY reviewer_id, restaurant_id ORDER BY reviewed_at) AS burst_no
         FROM gaps
     )

@@ -16,8 +16,9 @@ def as_lines(text: DataFrame) -> DataFrame:
     ``arrival`` is in epoch seconds. A line may end in LF or CRLF; a lone CR does not end it.
     """
     value, path = F.col("value"), F.col("_metadata.file_path")
-    stamp = F.substring_index(F.substring_index(path, f"/{ARRIVAL_STAMP}=", -1), "/", 1)
-    stamped = F.when(stamp.between("-", ":"), stamp.try_cast("bigint"))
+    prefix = f"/{ARRIVAL_STAMP}="
+    stamp = F.substring_index(F.substring_index(path, prefix, -1), "/", 1)
+    stamped = F.when(path.contains(prefix), stamp.try_cast("bigint"))
     return text.select(
         path.alias("file_path"),
         F.coalesce(stamped, F.unix_seconds("_metadata.file_modification_time")).alias("arrival"),

@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that, unlike one made from an empty list, the optimizer knows to be empty."""
-    return spark.range(0).limit(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
+    return spark.range(1).limit(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
 
 
 def read_partitioned(spark: SparkSession, path: str, file_format: str, schema: str) -> DataFrame:

@@ -17,7 +17,7 @@ from platescore.operators.quarantine import (
 )
 from platescore.operators.ranking import ANY_SHARE, RANKING_FIGURES, rank, with_place
 from platescore.sources.batch_table import BatchTable
-from platescore.sources.files import Folder, require_apart
+from platescore.sources.files import Folder
 from platescore.sources.result_text import read_window_rankings, write_window_rankings
 from platescore.streaming.feed import Feed
 from platescore.streaming.windows import WindowJob, summarize_windows
@@ -40,9 +40,8 @@ class FolderRankingStream(WindowJob):
     quarantine_dir: str | None = None
 
     def __post_init__(self):
-        quarantine_dir = self.quarantine_dir or default_quarantine_dir(self.result_dir)
-        require_apart(self.spark, self.watched_dir, self.result_dir, quarantine_dir)
-        self._quarantine = BatchTable(self.spark, quarantine_dir, QUARANTINE_SCHEMA)
+        self.quarantine_dir = self.quarantine_dir or default_quarantine_dir(self.result_dir)
+        self._quarantine = BatchTable(self.spark, self.quarantine_dir, QUARANTINE_SCHEMA)
 
     def plan(self, feed: Feed) -> DataFrame:
         windows = replace(self.windows, origin=self._first_start()) if self.timed_from_start else self.windows
@@ -71,6 +70,9 @@ class FolderRankingStream(WindowJob):
         """The refused lines of the windows published so far."""
         return self._quarantine.read()
 
+    def _output_dirs(self) -> list[str]:
+        return [self.result_dir, self.quarantine_dir]
+
     def _first_start(self) -> int:
         """Noted in the checkpoint, so that windows stay aligned across restarts."""
         note = Folder(self.spark, f"{self.checkpoint_dir}/first_start")

@@ -102,6 +102,9 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.result_dir}/{name}", schema)
 
+    def _output_dirs(self) -> list[str]:
+        return [self.result_dir]
+
     def _name(self) -> str:
         checkpoint = hashlib.sha256(self.checkpoint_dir.rstrip("/").encode()).hexdigest()
         return f"{type(self).__name__}_{checkpoint[:16]}"
@@ -112,8 +115,9 @@ class StreamJob(ABC):
         return SPLIT_HOT_JOIN_KEYS | mounted | Folder(self.spark, self.watched_dir).listing_settings()
 
     def _start(self, feed: Feed, **trigger) -> StreamingQuery:
-        require_apart(self.spark, self.watched_dir, self.checkpoint_dir, self.result_dir)
-        self._pair_results_with_checkpoint()
+        require_apart(self.spark, self.watched_dir, self.checkpoint_dir, *self._output_dirs())
+        for output_dir in self._output_dirs():
+            self._pair_with_checkpoint(output_dir)
         self.prepare()
         with default_settings(self.spark, self._settings()):
             return (
@@ -126,17 +130,17 @@ class StreamJob(ABC):
                 .start()
             )
 
-    def _pair_results_with_checkpoint(self) -> None:
+    def _pair_with_checkpoint(self, output_dir: str) -> None:
         """A new checkpoint numbers its batches from 0, and old results would take those for repeats."""
         in_checkpoint = Folder(self.spark, f"{self.checkpoint_dir}/_job")
-        in_results = Folder(self.spark, f"{self.result_dir}/_job")
+        in_results = Folder(self.spark, f"{output_dir}/_job")
         if not in_checkpoint.names():
             in_checkpoint.add_marker(uuid.uuid4().hex)
         (job_id,) = in_checkpoint.names()
         if not in_results.names() and self._latest_in_log("offsets") is None:
             in_results.add_marker(job_id)
         if not in_results.has_marker(job_id):
-            raise ValueError(f"{self.checkpoint_dir} and {self.result_dir} do not belong together; renew both.")
+            raise ValueError(f"{self.checkpoint_dir} and {output_dir} do not belong together; renew both.")
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for a stateful stream. The joins that follow it need it back.

@@ -157,6 +157,23 @@ def test_restart_keeps_the_open_window_and_neither_rereads_nor_rewrites(spark, f
     assert len(written_windows(result_dir)) == 4 and published < files_in(result_dir)
 
 
+@pytest.mark.parametrize("failing_batch", [0, 1])
+def test_a_run_that_died_while_reading_or_publishing_is_completed_by_the_next(spark, folders, failing_batch):
+    class Dying(FolderRankingStream):
+        def write_batch(self, batch, batch_id):
+            super().write_batch(batch, batch_id)
+            if batch_id == failing_batch:
+                raise OSError("failure made up for the test")
+
+    watched_dir, _, result_dir = folders
+    deliver(watched_dir, [0, 1, 2, 3, 4])
+    with pytest.raises(StreamingQueryException, match="made up"):
+        Dying(spark, *folders).catch_up(until=MIDNIGHT + 50)
+    deliver(watched_dir, [5])
+    FolderRankingStream(spark, *folders).catch_up()
+    assert written_windows(result_dir) == {"00-00": FIRST_FOUR_FILES, "00-40": ["Thai", "Diner"]}
+
+
 def test_results_cannot_be_continued_from_another_checkpoint(spark, folders):
     watched_dir, checkpoint_dir, result_dir = folders
     FolderRankingStream(spark, *folders).catch_up()
