@@ -33,7 +33,9 @@ def results(request, spark, table_dirs) -> dict[tuple[str, str], Future]:
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_returns_what_its_sql_returns(results, table_dirs, name, tables):
-    assert_matches_sql(results[name, tables].result(), sql_tables(table_dirs[tables]), sql_for(QUERIES[name]))
+    actual = results[name, tables].result()
+    assert actual.num_rows > 0 or tables == "empty"
+    assert_matches_sql(actual, sql_tables(table_dirs[tables]), sql_for(QUERIES[name]))
 
 
 @pytest.mark.parametrize("tables", ["empty"])
