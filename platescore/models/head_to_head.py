@@ -32,19 +32,16 @@ def cuisine_strengths(reviews: DataFrame, iterations: int = 20) -> DataFrame:
         .select("number", "opponent", "shared", F.when(_with_itself(), F.col("wins")).alias("wins"))
         .withColumn("strength", F.lit(1.0))
     )
-    for iteration in range(1, iterations + 1):
-        pairs = _improve(pairs.repartition(reviews.sparkSession.sparkContext.defaultParallelism, "number"))
-        if iteration % _ITERATIONS_PER_PLAN == 0:
-            pairs = materialize(pairs)
-    return records.join(pairs.where(_with_itself()).select("number", "strength"), "number").drop("number")
+    strengths = _iterate(pairs, iterations).where(_with_itself()).select("number", "strength")
+    return records.join(strengths, "number").drop("number")
 
 
 def _with_itself() -> Column:
     return F.col("number") == F.col("opponent")
 
 
-def _improve(pairs: DataFrame) -> DataFrame:
-    """One update of all strengths, in one shuffle and without a join.
+def _iterate(pairs: DataFrame, iterations: int) -> DataFrame:
+    """Update all strengths repeatedly, each time in one shuffle and without a join.
 
     A pair's ``strength`` is that of its ``opponent``, so a cuisine finds its own strength, along with its
     wins, on its pair with itself. It writes the new value on all its pairs, and these are reversed to tell
@@ -54,13 +51,18 @@ def _improve(pairs: DataFrame) -> DataFrame:
     own = F.col("own")
     exposure = F.sum(F.when(~_with_itself(), F.col("shared") / (own + F.col("strength")))).over(of_cuisine)
     strength = (F.max("wins").over(of_cuisine) + 0.5) / (exposure + 1 / (own + 1))
-    return pairs.withColumn("own", F.max(F.when(_with_itself(), F.col("strength"))).over(of_cuisine)).select(
-        F.col("opponent").alias("number"),
-        F.col("number").alias("opponent"),
-        "shared",
-        "wins",
-        strength.alias("strength"),
-    )
+    own_strength = F.max(F.when(_with_itself(), F.col("strength"))).over(of_cuisine)
+    reversed_pair = F.col("opponent").alias("number"), F.col("number").alias("opponent")
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    for iteration in range(1, iterations + 1):
+        pairs = (
+            pairs.repartition(cores, "number")
+            .withColumn("own", own_strength)
+            .select(*reversed_pair, "shared", "wins", strength.alias("strength"))
+        )
+        if iteration % _ITERATIONS_PER_PLAN == 0:
+            pairs = materialize(pairs)
+    return pairs
 
 
 def _match_records(tastes: DataFrame) -> DataFrame:
