@@ -28,7 +28,9 @@ def json_object(line: Column, fields: str) -> Column:
 
     text = F.concat(F.lit('{"items":'), _closed_list(line), F.lit("}"))
     schema = f"items array<struct<{fields}, {_END_KEY} boolean>>, corrupt string"
-    return let(F.from_json(text, schema, _OPTIONS), sole_object)
+    # A parse error costs several times as much as a good line, so blank and cut-off lines are spared the attempt.
+    ends_in_brace = line.endswith("}") | line.rlike(r"\}\s+\z")
+    return F.when(ends_in_brace, let(F.from_json(text, schema, _OPTIONS), sole_object))
 
 
 def json_value(line: Column) -> Column:

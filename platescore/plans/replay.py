@@ -73,8 +73,9 @@ def run_to_end(job: StreamJob) -> DataFrame:
 
 
 def median_arrival(table: DataFrame) -> int:
-    """A second, since the epoch, in which a row arrived and by which about half of them had."""
-    return table.select(F.percentile_approx(epoch_seconds(F.col("arrived_at")), 0.5, 100)).first()[0] or 0
+    """About the middle one of the seconds, counted from the epoch, in which a row arrived."""
+    seconds = table.select(epoch_seconds(F.col("arrived_at")).alias("second")).distinct()
+    return seconds.select(F.percentile_approx("second", 0.5)).first()[0] or 0
 
 
 def arrived_by(second: int) -> Column:
