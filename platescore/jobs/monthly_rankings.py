@@ -27,18 +27,24 @@ class MonthlyRankings:
         self._edits = BatchTable(spark, f"{path}/edits", RECORD_SCHEMA)
 
     def publish(self, reviews: DataFrame) -> None:
-        """Publish every month from the unedited reviews, counting each review once."""
+        """Publish every month from the unedited reviews, counting each review once.
+
+        Calling it again completes a publication that was cut short; it does not take in other reviews.
+        """
         if self._totals.next_batch_id() > 1:
             raise RuntimeError(f"{self.rankings_dir} has been backfilled; publish anew to another folder.")
         once = first_deliveries(reviews, "cuisine", "evaluation", "points", "reviewed_at")
         totals = self._totals.replace(summarize_months(once), 0)
         self._write(totals, totals.select("review_month"), rewritten=False)
 
-    def backfill(self, reviews: DataFrame, edits: DataFrame, backfill_no: int = 1) -> None:
+    def backfill(self, reviews: DataFrame, edits: DataFrame, backfill_no: int) -> None:
         """Apply edits to the published ``reviews``, replacing only the months that a review leaves or enters.
 
         Backfills are numbered upward from 1. Running the latest again completes it if it was cut short.
         """
+        upcoming = self._totals.next_batch_id()
+        if backfill_no < 1 or backfill_no not in (upcoming - 1, upcoming):
+            raise ValueError(f"Backfill {backfill_no} is out of turn: publish first, and then number them 1, 2, 3.")
         with scratch_scope():
             news = self._edits.append(condense(edit_records(edits)), backfill_no)
             history = review_records(reviews).unionByName(self._edits.read(before=backfill_no))

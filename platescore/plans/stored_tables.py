@@ -61,7 +61,7 @@ def monthly_ranking_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = read_table(spark, data_dir, "reviews")
     rankings = MonthlyRankings(spark, new_scratch_dir(spark), ONE_IN_TEN)
     rankings.publish(reviews)
-    rankings.backfill(reviews, read_table(spark, data_dir, "review_edits"))
+    rankings.backfill(reviews, read_table(spark, data_dir, "review_edits"), backfill_no=1)
     return rankings.read()
 
 

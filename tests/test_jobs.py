@@ -98,8 +98,11 @@ def test_backfill_rewrites_only_touched_months_and_clears_those_that_become_empt
     untouched = (date(2024, 2, 1), "Greek", False)
 
     for _ in range(2):
-        rankings.backfill(reviews, move_first_review(1, MARCH))
+        rankings.backfill(reviews, move_first_review(1, MARCH), backfill_no=1)
         assert published() == {untouched, (date(2024, 3, 1), "Moved", True)}
     rankings.backfill(reviews, move_first_review(2, APRIL), backfill_no=2)
+    for out_of_turn in (1, 4):
+        with pytest.raises(ValueError, match="out of turn"):
+            rankings.backfill(reviews, move_first_review(1, MARCH), out_of_turn)
     assert published() == {untouched, (date(2024, 4, 1), "Moved", True)}
     assert february and february <= files_in(rankings.rankings_dir)
