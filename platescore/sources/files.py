@@ -53,6 +53,14 @@ class Folder:
         finally:
             stream.close()
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create one small file."""
+        stream = self._file_system.create(self._new_path(self._location, name))
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def add_marker(self, name: str) -> None:
         """Create an empty file. Its name carries the message, so it cannot be left half written."""
         self._file_system.create(self._new_path(self._location, name)).close()
