@@ -28,8 +28,6 @@ IDENTIFIER_WORDS = """
     user usr util value version view web widget window work write xml year zone
 """.split()
 
-_REPEATED = string.ascii_letters + "0+/_-="
-
 
 def _upper(word: Column) -> Column:
     """For ASCII only. Spark's own function would first spend many seconds building its Unicode tables."""
@@ -41,11 +39,14 @@ def _capitalized(word: Column) -> Column:
 
 
 def _ordinary(word: Column) -> Column:
-    """The word, identifiers in the usual styles that have it as a part, and now and then a ruled line."""
+    """The word, identifiers in the usual styles that have it as a part, and runs of one character."""
 
-    def number(seed: int, below: int) -> Column:
+    def number(seed: int, below: int | Column) -> Column:
         return F.pmod(F.xxhash64(word, F.lit(seed)), below)
 
+    def one_of(characters: Column) -> Column:
+        return F.substring(characters, number(10, F.length(characters)) + 1, 1)
+
     vocabulary = F.split(F.lit(" ".join(IDENTIFIER_WORDS)), " ")
     first, second, third, fourth = (vocabulary[number(seed, len(IDENTIFIER_WORDS)).cast("int")] for seed in range(4))
     return F.array(
@@ -58,7 +59,8 @@ def _ordinary(word: Column) -> Column:
         F.when(number(5, 4) == 0, F.concat_ws("/", first, F.concat(third, number(6, 20)), _capitalized(word), fourth)),
         F.when(number(5, 4) == 1, F.concat_ws("-", second, number(7, 3000), number(8, 32), number(9, 10**12))),
         F.when(number(5, 4) == 2, F.concat(_capitalized(first), _upper(fourth), _capitalized(second))),
-        F.when(number(5, 4) == 3, F.repeat(F.substring(F.lit(_REPEATED), number(10, len(_REPEATED)) + 1, 1), 8)),
+        F.when(number(5, 4) == 3, F.repeat(one_of(F.lit(string.ascii_letters + "0+/=")), 8)),
+        F.repeat(one_of(F.concat(word, F.lit("_-"))), 16),
     )
 
 
