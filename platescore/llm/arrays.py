@@ -78,6 +78,10 @@ class Ragged:
         lengths = self.offsets[1:][rows] - starts
         return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
 
+    def followed_by(self, other: "Ragged") -> "Ragged":
+        offsets = np.concatenate([self.offsets[:-1], other.offsets + len(self.values)])
+        return Ragged(np.concatenate([self.values, other.values]), offsets)
+
     def where(self, keep: np.ndarray) -> "Ragged":
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from platescore.llm.arrays import Ragged, offsets_of, ranges
 from platescore.llm.corpus import texts_of
 from platescore.llm.tasks import Batches, blocks, map_partitions
-from platescore.llm.vocabulary import Tokenizer
+from platescore.llm.vocabulary import ENCODING_BLOCK_BYTES, Tokenizer
 
 _CONTENT = """n_tokens int, input_ids binary, position_ids binary, cu_seqlens array<int>,
     doc_ids array<bigint>, doc_starts array<bigint>"""
@@ -82,7 +82,7 @@ def _pools(
     """A partition's documents, cut into segments of at most ``window`` ids, about ``pool_tokens`` at a time."""
     id_type = "<u2" if max(tokenizer.size, end_id + 1) <= 1 << 16 else "<u4"
     pool, tokens = [], 0
-    for block in blocks(batches):
+    for block in blocks(batches, ENCODING_BLOCK_BYTES):
         for doc_id, ids in zip(block["doc_id"].to_pylist(), tokenizer.encode(block["text"], end_id)):
             pool += (_Segment(doc_id, at, ids[at : at + window].astype(id_type)) for at in range(0, len(ids), window))
             # A segment costs memory however short it is.

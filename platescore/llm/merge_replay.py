@@ -9,6 +9,7 @@ never leave their task, so nothing is shuffled.
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count, pairwise
 
 import numpy as np
@@ -130,9 +131,8 @@ class _Replay:
 def encode_words(words: pa.Array, merges: Merges) -> Ragged:
     """The ids of each word."""
     bounds = list(stretches(Ragged.of_bytes(words).lengths + 1, _SYMBOLS_PER_REPLAY)) or [(0, 0)]
-    parts = [_Replay(Ragged.of_bytes(words[start:stop]), merges).run() for start, stop in bounds]
-    lengths = np.concatenate([part.lengths for part in parts])
-    return Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+    parts = (_Replay(Ragged.of_bytes(words[start:stop]), merges).run() for start, stop in bounds)
+    return reduce(Ragged.followed_by, parts)
 
 
 def _shares(batches: Batches, pattern: str) -> Iterator[tuple[pa.Array, list[tuple[pa.Array, Ragged]]]]:

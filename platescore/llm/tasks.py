@@ -49,10 +49,10 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.
     return (texts[start:stop] for start, stop in _block_bounds(texts, block_bytes))
 
 
-def blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The rows in slices of about ``BLOCK_BYTES`` of ``text``. A longer text stays whole."""
+def blocks(batches: Batches, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of about ``block_bytes`` of ``text``. A longer text stays whole."""
     for batch in batches:
-        yield from (batch[start:stop] for start, stop in _block_bounds(batch["text"], BLOCK_BYTES))
+        yield from (batch[start:stop] for start, stop in _block_bounds(batch["text"], block_bytes))
 
 
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platescore.llm.tasks import map_texts
-from platescore.llm.vocabulary import Tokenizer
+from platescore.llm.vocabulary import ENCODING_BLOCK_BYTES, Tokenizer
 from platescore.operators.partitioning import with_running_total
 from platescore.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ def length_histogram(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     table has an empty histogram.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
-    length = map_texts("text", lambda texts: pa.array(shared.value.encode(texts).lengths), "bigint")
+    length = map_texts("text", lambda texts: pa.array(shared.value.encode(texts).lengths), "bigint", ENCODING_BLOCK_BYTES)
     counts = documents.select(length.alias("n_tokens")).groupBy("n_tokens").agg(F.count("*").alias("documents"))
     counts = materialize(counts)
 

@@ -16,11 +16,17 @@ import regex
 import tiktoken
 import tokenizers
 
-from platescore.llm.arrays import Ragged
+from platescore.llm.arrays import Ragged, offsets_of
 
 # How the byte-level vocabularies cut a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Texts are best encoded this much at a time, so that most of their chunks repeat.
+ENCODING_BLOCK_BYTES = 8 << 20
+_REMEMBERED_BYTES = 8 << 20
+
+# By byte: true unless the UTF-8 form of some white space begins with it.
+_NEVER_WHITE_SPACE = ~np.isin(np.arange(256), [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3])
 _LONG_RUN = 100_000
 _LONG_WHITE_SPACE = regex.compile(rf"(?<!\s)\s{{{_LONG_RUN},}}+(?=\S)")
 _BEYOND_LATIN = re.compile(r"[^\x00-\u036f]")
@@ -78,16 +84,28 @@ def word_splitter(pattern: str) -> Callable[[str], list[str]]:
     return split
 
 
+def _opens_word(data: np.ndarray) -> np.ndarray:
+    """True at each space of UTF-8 text that is surely followed by something else than white space."""
+    opens = data == ord(" ")
+    opens[:-1] &= _NEVER_WHITE_SPACE.take(data[1:])
+    opens[-1:] = False
+    return opens
+
+
 class Tokenizer:
     """Encodes as the ``tokenizers`` and ``tiktoken`` libraries do; a special token's string is ordinary text.
 
-    Either kind of file runs on tiktoken's engine, which is several times faster. The file is read once, where the
-    job is planned, and the object is broadcast, so executors need no copy of it.
+    Texts are cut into chunks before each space that opens a word, which no token crosses, and only chunks not seen
+    before are encoded. Either kind of file runs on tiktoken's engine, which is several times faster. The file is
+    read once, where the job is planned, and the object is broadcast, so executors need no copy of it.
     """
 
     def __init__(self, path: str):
         self._ranks = read_ranks(path)
         self.size = max(self._ranks.values()) + 1
+        self._token_bytes = np.zeros(self.size, np.int64)
+        self._token_bytes[list(self._ranks.values())] = list(map(len, self._ranks))
+        self._known, self._known_ids = pa.array([], pa.binary()), Ragged(np.empty(0, np.uint32), offsets_of([]))
 
     @cached_property
     def _engine(self) -> tiktoken.Encoding:
@@ -102,8 +120,31 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """The 32-bit ids of each text, followed by ``end_id`` if one is given."""
-        ending = np.array([] if end_id is None else [end_id], np.uint32)
-        return Ragged.of([np.concatenate([*self._encode_parts(text), ending]) for text in texts.to_pylist()])
+        text_bytes = Ragged.of_bytes(texts)
+        is_cut = np.append(_opens_word(text_bytes.values), True)
+        is_cut[text_bytes.offsets[1:] - 1] = False
+        is_cut[text_bytes.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        known = len(self._known)
+        numbered = pa.concat_arrays([self._known, Ragged(text_bytes.values, cuts).to_binaries()]).dictionary_encode()
+        chunk_ids = self._known_ids.followed_by(self._encode_chunks(numbered.dictionary[known:]))
+        if numbered.dictionary.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = numbered.dictionary, chunk_ids
+        chunks = Ragged(numbered.indices[known:].to_numpy(), np.searchsorted(cuts, text_bytes.offsets))
+        ids = chunks.substitute(chunk_ids)
+        if end_id is None:
+            return ids
+        return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), ids.offsets + np.arange(len(ids) + 1))
+
+    def _encode_chunks(self, chunks: pa.Array) -> Ragged:
+        """Chunks that open with a word stay apart when joined, so few calls of the engine are needed."""
+        joined = Ragged.of_bytes(chunks)
+        starts = joined.offsets[:-1]
+        apart = starts[(starts > 0) & ~(_opens_word(joined.values)[starts] & (joined.lengths > 1))]
+        runs = Ragged(joined.values, np.array([0, *apart, len(joined.values)]))
+        parts = [part for run in runs for part in self._encode_parts(run.tobytes().decode())]
+        ids = np.concatenate([np.empty(0, np.uint32), *parts])
+        return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), joined.offsets))
 
     def _encode_parts(self, text: str) -> list[np.ndarray]:
         """Cut where a huge word of white space ends, since the engine can only match one at the end of a text."""

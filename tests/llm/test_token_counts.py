@@ -13,9 +13,9 @@ from tests.support import tuples
 
 
 @settings(deadline=None, max_examples=300)
-@given(text=st.text() | st.text("ab's 1.\n\t\x1c\xa0"))
-def test_ids_are_those_of_the_tokenizers_library(tokenizer, true_ids, text):
-    assert tokenizer.encode(pa.array([text]))[0].tolist() == true_ids(text)
+@given(texts=st.lists(st.text() | st.text("ab's 1.\n\t\x1c\xa0\u3000") | st.text("a \n\xa0"), min_size=1))
+def test_ids_are_those_of_the_tokenizers_library(tokenizer, true_ids, texts):
+    assert [ids.tolist() for ids in tokenizer.encode(pa.array(texts))] == [true_ids(text) for text in texts]
 
 
 def test_a_huge_run_of_white_space(tokenizer, true_ids):
