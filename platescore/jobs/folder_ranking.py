@@ -5,16 +5,13 @@ from pyspark.sql import functions as F
 
 from platescore.operators.decoding import BLANK, UNSCORABLE, decode_lines, stop_on
 from platescore.operators.quarantine import accepted_totals, default_quarantine_dir, mark_refused, refused_lines
-from platescore.operators.ranking import ANY_SHARE, rank, rank_large
+from platescore.operators.ranking import ANY_SHARE, kept_groups
 from platescore.operators.summary import summarize
 from platescore.sources.files import require_apart
 from platescore.sources.line_files import read_lines
 from platescore.sources.result_text import write_ranking
 from platescore.sources.scratch import materialize, scratch_scope
 
-# Cuisines are free text, so a faulty sender can make up any number of them.
-MAX_CUISINES_PER_TASK = 1_000_000
-
 
 def read_review_folder(spark: SparkSession, input_dir: str, fractional: bool = False) -> DataFrame:
     """The decoded lines of a folder, less the blank ones. A malformed line is a review with null fields."""
@@ -46,8 +43,4 @@ def rank_folder(
     with scratch_scope():
         totals = materialize(summarize(mark_refused(reviews, unscorable), "cuisine", "refused"))
         refused_lines(totals).write.mode("overwrite").parquet(quarantine_dir)
-        summary = accepted_totals(totals)
-        if summary.count() <= MAX_CUISINES_PER_TASK:
-            write_ranking(rank(summary, max_negative_share=max_negative_share), result_dir)
-        else:
-            write_ranking(rank_large(summary, "cuisine", max_negative_share), result_dir)
+        write_ranking(kept_groups(accepted_totals(totals), max_negative_share), result_dir)

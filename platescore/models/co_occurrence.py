@@ -1,6 +1,7 @@
 """How many reviewers tried both of two cuisines."""
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,12 @@ def shared_reviewers(tried: DataFrame, max_block_cuisines: int = MAX_BLOCK_CUISI
                     continue
                 matrix = np.zeros((len(block), len(names)), dtype=np.float32)
                 matrix[np.arange(len(block)).repeat(block.value_lengths()), cuisines.indices.to_numpy()] = 1
-                counts = matrix.T @ matrix
-                rows, columns = counts.nonzero()
-                shared = counts[rows, columns].astype(np.int64)
-                yield pa.record_batch({"cuisine": names.take(rows), "other": names.take(columns), "shared": shared})
+                tiles = [slice(first, first + max_block_cuisines) for first in range(0, len(names), max_block_cuisines)]
+                for left, right in product(tiles, tiles):
+                    counts = matrix[:, left].T @ matrix[:, right]
+                    rows, columns = counts.nonzero()
+                    pairs = {"cuisine": names[left].take(rows), "other": names[right].take(columns)}
+                    yield pa.record_batch(pairs | {"shared": counts[rows, columns].astype(np.int64)})
 
     return (
         tried.groupBy("reviewer_id")

@@ -41,10 +41,13 @@ def estimate_points(reviews: DataFrame, train_before: date, prior_reviews: float
             estimated.where("trains")
             .groupBy("evaluation", factor)
             .agg((F.sum(unexplained) / (F.count("*") + prior_reviews)).alias("effect"))
+            .withColumn("scatter", F.lit(0).cast("bigint"))
         )
+        # A null matches nothing, so its rows are scattered instead of meeting in one task.
         estimated = (
-            estimated.join(effects, ["evaluation", factor], "left")
+            estimated.withColumn("scatter", F.when(F.col(factor).isNull(), F.col("review_id")).otherwise(0))
+            .join(effects, ["evaluation", factor, "scatter"], "left")
             .withColumn("est_points", F.col("est_points") + F.coalesce("effect", F.lit(0.0)))
-            .drop("effect")
+            .drop("effect", "scatter")
         )
     return estimated.where(~F.col("trains")).select("review_id", "evaluation", "points", "est_points")

@@ -7,6 +7,7 @@ share of its reviews that are Positive.
 
 from collections.abc import Iterator
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,16 @@ from platescore.functions.times import is_before
 from platescore.models.co_occurrence import shared_reviewers
 from platescore.operators.redelivery import first_deliveries
 from platescore.sources.scratch import materialize
+from platescore.sources.tables import empty_table
 
-# The most cuisines whose matrix of weights, 32 MB at this size, is sent to every executor.
-MAX_MATRIX_CUISINES = 2048
-_REVIEWERS_PER_BLOCK = 2000
+# The weights are sent to the executors in blocks of at most this many, which is 32 MB.
+BLOCK_WEIGHTS = 1 << 22
+_PRODUCTS_AT_ONCE = 1 << 18
+_CHOICES = "reviewer_id bigint, index int, affinity double"
 
 
 def suggest_cuisines(
-    reviews: DataFrame, train_before: date, count: int = 5, max_matrix_cuisines: int = MAX_MATRIX_CUISINES
+    reviews: DataFrame, train_before: date, count: int = 5, block_weights: int = BLOCK_WEIGHTS
 ) -> DataFrame:
     """The ``count`` best untried cuisines of everyone who reviewed before the date; fewer only if no more exist.
 
@@ -47,12 +50,18 @@ def suggest_cuisines(
         )
     )
     weights = _weights(tried, cuisines)
-    history = tried.join(cuisines, "cuisine").select("reviewer_id", F.col("index").alias("source"), "reviews")
+    histories = materialize(
+        tried.join(cuisines, "cuisine")
+        .groupBy("reviewer_id")
+        .agg(F.sort_array(F.collect_list(F.struct("index", "reviews"))).alias("tried"))
+    )
     size = cuisines.count()
-    if size <= max_matrix_cuisines:
-        best = _best_by_matrix(history, weights, size, count)
-    else:
-        best = _best_by_join(history, weights, size, count)
+    width = max(1, block_weights // max(size, 1))
+    place = F.row_number().over(Window.partitionBy("reviewer_id").orderBy(F.desc("affinity"), "index"))
+    best = empty_table(reviews.sparkSession, f"{_CHOICES}, place int")
+    for first in range(0, size, width):
+        choices = _best_of_block(histories, weights, size, range(first, min(first + width, size)), count)
+        best = materialize(best.drop("place").union(choices).withColumn("place", place).where(F.col("place") <= count))
     return best.join(cuisines, "index").select("reviewer_id", "place", "cuisine", "affinity")
 
 
@@ -68,57 +77,31 @@ def _weights(tried: DataFrame, cuisines: DataFrame) -> DataFrame:
     )
 
 
-def _best_by_matrix(history: DataFrame, weights: DataFrame, size: int, count: int) -> DataFrame:
-    """Score blocks of reviewers against a broadcast matrix of the weights."""
-    entries = weights.toArrow()
-    matrix = np.zeros((size, size))
-    matrix[entries["source"].to_numpy(), entries["index"].to_numpy()] = entries["weight"].to_numpy()
-    shared_matrix = history.sparkSession.sparkContext.broadcast(matrix)
-    block = _REVIEWERS_PER_BLOCK
+def _best_of_block(histories: DataFrame, weights: DataFrame, size: int, block: range, count: int) -> DataFrame:
+    """Each reviewer's best untried cuisines among those in ``block``. No affinity depends on the block's width."""
+    entries = weights.where(F.col("index").between(block[0], block[-1])).toArrow()
+    matrix = np.zeros((size, len(block)))
+    matrix[entries["source"].to_numpy(), entries["index"].to_numpy() - block.start] = entries["weight"].to_numpy()
+    # Having tried a cuisine rules it out.
+    np.fill_diagonal(matrix[block.start : block.stop], -np.inf)
+    shared_matrix = histories.sparkSession.sparkContext.broadcast(matrix)
+    sources_at_once = max(1, _PRODUCTS_AT_ONCE // len(block))
+
+    def best_of(reviewers: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sources, review_counts = (field.to_numpy() for field in reviewers["tried"].flatten().flatten())
+        starts = reviewers["tried"].offsets.to_numpy()[:-1]
+        affinities = np.add.reduceat(shared_matrix.value[sources] * review_counts[:, None], starts - starts[0])
+        for _ in range(count):
+            chosen = np.arange(len(reviewers)), affinities.argmax(axis=1)
+            index, affinity = (chosen[1] + block.start).astype(np.int32), affinities[chosen]
+            choices = {"reviewer_id": reviewers["reviewer_id"], "index": index, "affinity": affinity}
+            yield pa.record_batch(choices).filter(np.isfinite(affinity))
+            affinities[chosen] = -np.inf
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(start, block) for whole in batches for start in range(0, len(whole), block)):
-            tried = batch["tried"]
-            sources, review_counts = (field.to_numpy() for field in tried.flatten().flatten())
-            reviews = np.zeros((len(batch), size))
-            reviews[np.arange(len(batch)).repeat(tried.value_lengths()), sources] = review_counts
-            affinities = reviews @ shared_matrix.value
-            affinities[reviews > 0] = -np.inf
-            for place in range(1, count + 1):
-                choices = np.arange(len(batch)), affinities.argmax(axis=1)
-                suggestions = {
-                    "reviewer_id": batch["reviewer_id"],
-                    "place": np.full(len(batch), place, dtype=np.int32),
-                    "index": choices[1].astype(np.int32),
-                    "affinity": affinities[choices],
-                }
-                yield pa.record_batch(suggestions).filter(np.isfinite(affinities[choices]))
-                affinities[choices] = -np.inf
-
-    return (
-        history.groupBy("reviewer_id")
-        .agg(F.collect_list(F.struct("source", "reviews")).alias("tried"))
-        .mapInArrow(best, "reviewer_id bigint, place int, index int, affinity double")
-    )
+        for batch in batches:
+            _, firsts = np.unique(batch["tried"].offsets.to_numpy()[:-1] // sources_at_once, return_index=True)
+            slices = (batch[start:stop] for start, stop in pairwise([*firsts, len(batch)]))
+            yield pa.concat_batches([choices for reviewers in slices for choices in best_of(reviewers)])
 
-
-def _best_by_join(history: DataFrame, weights: DataFrame, size: int, count: int) -> DataFrame:
-    """The same choice for any number of cuisines."""
-    affinity = F.col("reviews") * F.col("weight")
-    linked = history.join(weights, "source").select("reviewer_id", "index", affinity.alias("affinity"))
-    # Enough of the most praised cuisines to fill all places even if the reviewer has tried the first of them.
-    most_praised = F.sequence(F.lit(0), F.least(F.col("count") + count, F.lit(size)).cast("int") - 1)
-    reserves = (
-        history.groupBy("reviewer_id")
-        .count()
-        .select("reviewer_id", F.explode(most_praised).alias("index"), F.lit(0.0).alias("affinity"))
-    )
-    best_first = Window.partitionBy("reviewer_id").orderBy(F.desc("affinity"), "index")
-    return (
-        linked.unionByName(reserves)
-        .groupBy("reviewer_id", "index")
-        .agg(F.sum("affinity").alias("affinity"))
-        .join(history.withColumnRenamed("source", "index"), ["reviewer_id", "index"], "left_anti")
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= count)
-    )
+    return histories.mapInArrow(best, _CHOICES)

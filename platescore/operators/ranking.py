@@ -62,11 +62,15 @@ def rank(
     return with_place(with_average(kept), scope).select(*scope, "cuisine", *RANKING_FIGURES, *keep)
 
 
+def kept_groups(summary: DataFrame, max_negative_share: float = ANY_SHARE) -> DataFrame:
+    """The groups that a ranking keeps, however many, without their places. ``summary`` is read twice."""
+    mean_reviews = summary.select(F.avg("total_reviews")).scalar()
+    return _kept(summary.withColumn("mean_reviews", mean_reviews), max_negative_share)
+
+
 def rank_large(summary: DataFrame, key: str, max_negative_share: float = ANY_SHARE) -> DataFrame:
     """One complete ranking of any number of groups, of which no task holds more than a slice."""
-    summary = materialize(summary)
-    mean_reviews = summary.select(F.avg("total_reviews")).scalar()
-    kept = _kept(summary.withColumn("mean_reviews", mean_reviews), max_negative_share)
+    kept = kept_groups(materialize(summary), max_negative_share)
     levels = with_running_total(_levels(kept), "as_good", F.col("tied"), [F.desc("avg_points")])
     return kept.join(_with_level_place(levels), "avg_points").select(key, *RANKING_FIGURES)
 

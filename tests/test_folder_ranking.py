@@ -44,10 +44,7 @@ def test_a_rerun_replaces_the_text_of_the_first_run(spark, folders):
     assert text_in(result_dir) == []
 
 
-def test_lines_stay_in_order_over_several_files_when_cuisines_are_too_many_for_a_task(
-    spark, folders, many_partitions, monkeypatch
-):
-    monkeypatch.setattr("platescore.jobs.folder_ranking.MAX_CUISINES_PER_TASK", 2)
+def test_lines_stay_in_order_over_several_files(spark, folders, many_partitions):
     input_dir, _, result_dir = folders
     deliver(input_dir)
     rank_folder(spark, input_dir, result_dir)

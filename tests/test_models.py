@@ -104,11 +104,11 @@ def test_suggestions_beat_the_most_praised_cuisines(spark):
     assert len({(reviewer, cuisine) for reviewer, _, cuisine, _ in suggestions} & later) > 1.5 * len(popular & later)
 
 
-def test_suggestions_are_the_same_with_and_without_the_broadcast_matrix(spark, odd_dir):
+def test_suggestions_are_the_same_whatever_the_size_of_the_blocks(spark, odd_dir):
     loner = reviews_of(spark, "review_id reviewer_id cuisine reviewed_at", [(10**6, 10**6, "Unshared", EARLY)])
     reviews = read_table(spark, odd_dir, "reviews").unionByName(loner)
     by_matrix = suggest_cuisines(reviews, TRAIN_BEFORE)
-    assert_same_rows(suggest_cuisines(reviews, TRAIN_BEFORE, max_matrix_cuisines=0), by_matrix)
+    assert sorted(tuples(suggest_cuisines(reviews, TRAIN_BEFORE, block_weights=140))) == sorted(tuples(by_matrix))
     tried, by_praise, _ = tastes(odd_dir)
     assert_five_untried_each(tuples(by_matrix), tried | {10**6: {"Unshared"}}, [*by_praise, "Unshared"])
 
