@@ -1,6 +1,6 @@
 """The steps of the ranking one by one, for checking a figure or building something else on it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platescore.functions import scoring
@@ -30,6 +30,11 @@ def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(read_table(spark, data_dir, "reviews"), "cuisine")
 
 
+def _by_cuisine(spark: SparkSession, data_dir: str) -> GroupedData:
+    """Every stored review, also those that a ranking skips for want of points."""
+    return read_table(spark, data_dir, "reviews").groupBy("cuisine")
+
+
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews in a folder of JSON Lines files, as the batch ranking sees them."""
     folder = new_scratch_dir(spark)
@@ -65,18 +70,18 @@ SIGNED_POINTS_SQL = f"SELECT review_id, evaluation, points, signed_points FROM {
 
 def reviews_per_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cuisine's number of reviews, whatever their evaluation."""
-    return _summary(spark, data_dir).select("cuisine", "total_reviews")
+    return _by_cuisine(spark, data_dir).agg(F.count("*").alias("total_reviews"))
 
 
-REVIEWS_PER_CUISINE_SQL = f"SELECT cuisine, total_reviews FROM {_SUMMARY_SQL}"
+REVIEWS_PER_CUISINE_SQL = "SELECT cuisine, count(*) AS total_reviews FROM reviews GROUP BY cuisine"
 
 
 def negative_review_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cuisine's number of Negative reviews."""
-    return _summary(spark, data_dir).select("cuisine", "negative_reviews")
+    return _by_cuisine(spark, data_dir).agg(F.count_if(scoring.is_negative()).alias("negative_reviews"))
 
 
-NEGATIVE_REVIEW_COUNT_SQL = f"SELECT cuisine, negative_reviews FROM {_SUMMARY_SQL}"
+NEGATIVE_REVIEW_COUNT_SQL = f"SELECT cuisine, {sql.NEGATIVE_REVIEWS} AS negative_reviews FROM reviews GROUP BY cuisine"
 
 
 def net_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +110,10 @@ TOTAL_REVIEW_COUNT_SQL = f"SELECT count(*) AS total_reviews FROM {sql.COUNTED_RE
 
 def distinct_cuisine_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of cuisines. Counting groups includes the null cuisine, which a distinct count would miss."""
-    return _summary(spark, data_dir).select(F.count("*").alias("cuisines"))
+    return _by_cuisine(spark, data_dir).count().select(F.count("*").alias("cuisines"))
 
 
-DISTINCT_CUISINE_COUNT_SQL = f"SELECT count(DISTINCT [cuisine]) AS cuisines FROM {sql.COUNTED_REVIEWS}"
+DISTINCT_CUISINE_COUNT_SQL = "SELECT count(DISTINCT [cuisine]) AS cuisines FROM reviews"
 
 
 def mean_reviews_per_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +122,8 @@ def mean_reviews_per_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MEAN_REVIEWS_PER_CUISINE_SQL = f"""
-    SELECT cuisine, total_reviews, ({TOTAL_REVIEW_COUNT_SQL}) / ({DISTINCT_CUISINE_COUNT_SQL}) AS mean_reviews
+    SELECT cuisine, total_reviews,
+        (SELECT count(*) / count(DISTINCT [cuisine]) FROM {sql.COUNTED_REVIEWS}) AS mean_reviews
     FROM {_SUMMARY_SQL}
 """
 
