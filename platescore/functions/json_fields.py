@@ -1,15 +1,20 @@
 """Strict reading of JSON lines with Spark's own parsers.
 
 Spark stops after a line's first value and ignores whatever follows. So a line is parsed inside a list that
-ends with a marker, which comes out second only if the line was exactly one value.
+ends with a marker, which comes out second only if the line was exactly one value. The marker is drawn at random,
+so that no line can forge it or collide with it.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from platescore.functions.binding import let
 
-_END_KEY = "platescore_end_of_line"
+_END_KEY, _BEFORE_NUMBER, _AFTER_NUMBER = (f"m{secrets.token_hex(8)}" for _ in range(3))
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-+.\deE]++)'
+JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?"
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -33,6 +38,18 @@ def json_object(line: Column, fields: str) -> Column:
     return F.when(ends_in_brace, let(F.from_json(text, schema, _OPTIONS), sole_object))
 
 
+def as_written(line: Column, name: str, parsed: Column) -> Column:
+    """The field that :func:`json_object` ``parsed`` as a string, with its numbers spelled as in the line.
+
+    Spark rewrites the numbers in a value that is no string, so that 1.50 becomes 1.5. The rare line where that may
+    have happened is parsed again with every number disguised as a string.
+    """
+    disguised = F.regexp_replace(line, _NEXT_NUMBER, f'$1"{_BEFORE_NUMBER}$2{_AFTER_NUMBER}"')
+    value = F.from_json(disguised, f"`{name}` string", _OPTIONS)[name]
+    spelled = F.regexp_replace(value, f'"?{_BEFORE_NUMBER}|{_AFTER_NUMBER}"?', "")
+    return F.when(parsed.rlike(rf'^(?:[\[{{"]|{JSON_NUMBER}\z)'), spelled).otherwise(parsed)
+
+
 def json_value(line: Column) -> Column:
     """A line as a variant; null unless it is exactly one valid JSON value."""
 

@@ -21,8 +21,8 @@ def has_scoring_label() -> Column:
 
 
 def is_unscorable() -> Column:
-    """True for a review whose label calls for points that it does not have."""
-    return has_scoring_label() & F.col("points").isNull()
+    """True for a review whose label calls for points that it does not have, or whose negation overflows."""
+    return has_scoring_label() & F.col("points").isNull() | is_negative() & F.col("points").eqNullSafe(-(2**63))
 
 
 def signed_points() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platescore.functions.binding import let
-from platescore.functions.json_fields import is_blank, json_object
+from platescore.functions.json_fields import as_written, is_blank, json_object
 from platescore.functions.scoring import is_unscorable
 
 OK = "ok"
@@ -23,7 +23,8 @@ def decode_lines(lines: DataFrame, fractional: bool = False, text_fields: Sequen
     ``text_fields`` names further top-level fields to read as strings.
     """
     line = F.col("raw_line")
-    texts = ", ".join(f"`{name}` string" for name in ("cuisine", "evaluation", *text_fields))
+    text_names = ("cuisine", "evaluation", *text_fields)
+    texts = ", ".join(f"`{name}` string" for name in text_names)
     points_type = "double" if fractional else "bigint"
     # Only a line that fails to parse with its points is parsed again, to see whether they alone were at fault.
     review = F.coalesce(
@@ -37,7 +38,8 @@ def decode_lines(lines: DataFrame, fractional: bool = False, text_fields: Sequen
     )
     # A filter pushed through a projection would repeat the parsing. It cannot pass a generator.
     decoded = lines.withColumn("decoded", F.explode(F.array(review)))
-    return decoded.select("*", "decoded.*").withColumn("status", status).drop("decoded")
+    spelled = {name: as_written(line, name, F.col(name)) for name in text_names}
+    return decoded.select("*", "decoded.*").withColumns(spelled).withColumn("status", status).drop("decoded")
 
 
 def strict_fault() -> Column:

@@ -61,6 +61,30 @@ def test_cuisine_is_the_top_level_field_of_exactly_that_name(spark):
     assert decoded(spark, expected, "cuisine") == expected
 
 
+def test_numbers_in_a_cuisine_keep_their_spelling(spark):
+    values = ["1.50", "1e2", "12345678901234567890.123", "-0", "1e999", '[1.50,"2.50",{"a\\"1":1E2},true]']
+    expected = {f'{{"text": "1 \\" 2", "cuisine": {value}, "points": 1}}': value for value in values}
+    expected |= {'{"cuisine": "1.50"}': "1.50", '{"cuisine": 1.0, "cuisine": 2.50}': "2.50"}
+    assert decoded(spark, expected, "cuisine") == expected
+
+
+def test_no_line_can_pass_for_or_disturb_the_end_marker(spark):
+    expected = {
+        '{"cuisine":"X","evaluation":"Positive","points":5},{"platescore_end_of_line":true}]}': "malformed",
+        '{"cuisine":"X","platescore_end_of_line":"a"}': "ok",
+    }
+    assert decoded(spark, expected, "status") == expected
+
+
+def test_points_that_cannot_be_negated_are_unscorable(spark):
+    expected = {
+        '{"evaluation": "Negative", "points": -9223372036854775808}': "unscorable",
+        '{"evaluation": "Negative", "points": -9223372036854775807}': "ok",
+        '{"evaluation": "Positive", "points": -9223372036854775808}': "ok",
+    }
+    assert decoded(spark, expected, "status") == expected
+
+
 def test_strict_reading_tells_a_missing_key_from_a_null(spark):
     expected = {
         '{"cuisine": null, "evaluation": null}': None,
