@@ -12,33 +12,47 @@ from platescore.operators.edits import (
     review_records,
 )
 from platescore.sources.batch_table import BatchTable
+from platescore.sources.keyed_table import KeyedTable
+from platescore.sources.scratch import materialize, scratch_scope
 from platescore.sources.tables import SCHEMAS
 
 
 class ReviewStore:
-    """Each row remembers its winning edit, also a deletion, so an older edit that comes later cannot undo it."""
+    """Reviews and winning edits are only ever appended, and meet when the store is read.
+
+    A merge therefore writes no more than its own news. Deletions are remembered like other edits, so an older edit
+    that comes later cannot undo them.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._records = BatchTable(spark, f"{path}/reviews", RECORD_SCHEMA)
+        self._reviews = BatchTable(spark, f"{path}/reviews", RECORD_SCHEMA)
+        self._edits = KeyedTable(spark, f"{path}/edits", RECORD_SCHEMA, ["review_id"])
         self._quarantine = BatchTable(spark, f"{path}/refused_edits", f"{SCHEMAS['review_edits']}, reason string")
 
     def add_reviews(self, reviews: DataFrame) -> None:
         """Store reviews. Of several deliveries of one review, the earliest to arrive counts."""
-        self._records.replace(condense(self._records.read(), review_records(reviews)), self._records.next_batch_id())
+        self._reviews.append(review_records(reviews), self._reviews.next_batch_id())
+        self._reviews.compact(condense)
 
     def merge_edits(self, edits: DataFrame) -> None:
         """Apply upserts and deletions, and quarantine all other edits. Merging an edit again changes nothing."""
         refused = edits.withColumn("reason", edit_fault()).where(F.col("reason").isNotNull()).distinct()
-        newly_refused = refused.join(self._quarantine.read(), "edit_id", "left_anti")
-        self._quarantine.append(newly_refused, self._quarantine.next_batch_id())
-
-        winners = condense(edit_records(edits)).select("review_id", F.col("edit").alias("new_edit"))
-        joined = self._records.read().join(winners, "review_id", "full")
-        merged = joined.withColumn("edit", F.greatest("edit", "new_edit"))
-        self._records.replace(merged, self._records.next_batch_id())
+        with scratch_scope():
+            _append_any(self._quarantine, refused.join(self._quarantine.read(), "edit_id", "left_anti"))
+            winners = materialize(condense(edit_records(edits)))
+            standing = condense(self._edits.look_up(winners)).select("review_id", F.col("edit").alias("standing"))
+            is_newer = F.col("standing").isNull() | (F.col("edit") > F.col("standing"))
+            _append_any(self._edits, winners.join(standing, "review_id", "left").where(is_newer))
+        self._edits.compact(condense)
+        self._quarantine.compact()
 
     def read(self) -> DataFrame:
-        return current_reviews(self._records.read())
+        return current_reviews(condense(self._reviews.read(), self._edits.read()))
 
     def refused_edits(self) -> DataFrame:
         return self._quarantine.read()
+
+
+def _append_any(table: BatchTable, rows: DataFrame) -> None:
+    if not rows.isEmpty():
+        table.append(rows, table.next_batch_id())

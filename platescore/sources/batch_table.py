@@ -9,17 +9,31 @@ from platescore.sources.files import Folder, OwnFolder
 from platescore.sources.tables import empty_table
 
 _ADDED = "added"
+_MERGED = "merged"
 _WHOLE = "whole"
 _COMMITTED = "_committed"
 
 
 class _Part(NamedTuple):
-    """A committed folder. Parts sort by batch, and a batch's added rows before a whole table of that batch."""
+    """A committed folder. Parts sort by batch, and within a batch by how far back they reach.
+
+    The ``kind`` of a merged part also says how often its rows were merged, and from which batch on it stands for.
+    """
 
     batch_id: int
     kind: str
     name: str
 
+    @property
+    def level(self) -> int:
+        return int(self.kind.split(".")[1]) if self.kind.startswith(_MERGED) else 0
+
+    @property
+    def first_batch_id(self) -> int:
+        if self.kind.startswith(_MERGED):
+            return int(self.kind.split(".")[2])
+        return self.batch_id if self.kind == _ADDED else -(2**63)
+
 
 class BatchTable:
     """Each batch writes a new folder and then a marker into it, and readers see only folders with a marker.
@@ -41,7 +55,7 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before the given batch, which must be the latest or a new one."""
-        return self._read(_in_use([part for part in self._parts() if before is None or part.batch_id < before]))
+        return self._read(self._in_use(before))
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add the batch's rows, and return them as stored."""
@@ -55,16 +69,39 @@ class BatchTable:
         """
         if done := self._parts(batch_id, _WHOLE):
             return self._read(done)
-        needed = [*_in_use(self._parts()), self._write(rows, batch_id, _WHOLE)]
-        for part in self._written.keys() - needed:
-            self._written.pop(part).remove()
-        return self._read(needed[-1:])
+        whole = self._write(rows, batch_id, _WHOLE)
+        self._remove_outdated(batch_id)
+        return self._read([whole])
 
-    def compact(self, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Once appended parts have piled up, replace them with their ``combine``."""
-        parts = _in_use(self._parts())
-        if len(parts) > self.MAX_PARTS:
-            self.replace(combine(self._read(parts)), parts[-1].batch_id)
+    def compact(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Once parts of like age have piled up, replace them with their ``combine``. Older parts are left alone.
+
+        So both the number of parts and the times that a row is rewritten grow with the logarithm of the batches.
+        """
+        while len(newest := self._in_use()[-self.MAX_PARTS - 1 :]) > self.MAX_PARTS:
+            first, last = newest[0], newest[-1]
+            if first.level > last.level:
+                return
+            kind = f"{_MERGED}.{last.level + 1:02}.{first.first_batch_id}"
+            self._write(combine(self._read(newest)), last.batch_id, kind)
+            self._remove_outdated(last.batch_id)
+
+    def _in_use(self, before: int | None = None) -> list[_Part]:
+        """The parts for which no later one stands."""
+        in_use: list[_Part] = []
+        for part in reversed(self._parts()):
+            if before is None or part.batch_id < before:
+                in_use.append(part)
+                before = part.first_batch_id
+        return in_use[::-1]
+
+    def _remove_outdated(self, batch_id: int) -> None:
+        for part in self._written.keys() - self._in_use(before=batch_id):
+            if part.batch_id < batch_id:
+                self._written.pop(part).remove()
+
+    def _store(self, rows: DataFrame, path: str) -> None:
+        rows.write.mode("append").parquet(path)
 
     def _parts(self, batch_id: int | str = "*", kind: str = "*") -> list[_Part]:
         names = self._root.marked_folders(f"{batch_id}_{kind}_*", _COMMITTED)
@@ -78,13 +115,8 @@ class BatchTable:
         if any(part.batch_id >= batch_id for part in self._parts(kind=_WHOLE)):
             raise ValueError(f"Batch {batch_id} is older than the table in {self._root.path}.")
         folder = OwnFolder(self._spark, self._root.path, f"{batch_id}_{kind}_")
-        rows.select(*self._empty.columns).write.mode("append").parquet(folder.path)
+        self._store(rows.select(*self._empty.columns), folder.path)
         folder.add_marker(_COMMITTED)
         part = _Part(batch_id, kind, folder.name)
         self._written[part] = folder
         return part
-
-
-def _in_use(parts: Sequence[_Part]) -> Sequence[_Part]:
-    """The latest whole part and everything added since."""
-    return parts[max((index for index, part in enumerate(parts) if part.kind == _WHOLE), default=0) :]

@@ -2,7 +2,7 @@
 
 from dataclasses import KW_ONLY, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platescore.functions.scoring import is_negative, negative_share
@@ -70,15 +70,19 @@ class NegativeRuns(FirstDeliveryJob):
     review_columns = ("review_id", "arrived_at", "restaurant_id", "evaluation")
 
     def __post_init__(self):
-        self._progress = self._table("progress", f"{PROGRESS_SCHEMA}, batch_id bigint")
+        self._progress = self._history("progress", f"{PROGRESS_SCHEMA}, batch_id bigint", "restaurant_id")
         self._alerts = self._table("alerts", ALERT_SCHEMA)
 
     def add_reviews(self, reviews: DataFrame, batch_id: int) -> None:
-        reviews = materialize(reviews.where(F.col("restaurant_id").isNotNull()))
-        touched = reviews.select("restaurant_id").distinct()
-        earlier = self._newest(self._progress.read(before=batch_id).join(touched, "restaurant_id", "left_semi"))
-        alerts, progress = find_negative_runs(reviews, materialize(earlier), self.run_length)
+        reviews = reviews.where(F.col("restaurant_id").isNotNull())
+        touched = reviews.groupBy("restaurant_id").agg(F.min("arrived_at").alias("earliest"))
+        earlier = materialize(self._newest(self._progress.look_up(touched, before=batch_id)))
+        overtaken = earlier.join(touched, "restaurant_id").where(F.col("earliest") < F.array_max("latest.arrived_at"))
+        if late := overtaken.select("restaurant_id").first():
+            raise ValueError(f"Files are out of order: later reviews of restaurant {late[0]} were already counted.")
+        alerts, progress = find_negative_runs(reviews, earlier, self.run_length)
         self._alerts.append(alerts, batch_id)
+        self._alerts.compact()
         self._progress.append(progress.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         self._progress.compact(self._newest)
 
@@ -106,16 +110,23 @@ class ReviewBursts(FirstDeliveryJob):
     review_columns = ("review_id", "arrived_at", "reviewer_id", "restaurant_id", "reviewed_at", "evaluation", "points")
 
     def __post_init__(self):
-        self._spans = self._table("spans", SPAN_SCHEMA)
-        self._bursts = self._table("bursts", SPAN_SCHEMA)
+        self._spans = self._history("spans", SPAN_SCHEMA, *PAIR)
+        self._bursts = self._table("bursts", f"{SPAN_SCHEMA}, batch_id bigint")
 
     def add_reviews(self, reviews: DataFrame, batch_id: int) -> None:
         new_spans = self._spans.append(review_spans(reviews, self.max_gap_seconds), batch_id)
-        old_spans = self._spans.read(before=batch_id).join(new_spans, PAIR, "left_semi")
+        old_spans = self._spans.look_up(new_spans, before=batch_id)
         renewed = join_spans(new_spans.unionByName(old_spans), self.max_gap_seconds)
-        untouched = self._bursts.read(before=batch_id).join(new_spans, PAIR, "left_anti")
-        self._bursts.replace(renewed.where(F.col("total_reviews") >= self.min_reviews).unionByName(untouched), batch_id)
+        bursts = renewed.where(F.col("total_reviews") >= self.min_reviews)
+        self._bursts.append(bursts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        self._bursts.compact(self._newest)
         self._spans.compact(lambda spans: join_spans(spans, self.max_gap_seconds))
 
     def results(self) -> DataFrame:
-        return self._bursts.read()
+        return self._newest(self._bursts.read()).drop("batch_id")
+
+    @staticmethod
+    def _newest(bursts: DataFrame) -> DataFrame:
+        """Bursts only grow, so the last batch that wrote any for a pair wrote all that it has."""
+        is_newest = F.col("batch_id") == F.max("batch_id").over(Window.partitionBy(*PAIR))
+        return bursts.withColumn("is_newest", is_newest).where("is_newest").drop("is_newest")

@@ -57,8 +57,7 @@ class EditedRanking(StreamJob):
     """Keep one ranking right while reviews and, in ``edits_dir``, their corrections arrive in any order.
 
     Each batch looks up what was known of the reviews it mentions, takes their old values out of the
-    stored totals and puts the new ones in. The lookup scans the stored records; only those of the
-    batch are shuffled and summed again, as long as the batch is small enough to broadcast.
+    stored totals and puts the new ones in.
     """
 
     edits_dir: str
@@ -68,7 +67,7 @@ class EditedRanking(StreamJob):
     review_columns = ("review_id", "arrived_at", "cuisine", "evaluation", "points", "reviewed_at")
 
     def __post_init__(self):
-        self._records = self._table("records", RECORD_SCHEMA)
+        self._records = self._history("records", RECORD_SCHEMA, "review_id")
         self._totals = self._table("totals", f"cuisine string, {TOTALS_SCHEMA}")
         self._ranking = self._table("ranking", RANKING_SCHEMA)
 
@@ -78,7 +77,7 @@ class EditedRanking(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         news = self._records.append(condense(batch), batch_id)
-        known = materialize(condense(self._records.read(before=batch_id).join(news, "review_id", "left_semi")))
+        known = materialize(condense(self._records.look_up(news, before=batch_id)))
         old = summarize(current_reviews(known), "cuisine")
         new = summarize(current_reviews(condense(known, news)), "cuisine")
         totals = self._totals.replace(revised(self._totals.read(before=batch_id), old, new), batch_id)

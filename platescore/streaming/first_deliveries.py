@@ -8,18 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platescore.operators.redelivery import first_deliveries
-from platescore.sources.batch_table import BatchTable
+from platescore.sources.keyed_table import KeyedTable
+from platescore.sources.scratch import materialize
 from platescore.streaming.feed import Feed
 from platescore.streaming.job import StreamJob
 
 
 @dataclass
 class FirstDeliveryJob(StreamJob):
-    """A job on the earliest-arriving row of each review. Its files must come in order of arrival.
+    """A job on the earliest-arriving row of each review.
 
-    ``dropDuplicates`` would keep an arbitrary row of a micro-batch, shuffle every copy of a hot review and
-    hold a state row per review forever. Here copies are combined before the shuffle, and the ids seen so
-    far are stored as bitmaps of 64 neighbouring ids, which for dense ids is a few bits per review.
+    Its files must come in order of arrival. If a row turns out to be earlier than the one already counted for its
+    review, the job stops before it writes anything of that batch.
+
+    ``dropDuplicates`` would keep an arbitrary row of a micro-batch and shuffle every copy of a hot review. Here
+    copies are combined before the shuffle, and only the batch's own reviews are looked up in the history.
     """
 
     def plan(self, feed: Feed) -> DataFrame:
@@ -27,30 +30,19 @@ class FirstDeliveryJob(StreamJob):
 
     @abstractmethod
     def add_reviews(self, reviews: DataFrame, batch_id: int) -> None:
-        """Take in the job's columns of the reviews that no earlier batch has brought."""
+        """Take in the job's columns of the reviews that no earlier batch has brought, as a stored table."""
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        mentioned = self._seen.append(_merge_bitmaps(_with_bit(batch)), batch_id)
-        seen = _merge_bitmaps(self._seen.read(before=batch_id).join(mentioned, "block", "left_semi"))
-        once = first_deliveries(batch, *(name for name in self.review_columns if name != "review_id"))
-        unseen = (
-            _with_bit(once)
-            .join(seen.withColumnRenamed("bits", "seen_bits"), "block", "left")
-            .where(F.col("bits").bitwiseAND(F.coalesce("seen_bits", F.lit(0))) == 0)
-        )
-        self.add_reviews(unseen.select(*self.review_columns), batch_id)
-        self._seen.compact(_merge_bitmaps)
+        once = materialize(first_deliveries(batch, *(name for name in self.review_columns if name != "review_id")))
+        counted = self._seen.look_up(once, before=batch_id).withColumnRenamed("arrived_at", "counted_at")
+        compared = once.join(counted, "review_id", "left")
+        if early := compared.where(F.col("arrived_at") < F.col("counted_at")).select("review_id").first():
+            raise ValueError(f"Files are out of order: review {early[0]} was already counted from a later delivery.")
+        unseen = materialize(compared.where(F.col("counted_at").isNull()).select(*self.review_columns))
+        self.add_reviews(unseen, batch_id)
+        self._seen.append(unseen, batch_id)
+        self._seen.compact()
 
     @cached_property
-    def _seen(self) -> BatchTable:
-        return self._table("seen_ids", "block bigint, bits bigint")
-
-
-def _with_bit(reviews: DataFrame) -> DataFrame:
-    return reviews.withColumns(
-        {"block": F.shiftright("review_id", 6), "bits": F.expr("shiftleft(1L, int(review_id & 63))")}
-    )
-
-
-def _merge_bitmaps(bitmaps: DataFrame) -> DataFrame:
-    return bitmaps.groupBy("block").agg(F.bit_or("bits").alias("bits"))
+    def _seen(self) -> KeyedTable:
+        return self._history("seen_reviews", "review_id bigint, arrived_at timestamp_ntz", "review_id")

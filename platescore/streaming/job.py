@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from platescore.session import SPLIT_HOT_JOIN_KEYS, default_settings
 from platescore.sources.batch_table import BatchTable
 from platescore.sources.files import Folder, require_apart
+from platescore.sources.keyed_table import KeyedTable
 from platescore.sources.scratch import scratch_scope
 from platescore.streaming.feed import Feed, RecordedClock, WallClock
 
@@ -102,6 +103,9 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.result_dir}/{name}", schema)
 
+    def _history(self, name: str, schema: str, *keys: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.result_dir}/{name}", schema, keys)
+
     def _output_dirs(self) -> list[str]:
         return [self.result_dir]
 

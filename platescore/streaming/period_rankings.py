@@ -11,7 +11,7 @@ from platescore.operators.history import summarize_weeks
 from platescore.operators.lateness import plausibly_dated, with_progress, with_step
 from platescore.operators.ranking import ONE_IN_TEN, RANKING_SCHEMA, rank
 from platescore.operators.summary import TOTALS_SCHEMA, roll_up, scorable, summarize
-from platescore.sources.batch_table import BatchTable
+from platescore.sources.keyed_table import KeyedTable
 from platescore.sources.ranking_folders import read_rankings, replace_rankings
 from platescore.sources.tables import SCHEMAS, empty_table
 from platescore.streaming.feed import Feed
@@ -30,12 +30,12 @@ class _PeriodRankings:
         self._rankings_dir = f"{job.result_dir}/rankings"
         self._rankings_schema = f"{scope_schema}, {RANKING_SCHEMA}"
         totals_schema = f"{scope_schema}, cuisine string, {TOTALS_SCHEMA}"
-        self._totals = BatchTable(job.spark, f"{job.result_dir}/totals", totals_schema)
+        self._totals = KeyedTable(job.spark, f"{job.result_dir}/totals", totals_schema, self._scope[:1])
 
     def add(self, summary: DataFrame, batch_id: int) -> None:
         period = self._scope[0]
         touched = self._totals.append(summary, batch_id).select(period).distinct()
-        totals = self._combined(self._totals.read().join(touched, period, "left_semi"))
+        totals = self._combined(self._totals.look_up(touched))
         rankings = rank(totals, self._scope, self._max_negative_share)
         if self._places:
             rankings = rankings.where(F.col("place") <= self._places)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from platescore.session import default_settings
 from platescore.sources.batch_table import BatchTable
 from platescore.sources.files import Folder
+from platescore.sources.keyed_table import KeyedTable
 from platescore.sources.scratch import new_scratch_dir, scratch_scope, shared_root
 
 
@@ -55,12 +56,25 @@ def test_a_writer_removes_only_its_own_outdated_versions(spark, table, tmp_path)
 
 def test_compaction_keeps_the_content_and_lets_the_latest_batch_be_repeated(spark, table, monkeypatch):
     monkeypatch.setattr(BatchTable, "MAX_PARTS", 2)
-    for batch_id in range(5):
+    for batch_id in range(9):
         table.append(spark.range(1, 2), batch_id)
         table.compact(lambda rows: rows.select(F.sum("id").alias("id")))
-    assert ids(table.read()) == [5]
-    assert ids(table.append(spark.range(1, 2), 4)) == [1]
-    assert sum(ids(table.read(before=4))) == 4
+    assert ids(table.read()) == [9]
+    assert ids(table.append(spark.range(1, 2), 8)) == [1]
+    assert ids(table.read(before=8)) == [1, 1, 3, 3]
+
+
+def test_a_lookup_reads_no_more_after_a_hundred_times_more_history(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    for history in (10_000, 1_000_000):
+        table = KeyedTable(session, str(tmp_path / str(history)), "id bigint", ["id"])
+        table.append(session.range(history, numPartitions=1), 0)
+        found = table.look_up(session.range(7, 8))
+        assert ids(found) == [7]
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert 0 < scan.metrics().apply("numOutputRows").value() <= 4000
+    assert ids(table.look_up(session.range(0, 2_000_000, 5000))) == list(range(0, 1_000_000, 5000))
 
 
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
