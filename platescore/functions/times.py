@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+EXACT_SECONDS = "decimal(18,6)"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -20,6 +21,11 @@ def epoch_seconds(moment: Column) -> Column:
     return toward_zero - overshoots.cast("int")
 
 
+def exact_epoch_seconds(moment: Column) -> Column:
+    """The seconds since 1970 as a decimal, to the microsecond."""
+    return (moment - F.expr(_EPOCH)).cast(EXACT_SECONDS)
+
+
 def from_epoch_seconds(seconds: Column) -> Column:
     return F.expr(_EPOCH) + seconds.cast("interval second")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platescore.functions.times import from_epoch_seconds, interval_start
+from platescore.functions.times import interval_start
 from platescore.operators.decoding import OK, decode_lines
 from platescore.operators.ranking import rank
 from platescore.operators.summary import summarize
@@ -32,13 +32,13 @@ def file_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that a stream takes from the watched folder, with the arrival time of its file."""
 
     def as_received(lines: DataFrame) -> DataFrame:
-        return lines.select(from_epoch_seconds(F.col("arrival")).alias("arrived_at"), "raw_line")
+        return lines.select("arrived_at", "raw_line")
 
-    with folders_with_lines(spark, data_dir, interval=10) as folders:
+    with folders_with_lines(spark, data_dir) as folders:
         return run_to_end(EachBatch(spark, *folders, as_received)).drop("batch_id")
 
 
-FILE_STREAM_SCAN_SQL = f"SELECT {sql.interval_start(10)} AS arrived_at, raw_line FROM review_lines"
+FILE_STREAM_SCAN_SQL = "SELECT arrived_at, raw_line FROM review_lines"
 
 
 def microbatch_transform(spark: SparkSession, data_dir: str) -> DataFrame:

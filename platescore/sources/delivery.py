@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platescore.functions.times import epoch_seconds
+from platescore.functions.times import epoch_seconds, exact_epoch_seconds
 from platescore.operators.partitioning import spread
+from platescore.sources.files import Folder
 from platescore.sources.line_files import ARRIVAL_STAMP
 
 
@@ -13,13 +14,20 @@ def deliver_lines(lines: DataFrame, folder: str) -> None:
     lines.select("raw_line").write.mode("append").text(folder)
 
 
-def deliver_stamped_lines(lines: DataFrame, folder: str, interval: int) -> None:
-    """Add the lines as files stamped with the ``interval``, in seconds, in which they first arrived."""
-    stamp = F.floor(epoch_seconds(F.col("arrived_at")) / interval) * interval
+def deliver_stamped_lines(lines: DataFrame, folder: str, interval: int | None = None) -> None:
+    """Add the lines as files stamped with their exact arrival.
+
+    A job that only needs each line's ``interval``, in seconds, can have fewer and larger files stamped with that.
+    """
+    moment = F.col("arrived_at")
+    stamp = F.floor(epoch_seconds(moment) / interval) * interval if interval else exact_epoch_seconds(moment)
     stamped = spread(lines.select(stamp.alias(ARRIVAL_STAMP), "raw_line"), ARRIVAL_STAMP)
     stamped.write.mode("append").partitionBy(ARRIVAL_STAMP).text(folder)
 
 
 def deliver_rows(rows: DataFrame, folder: str) -> None:
-    """Add typed rows to the folder as Parquet files."""
-    rows.write.mode("append").parquet(folder)
+    """Add typed rows to the folder of a stopped job, as Parquet files that it will take in order of arrival."""
+    watched = Folder(rows.sparkSession, folder)
+    earlier = set(watched.names())
+    rows.repartitionByRange("arrived_at").write.mode("append").parquet(folder)
+    watched.date_in_order(sorted(name for name in set(watched.names()) - earlier if name.startswith("part-")))

@@ -1,5 +1,6 @@
 """Small file operations on whatever file system Spark reads: local, HDFS or an object store."""
 
+import time
 import uuid
 from itertools import combinations
 
@@ -35,6 +36,16 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._location)]
 
+    def size(self) -> int:
+        """The bytes of all files below the path, which may be a glob pattern."""
+        matches = self._file_system.globStatus(self._location) or []
+        return sum(self._file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+    def date_in_order(self, names: list[str]) -> None:
+        """Give the files rising modification times that end now."""
+        for millisecond, name in enumerate(names, int(time.time() * 1000) - len(names)):
+            self._file_system.setTimes(self._new_path(self._location, name), millisecond, -1)
+
     def marked_folders(self, pattern: str, marker: str) -> list[str]:
         """The names of the subfolders that match a glob pattern and hold the marker."""
         markers = self._file_system.globStatus(self._new_path(self._location, f"{pattern}/{marker}")) or []

@@ -3,25 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platescore.functions.times import EXACT_SECONDS, from_epoch_seconds
+
 # A file below a folder named ``arrived=<epoch seconds>`` arrived then, whatever its modification time.
 ARRIVAL_STAMP = "arrived"
 
-LINE_SCHEMA = "file_path string, arrival bigint, raw_line string"
+LINE_SCHEMA = "file_path string, arrival bigint, arrived_at timestamp_ntz, raw_line string"
 LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
 def as_lines(text: DataFrame) -> DataFrame:
-    """Turn a batch or streaming scan of text files into ``file_path``, ``arrival`` and ``raw_line``.
+    """Turn a batch or streaming scan of text files into the columns of ``LINE_SCHEMA``.
 
-    ``arrival`` is in epoch seconds. A line may end in LF or CRLF; a lone CR does not end it.
+    ``arrived_at`` is exact, and ``arrival`` is its second since the epoch. A line may end in LF or CRLF; a lone CR
+    does not end it.
     """
     value, path = F.col("value"), F.col("_metadata.file_path")
     prefix = f"/{ARRIVAL_STAMP}="
     stamp = F.substring_index(F.substring_index(path, prefix, -1), "/", 1)
-    stamped = F.when(path.contains(prefix), stamp.try_cast("bigint"))
+    stamped = F.when(path.contains(prefix), stamp.try_cast(EXACT_SECONDS))
+    seconds = F.coalesce(stamped, F.col("_metadata.file_modification_time").cast(EXACT_SECONDS))
     return text.select(
         path.alias("file_path"),
-        F.coalesce(stamped, F.unix_seconds("_metadata.file_modification_time")).alias("arrival"),
+        F.floor(seconds).cast("bigint").alias("arrival"),
+        from_epoch_seconds(seconds).alias("arrived_at"),
         F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("raw_line"),
     )
 

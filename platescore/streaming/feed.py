@@ -1,12 +1,13 @@
 """What one run of a stream job reads: watched folders and a clock."""
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from platescore.functions.times import epoch_seconds
+from platescore.functions.times import epoch_seconds, from_epoch_seconds
 from platescore.sources.line_files import LINE_OPTIONS, as_lines
 from platescore.sources.tables import SCHEMAS
 
@@ -26,6 +27,10 @@ class WallClock:
     def arrival(self, recorded: Column) -> Column:
         return self.now()
 
+    def reading(self) -> int:
+        """A time before which no row of a later micro-batch arrives."""
+        return max(self.since, int(time.time()))
+
 
 @dataclass(frozen=True)
 class RecordedClock:
@@ -44,19 +49,29 @@ class RecordedClock:
     def arrival(self, recorded: Column) -> Column:
         return F.greatest(recorded, F.lit(self.since))
 
+    def reading(self) -> int:
+        return max(self.since, self.until)
+
 
 @dataclass(frozen=True)
 class Feed:
-    """Opens streams and gives their rows an ``arrival`` in epoch seconds, which is never behind the clock."""
+    """Opens streams and gives their rows an ``arrival`` in epoch seconds, which is never behind the clock.
+
+    A micro-batch takes ``max_files`` files of a folder if that is given, and otherwise about ``max_bytes``.
+    """
 
     spark: SparkSession
     clock: WallClock | RecordedClock
+    max_bytes: int
+    max_file_age_days: int
     max_files: int | None = None
 
     def lines(self, folder: str) -> DataFrame:
         """The raw lines of the files that are in ``folder`` or appear there."""
         lines = as_lines(self._reader().options(**LINE_OPTIONS).text(folder))
-        return lines.withColumn("arrival", self.clock.arrival(F.col("arrival")))
+        arrival = self.clock.arrival(F.col("arrival"))
+        arrived_at = F.when(arrival == F.col("arrival"), F.col("arrived_at")).otherwise(from_epoch_seconds(arrival))
+        return lines.withColumns({"arrival": arrival, "arrived_at": arrived_at})
 
     def table(self, folder: str, name: str) -> DataFrame:
         """The rows of Parquet files with the schema of the named table."""
@@ -72,6 +87,5 @@ class Feed:
         return pulse.select(F.timestamp_seconds(self.clock.now()).alias("time")).withWatermark("time", "0 seconds")
 
     def _reader(self) -> DataStreamReader:
-        # By default Spark skips files that are a week older than the newest it has seen.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        return reader.option("maxFilesPerTrigger", self.max_files) if self.max_files else reader
+        bound = {"maxFilesPerTrigger": self.max_files} if self.max_files else {"maxBytesPerTrigger": self.max_bytes}
+        return self.spark.readStream.options(maxFileAge=f"{self.max_file_age_days}d", **bound)

@@ -1,11 +1,11 @@
 """Starting, catching up and stopping a stream job."""
 
 import hashlib
-import json
 import time
 import uuid
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass, fields
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,14 +37,27 @@ class StreamJob(ABC):
 
     Run it endlessly with :meth:`start`, or on a schedule with :meth:`catch_up`. Either resumes where the
     last run stopped. The checkpoint and the results belong together: a new checkpoint needs a new
-    ``result_dir``.
+    ``result_dir``, and so does a change to any keyword setting that is not in ``adjustable``.
+
+    A micro-batch takes about ``max_batch_bytes`` of each watched folder at most. Files that are
+    ``max_file_age_days`` older than the newest are forgotten and ignored; lower that to bound the job's memory of
+    file names, where no file can come so late.
     """
 
     spark: SparkSession
     watched_dir: str
     checkpoint_dir: str
     result_dir: str
-
+    _: KW_ONLY
+    max_batch_bytes: int = 32 << 30
+    max_file_age_days: int = 36_500
+
+    # Settings on which no stored state depends.
+    adjustable: ClassVar[frozenset[str]] = frozenset(
+        ["max_batch_bytes", "max_file_age_days", "max_negative_share", "strict", "quarantine_dir"]
+    )
+    # Whether the job closes periods by the clock, so that no later row may arrive in them.
+    keeps_time: ClassVar[bool] = False
     # What a job on typed reviews reads of them.
     review_columns: ClassVar[tuple[str, ...]] = ("arrived_at", "cuisine", "evaluation", "points")
 
@@ -68,8 +81,8 @@ class StreamJob(ABC):
 
         If the job is already running in this session, that run is returned.
         """
-        feed = Feed(self.spark, WallClock(self._clock()), max_files)
-        return self.running() or self._start(feed, processingTime=f"{int(poll_seconds * 1000)} milliseconds")
+        poll = f"{int(poll_seconds * 1000)} milliseconds"
+        return self.running() or self._start(WallClock(self._clock()), max_files, processingTime=poll)
 
     def catch_up(self, until: int | None = None, max_files: int | None = None) -> None:
         """Work off the files that are there, by their recorded arrival, and stop.
@@ -82,8 +95,9 @@ class StreamJob(ABC):
         clock = self._clock()
         target = int(time.time()) if until is None else until
         # Where files may remain after the first micro-batch, the clock must wait until they are read.
-        for now in [clock, target] if max_files or self._was_interrupted() else [target]:
-            query = self._start(Feed(self.spark, RecordedClock(clock, now), max_files), availableNow=True)
+        must_wait = self.keeps_time and (max_files or self._was_interrupted() or self._exceeds_one_batch())
+        for now in [clock, target] if must_wait else [target]:
+            query = self._start(RecordedClock(clock, now), max_files, availableNow=True)
             try:
                 query.awaitTermination()
             finally:
@@ -106,6 +120,12 @@ class StreamJob(ABC):
     def _history(self, name: str, schema: str, *keys: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.result_dir}/{name}", schema, keys)
 
+    def _watched_dirs(self) -> list[str]:
+        return [self.watched_dir]
+
+    def _exceeds_one_batch(self) -> bool:
+        return any(Folder(self.spark, folder).size() > self.max_batch_bytes for folder in self._watched_dirs())
+
     def _output_dirs(self) -> list[str]:
         return [self.result_dir]
 
@@ -118,18 +138,19 @@ class StreamJob(ABC):
         mounted = _MOUNTED_CHECKPOINT_SETTINGS if Folder(self.spark, self.checkpoint_dir).is_mounted() else {}
         return SPLIT_HOT_JOIN_KEYS | mounted | Folder(self.spark, self.watched_dir).listing_settings()
 
-    def _start(self, feed: Feed, **trigger) -> StreamingQuery:
+    def _start(self, clock: WallClock | RecordedClock, max_files: int | None, **trigger) -> StreamingQuery:
         require_apart(self.spark, self.watched_dir, self.checkpoint_dir, *self._output_dirs())
+        self._require_same_settings()
         for output_dir in self._output_dirs():
             self._pair_with_checkpoint(output_dir)
         self.prepare()
         with default_settings(self.spark, self._settings()):
             return (
-                self.plan(feed)
+                self.plan(Feed(self.spark, clock, self.max_batch_bytes, self.max_file_age_days, max_files))
                 .writeStream.queryName(self._name())
                 .outputMode("append")
                 .option("checkpointLocation", self.checkpoint_dir)
-                .foreachBatch(self._on_batch)
+                .foreachBatch(partial(self._on_batch, clock))
                 .trigger(**trigger)
                 .start()
             )
@@ -146,7 +167,20 @@ class StreamJob(ABC):
         if not in_results.has_marker(job_id):
             raise ValueError(f"{self.checkpoint_dir} and {output_dir} do not belong together; renew both.")
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _require_same_settings(self) -> None:
+        """State that was summed under other windows or rules cannot be continued."""
+        names = sorted(field.name for field in fields(self) if field.kw_only and field.name not in self.adjustable)
+        settings = ", ".join(f"{name}={getattr(self, name)!r}" for name in names)
+        checkpoint = Folder(self.spark, self.checkpoint_dir)
+        if self._latest_in_log("offsets") is None:
+            checkpoint.write_bytes("_settings", settings.encode())
+        elif (noted := checkpoint.read_text("_settings")) != settings:
+            raise ValueError(f"{self.checkpoint_dir} was made with other settings: {noted}.")
+
+    def _on_batch(self, clock: WallClock | RecordedClock, batch: DataFrame, batch_id: int) -> None:
+        if self.keeps_time:
+            # Two notes take turns, so that of the last finished batch is never the one being written.
+            Folder(self.spark, self.checkpoint_dir).write_bytes(f"_clock_{batch_id % 2}", b"%d" % clock.reading())
         # Spark turns adaptive execution off for a stateful stream. The joins that follow it need it back.
         settings = batch.sparkSession.conf
         adaptive_in_stream = settings.get(_ADAPTIVE)
@@ -165,9 +199,10 @@ class StreamJob(ABC):
         return self._latest_in_log("offsets") != self._latest_in_log("commits")
 
     def _clock(self) -> int:
-        """Where earlier runs left the clock: the watermark that Spark noted with its last commit."""
+        """Where earlier runs left the clock."""
         latest = self._latest_in_log("commits")
-        if latest is None:
-            return 0
-        commit = Folder(self.spark, f"{self.checkpoint_dir}/commits").read_text(str(latest))
-        return json.loads(commit.splitlines()[1])["nextBatchWatermarkMs"] // 1000
+        return self._clock_after(latest) if self.keeps_time and latest is not None else 0
+
+    def _clock_after(self, batch_id: int) -> int:
+        """Where the current batch, or the one before it, leaves the clock."""
+        return int(Folder(self.spark, self.checkpoint_dir).read_text(f"_clock_{batch_id % 2}")) if batch_id >= 0 else 0

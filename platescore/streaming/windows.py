@@ -105,6 +105,8 @@ class WindowJob(StreamJob):
     _: KW_ONLY
     windows: Windows = FORTY_SECOND_WINDOWS
 
+    keeps_time = True
+
     def plan(self, feed: Feed) -> DataFrame:
         return summarize_windows(feed.with_arrival(self._reviews(feed)), feed, self.windows, "cuisine")
 
@@ -135,7 +137,10 @@ class WindowJob(StreamJob):
 
     def _settings(self) -> dict[str, str]:
         # Every partition of the state is saved in every micro-batch, and their number is fixed at the first.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        # Only a local session's cores are known for good; a cluster's may be a few now and thousands later.
+        context = self.spark.sparkContext
+        is_local = context.master.startswith("local")
+        partitions = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local else {}
         return super()._settings() | _STATE_SETTINGS | partitions
 
 
