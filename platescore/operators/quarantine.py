@@ -1,13 +1,15 @@
-"""Carrying refused lines through an aggregation.
+"""Setting refused lines aside.
 
-A ranking and its quarantine come from the same lines, and parsing those is most of the work. So instead of
-reading them twice, each refused line becomes a group of its own, keyed by ``refused``, and the two kinds of
-group are told apart afterwards.
+A ranking and its quarantine come from the same lines, and parsing those is most of the work. So in a batch job each
+refused line becomes a group of its own, keyed by ``refused``, and the two kinds of group are told apart afterwards.
+In a stream such groups would pile up as state, so there refused lines take a branch around the aggregation.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platescore.operators.decoding import MALFORMED, UNSCORABLE
+
 QUARANTINE_SCHEMA = "file_path string, raw_line string, reason string, copies bigint"
 
 
@@ -16,9 +18,15 @@ def default_quarantine_dir(result_dir: str) -> str:
     return f"{result_dir.rstrip('/')}_quarantine"
 
 
-def mark_refused(decoded: DataFrame, is_refused: Column, *details: Column) -> DataFrame:
+def refusals(decoded: DataFrame, *details: str) -> DataFrame:
+    """The malformed and unscorable lines, each as a struct ``refused`` of its ``details``, text and reason."""
+    line = F.struct(*details, "raw_line", F.col("status").alias("reason"))
+    return decoded.where(F.col("status").isin(MALFORMED, UNSCORABLE)).select(line.alias("refused"))
+
+
+def mark_refused(decoded: DataFrame, is_refused: Column) -> DataFrame:
     """Add the key ``refused``. A refused line loses its label, so it is counted but never scored."""
-    line = F.struct("file_path", "raw_line", F.col("status").alias("reason"), *details)
+    line = F.struct("file_path", "raw_line", F.col("status").alias("reason"))
     return decoded.withColumns(
         {"refused": F.when(is_refused, line), "evaluation": F.when(~is_refused, F.col("evaluation"))}
     )

@@ -6,15 +6,8 @@ from dataclasses import KW_ONLY, dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platescore.functions.times import epoch_seconds
-from platescore.operators.decoding import BLANK, OK, decode_lines, stop_on, strict_fault
-from platescore.operators.quarantine import (
-    QUARANTINE_SCHEMA,
-    accepted_totals,
-    default_quarantine_dir,
-    mark_refused,
-    refused_lines,
-)
+from platescore.operators.decoding import OK, decode_lines, stop_on, strict_fault
+from platescore.operators.quarantine import QUARANTINE_SCHEMA, default_quarantine_dir, refusals
 from platescore.operators.ranking import ANY_SHARE, RANKING_FIGURES, rank, with_place
 from platescore.sources.batch_table import BatchTable
 from platescore.sources.files import Folder
@@ -27,9 +20,10 @@ from platescore.streaming.windows import WindowJob, summarize_windows
 class FolderRankingStream(WindowJob):
     """Write one text folder per window, ranked against that window's own mean; none for an empty window.
 
-    Malformed and unscorable lines go to a quarantine table. With ``strict``, any line that is not a
-    complete review stops the job instead. With ``timed_from_start``, windows are counted from the job's
-    very first start, and not from the origin of ``windows``.
+    Malformed and unscorable lines go to a quarantine table in the micro-batch that reads them, so the state holds
+    only totals by window and cuisine. With ``strict``, any line that is not a complete review stops the job instead.
+    With ``timed_from_start``, windows are counted from the job's very first start, and not from the origin of
+    ``windows``.
     """
 
     _: KW_ONLY
@@ -47,19 +41,16 @@ class FolderRankingStream(WindowJob):
         windows = replace(self.windows, origin=self._first_start()) if self.timed_from_start else self.windows
         lines = decode_lines(feed.lines(self.watched_dir), self.fractional)
         if self.strict:
-            lines = stop_on(lines, strict_fault())
-        # A refused line is reported with the next window to end, even if it arrived between windows.
-        due = windows.next_end(F.col("arrival")).alias("due")
-        lines = mark_refused(lines.where(F.col("status") != BLANK), F.col("status") != OK, due)
-        lines = lines.withColumn("arrival", F.coalesce(F.col("refused.due") - 1, "arrival"))
-        return summarize_windows(lines, feed, windows, "cuisine", "refused")
+            return summarize_windows(stop_on(lines, strict_fault()), feed, windows, "cuisine")
+        totals = summarize_windows(lines.where(F.col("status") == OK), feed, windows, "cuisine")
+        return totals.unionByName(refusals(lines, "file_path"), allowMissingColumns=True)
+
+    def set_aside(self, refused: DataFrame, batch_id: int) -> None:
+        self._quarantine.append(refused.groupBy(*refused.columns).agg(F.count("*").alias("copies")), batch_id)
+        self._quarantine.compact()
 
     def publish(self, totals: DataFrame, batch_id: int) -> None:
-        rankings = rank(accepted_totals(totals), ["window_start"], self.max_negative_share)
-        write_window_rankings(rankings, self.result_dir)
-        refused = refused_lines(totals.where(F.col("refused.due") == epoch_seconds(F.col("window_end"))))
-        if not refused.isEmpty():
-            self._quarantine.append(refused, batch_id)
+        write_window_rankings(rank(totals, ["window_start"], self.max_negative_share), self.result_dir)
 
     def results(self) -> DataFrame:
         rankings = with_place(read_window_rankings(self.spark, self.result_dir, self.fractional), ["window_start"])
@@ -67,7 +58,7 @@ class FolderRankingStream(WindowJob):
         return rankings.select("window_start", window_end.alias("window_end"), "cuisine", *RANKING_FIGURES)
 
     def quarantined(self) -> DataFrame:
-        """The refused lines of the windows published so far."""
+        """The refused lines of the files read so far."""
         return self._quarantine.read()
 
     def _output_dirs(self) -> list[str]:

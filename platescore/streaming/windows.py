@@ -114,11 +114,18 @@ class WindowJob(StreamJob):
     def publish(self, totals: DataFrame, batch_id: int) -> None:
         """Store the outcome of one or more windows, all later than those of earlier batches."""
 
+    def set_aside(self, refused: DataFrame, batch_id: int) -> None:
+        """Store the rows that the plan has passed around its aggregation, as a struct ``refused``."""
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as totals:
+        is_refused = F.col("refused").isNotNull() if "refused" in batch.columns else F.lit(False)
+        with cached(batch) as rows:
             # Counting, unlike a test for emptiness, visits every partition, as each must save its state.
-            if totals.count():
-                self.publish(totals, batch_id)
+            refused, totals = rows.select(F.count_if(is_refused), F.count_if(~is_refused)).first()
+            if refused:
+                self.set_aside(rows.where(is_refused).select("refused.*"), batch_id)
+            if totals:
+                self.publish(rows.where(~is_refused).drop("refused"), batch_id)
 
     def drain(self) -> None:
         """Let a started job take in the files now waiting and publish their windows, and then stop it.
