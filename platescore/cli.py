@@ -3,7 +3,9 @@
 import argparse
 from collections.abc import Sequence
 
-from platescore.jobs.folder_ranking import rank_folder
+from pyspark.sql.types import StructType
+
+from platescore.jobs.folder_ranking import rank_folder, rank_folder_by_schema
 from platescore.operators.ranking import ANY_SHARE
 from platescore.plans.catalog import named_queries
 from platescore.session import open_session
@@ -16,7 +18,13 @@ def _ranking_options(args: argparse.Namespace) -> dict:
 
 
 def _rank(args: argparse.Namespace) -> None:
-    rank_folder(open_session(), args.input_dir, args.result_dir, **_ranking_options(args))
+    spark, options = open_session(), _ranking_options(args)
+    if args.schema is None:
+        rank_folder(spark, args.input_dir, args.result_dir, **options)
+        return
+    del options["fractional"]
+    schema = None if args.schema == "infer" else StructType.fromDDL(args.schema)
+    rank_folder_by_schema(spark, args.input_dir, args.result_dir, schema=schema, **options)
 
 
 def _watch(args: argparse.Namespace) -> None:
@@ -71,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     rank = commands.add_parser("rank", parents=[ranking], help="rank a whole folder of JSON reviews")
     rank.add_argument("input_dir")
     rank.add_argument("result_dir", help="is replaced by the ranking")
+    rank.add_argument("--schema", help="read by these fields, given as DDL, or with 'infer' by those that occur")
     rank.set_defaults(run=_rank)
 
     watch = commands.add_parser("watch", parents=[ranking], help="rank each batch or window of a watched folder")

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from platescore.operators.decoding import BLANK, UNSCORABLE, decode_lines, stop_on
+from platescore.operators.decoding import BLANK, UNSCORABLE, decode_by_schema, decode_lines, stop_on
 from platescore.operators.quarantine import accepted_totals, default_quarantine_dir, mark_refused, refused_lines
 from platescore.operators.ranking import ANY_SHARE, kept_groups
+from platescore.operators.schema_inference import infer_schema
 from platescore.operators.summary import summarize
 from platescore.sources.files import require_apart
 from platescore.sources.line_files import read_lines
@@ -36,7 +38,34 @@ def rank_folder(
     """
     quarantine_dir = quarantine_dir or default_quarantine_dir(result_dir)
     require_apart(spark, input_dir, result_dir, quarantine_dir)
-    reviews = read_review_folder(spark, input_dir, fractional)
+    _publish(read_review_folder(spark, input_dir, fractional), result_dir, quarantine_dir, max_negative_share, strict)
+
+
+def rank_folder_by_schema(
+    spark: SparkSession,
+    input_dir: str,
+    result_dir: str,
+    max_negative_share: float = ANY_SHARE,
+    schema: StructType | None = None,
+    *,
+    strict: bool = False,
+    quarantine_dir: str | None = None,
+) -> StructType:
+    """:func:`rank_folder` by a schema, which is returned. Without one, a first pass infers it from all lines.
+
+    Fractional and quoted points then score without any setting. Scores are written as fractions.
+    """
+    quarantine_dir = quarantine_dir or default_quarantine_dir(result_dir)
+    require_apart(spark, input_dir, result_dir, quarantine_dir)
+    lines = read_lines(spark, input_dir)
+    with scratch_scope():
+        schema = infer_schema(lines) if schema is None else schema
+    reviews = decode_by_schema(lines, schema).where(F.col("status") != BLANK)
+    _publish(reviews, result_dir, quarantine_dir, max_negative_share, strict)
+    return schema
+
+
+def _publish(reviews: DataFrame, result_dir: str, quarantine_dir: str, max_negative_share: float, strict: bool) -> None:
     unscorable = F.col("status") == UNSCORABLE
     if strict:
         reviews = stop_on(reviews, F.when(unscorable, UNSCORABLE))

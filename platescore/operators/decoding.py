@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from platescore.functions.binding import let
-from platescore.functions.json_fields import as_written, is_blank, json_object
+from platescore.functions.json_fields import JSON_NUMBER, as_written, is_blank, json_object
 from platescore.functions.scoring import is_unscorable
 
 OK = "ok"
@@ -31,15 +32,45 @@ def decode_lines(lines: DataFrame, fractional: bool = False, text_fields: Sequen
         json_object(line, f"{texts}, points {points_type}"),
         let(json_object(line, texts), lambda fields: fields.withField("points", F.lit(None).cast(points_type))),
     )
-    status = (
-        F.when(F.col("decoded").isNull(), F.when(is_blank(line), BLANK).otherwise(MALFORMED))
-        .when(is_unscorable(), UNSCORABLE)
-        .otherwise(OK)
-    )
     # A filter pushed through a projection would repeat the parsing. It cannot pass a generator.
     decoded = lines.withColumn("decoded", F.explode(F.array(review)))
     spelled = {name: as_written(line, name, F.col(name)) for name in text_names}
-    return decoded.select("*", "decoded.*").withColumns(spelled).withColumn("status", status).drop("decoded")
+    fields = decoded.select("*", "decoded.*").withColumns(spelled)
+    return fields.withColumn("status", _status(F.col("decoded"))).drop("decoded")
+
+
+def decode_by_schema(lines: DataFrame, schema: StructType) -> DataFrame:
+    """:func:`decode_lines` by a schema, whose fields are all added as the struct ``record``.
+
+    A value that does not fit its field is null. ``cuisine`` and ``evaluation`` are always read as text. ``points``
+    becomes a double, from a number or from a string that spells exactly one JSON number.
+    """
+    line, text = F.col("raw_line"), StringType()
+    types = {"points": text} | {field.name: field.dataType for field in schema} | {"cuisine": text, "evaluation": text}
+    fields = StructType([StructField(*field) for field in types.items()]).toNullable().toDDL()
+    is_object = json_object(line, "cuisine string").isNotNull()
+    record = F.coalesce(json_object(line, fields), F.when(is_object, F.from_json(line, fields)))
+    # Spark would find a name such as "points" ambiguous beside "Points", so the fields are taken by position.
+    numbered = F.col("record").cast(StructType([StructField(f"f{at}", kind) for at, kind in enumerate(types.values())]))
+    value = {name: numbered[f"f{list(types).index(name)}"] for name in ("cuisine", "evaluation", "points")}
+    points = value["points"]
+    if not isinstance(types["points"], NumericType):
+        points = F.regexp_substr(points.cast("string"), F.lit(rf"^{JSON_NUMBER}\z"))
+    points = points.cast("double")
+    return (
+        lines.withColumn("record", F.explode(F.array(record)))
+        .withColumns({name: as_written(line, name, value[name]) for name in ("cuisine", "evaluation")})
+        .withColumn("points", F.when(F.abs(points) < float("inf"), points))
+        .withColumn("status", _status(F.col("record")))
+    )
+
+
+def _status(parsed: Column) -> Column:
+    return (
+        F.when(parsed.isNull(), F.when(is_blank(F.col("raw_line")), BLANK).otherwise(MALFORMED))
+        .when(is_unscorable(), UNSCORABLE)
+        .otherwise(OK)
+    )
 
 
 def strict_fault() -> Column:

@@ -4,11 +4,21 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StringType, StructType
 
 from platescore.functions.json_fields import json_value
 from platescore.session import default_settings
 from platescore.sources.scratch import materialize
 
+MAX_SCHEMA_FIELDS = 10_000
+
+_SPARK_TYPES = {
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+    "string": StringType(),
+    "array": ArrayType(StringType()),
+}
 _LEVELS_PER_PASS = 3
 _REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
@@ -85,3 +95,19 @@ def _typed_fields(tallies: DataFrame) -> DataFrame:
         values_of("VOID").alias("null_values"),
         values_of("STRING").alias("string_values"),
     )
+
+
+def infer_schema(lines: DataFrame) -> StructType:
+    """A schema that fits every line, from :func:`infer_fields`. The items of an array are read as JSON text."""
+    found = infer_fields(lines).select("field_path", "inferred_type").take(MAX_SCHEMA_FIELDS + 1)
+    if len(found) > MAX_SCHEMA_FIELDS:
+        raise ValueError(f"The lines have more than {MAX_SCHEMA_FIELDS} different fields; give a schema instead.")
+    schema, types = StructType(), {}
+    for path, inferred_type in sorted(found):
+        types[path] = StructType() if inferred_type == "struct" else _SPARK_TYPES[inferred_type]
+        parent, dot, name = path.rpartition(".")
+        if not dot or parent not in types:
+            schema.add(path, types[path])
+        elif isinstance(types[parent], StructType):
+            types[parent].add(name, types[path])
+    return schema

@@ -5,7 +5,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platescore.jobs.folder_ranking import rank_folder
+from platescore.jobs.folder_ranking import rank_folder, rank_folder_by_schema
 from platescore.operators.ranking import ANY_SHARE, ONE_IN_TEN
 from platescore.plans import sql
 from platescore.plans.replay import (
@@ -18,12 +18,15 @@ from platescore.plans.replay import (
     run_to_end,
     run_with_restart,
     stamped_delivery,
+    watched_table,
 )
 from platescore.sources.delivery import deliver_lines
 from platescore.sources.result_text import read_ranking, read_ranking_lines
 from platescore.sources.scratch import new_scratch_dir, transient_dir
 from platescore.sources.tables import read_table
 from platescore.streaming.folder_ranking import FolderRankingStream
+from platescore.streaming.job import END_OF_TIME
+from platescore.streaming.repairs import RepairableRanking
 from platescore.streaming.windows import FORTY_SECOND_WINDOWS, THREE_SECOND_BATCHES, Windows
 
 
@@ -66,6 +69,33 @@ FRACTIONAL_POINTS_RANKING_SQL = f"""
 """
 
 
+def inferred_schema_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking of the whole feed read by its inferred schema, so that fractional and quoted points score."""
+    result_dir = f"{new_scratch_dir(spark)}/result"
+    with line_folder(spark, data_dir) as input_dir:
+        schema = rank_folder_by_schema(spark, input_dir, result_dir)
+    points_type = schema["points"].dataType.simpleString() if "points" in schema.names else None
+    points_type = points_type if points_type in ("bigint", "double") else "string"
+    return read_ranking(spark, result_dir, fractional=True).withColumn("points_type", F.lit(points_type))
+
+
+INFERRED_SCHEMA_RANKING_SQL = f"""
+    WITH spelled AS (SELECT *, review ->> '$.points' AS spelling FROM {sql.FOLDER_REVIEWS}),
+    scored AS (
+        SELECT cuisine, evaluation,
+            CASE WHEN regexp_full_match(spelling, '-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][-+]?[0-9]+)?')
+                THEN try_cast(spelling AS DOUBLE) END AS points
+        FROM spelled
+    )
+    SELECT *, (
+        SELECT CASE WHEN count(spelling) = 0 THEN 'string' WHEN count(spelling) = count(points) THEN 'bigint'
+            WHEN count(spelling) = count(fractional_points) THEN 'double' ELSE 'string' END
+        FROM spelled
+    ) AS points_type
+    FROM {sql.ranked("scored", limit=10, score_type="DOUBLE")}
+"""
+
+
 def _stream_lines(spark: SparkSession, data_dir: str, windows: Windows, limit: float) -> DataFrame:
     with folders_with_lines(spark, data_dir, windows.interval) as folders:
         return run_to_end(FolderRankingStream(spark, *folders, windows=windows, max_negative_share=limit))
@@ -135,6 +165,33 @@ def window_ranking_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 WINDOW_RANKING_RESTART_SQL = _window_rankings_sql(slide=40, limit=0.1)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window rankings after repaired lines were fed back into the windows that had refused them."""
+    job = RepairableRanking(spark, *folders_watching(spark, watched_table(data_dir, "review_lines")))
+    job.catch_up(until=END_OF_TIME)
+    job.replay(read_table(spark, data_dir, "line_repairs"))
+    return job.results()
+
+
+_REPAIRED_LINES = "(SELECT *, repaired_line AS raw_line FROM line_repairs WHERE repaired_line IS NOT NULL)"
+
+QUARANTINE_REPLAY_SQL = f"""
+    WITH repaired AS (
+        SELECT line_id, cuisine, evaluation, points FROM {sql.decoded(_REPAIRED_LINES)} WHERE status = 'ok'
+        QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY repaired_at DESC, repair_id DESC) = 1
+    ),
+    refused AS (SELECT line_id, arrived_at FROM {sql.DECODED_LINES} WHERE status IN ('malformed', 'unscorable')),
+    counted AS (
+        SELECT arrived_at, cuisine, evaluation, points, false AS replayed FROM {sql.STREAMED_REVIEWS}
+        UNION ALL SELECT arrived_at, cuisine, evaluation, points, true FROM refused JOIN repaired USING (line_id)
+    ),
+    windowed AS {sql.in_windows("counted")}
+    SELECT * FROM {sql.ranked("windowed", "window_start", limit=10)}
+    JOIN (SELECT window_start, count(*) FILTER (replayed) AS replayed_lines FROM windowed GROUP BY ALL)
+        USING (window_start)
+"""
+
+
 def live_clock_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """A per-batch and a windowed job running on the wall clock while the feed comes in, in two deliveries.
 

@@ -36,22 +36,32 @@ EDITED_REVIEWS = f"""(
     FROM {WINNING_EDITS} WHERE edit_kind = 'upsert'
 )"""
 
-DECODED_LINES = f"""(
-    WITH parsed AS (SELECT *, CASE WHEN json_valid(raw_line) THEN raw_line END AS content FROM review_lines),
-    objects AS (SELECT *, CASE WHEN json_type(content) = 'OBJECT' THEN content END AS review FROM parsed),
-    fields AS (
-        SELECT *, review ->> '$.cuisine' AS cuisine, review ->> '$.evaluation' AS evaluation,
-            CASE WHEN json_type(review, '$.points') IN ('BIGINT', 'UBIGINT')
-                THEN try_cast(review ->> '$.points' AS BIGINT) END AS points,
-            CASE WHEN json_type(review, '$.points') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-                THEN try_cast(review ->> '$.points' AS DOUBLE) END AS fractional_points
-        FROM objects
-    )
-    SELECT *, CASE WHEN trim(raw_line, ' ' || chr(9)) = '' THEN 'blank' WHEN review IS NULL THEN 'malformed'
-        WHEN {SCORABLE} THEN 'ok' ELSE 'unscorable' END AS status
-    FROM fields
-)"""
 
+def decoded(lines: str) -> str:
+    """Rows with a ``raw_line``, with its fields and its status. Of a repeated key the last value counts."""
+
+    def last(key: str) -> str:
+        return f"json_extract(review, '$.*')[-list_position(list_reverse(json_keys(review)), '{key}')]"
+
+    return f"""(
+        WITH parsed AS (SELECT *, CASE WHEN json_valid(raw_line) THEN raw_line END AS content FROM {lines}),
+        objects AS (SELECT *, CASE WHEN json_type(content) = 'OBJECT' THEN content END AS review FROM parsed),
+        fields AS (
+            SELECT *, {last("cuisine")} ->> '$' AS cuisine, {last("evaluation")} ->> '$' AS evaluation,
+                {last("points")} AS written_points,
+                CASE WHEN json_type(written_points) IN ('BIGINT', 'UBIGINT')
+                    THEN try_cast(written_points ->> '$' AS BIGINT) END AS points,
+                CASE WHEN json_type(written_points) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                    THEN try_cast(written_points ->> '$' AS DOUBLE) END AS fractional_points
+            FROM objects
+        )
+        SELECT *, CASE WHEN trim(raw_line, ' ' || chr(9)) = '' THEN 'blank' WHEN review IS NULL THEN 'malformed'
+            WHEN {SCORABLE} THEN 'ok' ELSE 'unscorable' END AS status
+        FROM fields
+    )"""
+
+
+DECODED_LINES = decoded("review_lines")
 FOLDER_REVIEWS = f"(SELECT * FROM {DECODED_LINES} WHERE status <> 'blank')"
 STREAMED_REVIEWS = f"(SELECT * FROM {DECODED_LINES} WHERE status = 'ok')"
 

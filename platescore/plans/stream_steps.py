@@ -1,6 +1,6 @@
 """The steps of the ranking streams one by one: source, batches, windows, sink and recovery."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platescore.functions.times import interval_start
@@ -21,6 +21,7 @@ from platescore.sources.result_text import read_window_lines
 from platescore.sources.tables import read_table
 from platescore.streaming.each_batch import EachBatch
 from platescore.streaming.folder_ranking import FolderRankingStream
+from platescore.streaming.interval_query import IntervalQueryStream
 from platescore.streaming.job import END_OF_TIME
 from platescore.streaming.window_reports import WindowSummaries
 from platescore.streaming.windows import FORTY_SECOND_WINDOWS, THREE_SECOND_BATCHES, Windows
@@ -64,6 +65,29 @@ MICROBATCH_TRANSFORM_SQL = f"""
 """
 
 
+def interval_query_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table query that knows nothing of batches, here a profile of the evaluations, run on each 3-second batch."""
+    figures = [
+        F.count("*").alias("total_reviews"),
+        F.count_distinct(F.struct("cuisine")).alias("cuisines"),
+        F.median("points").alias("median_points"),
+    ]
+    share = F.col("total_reviews") / F.sum("total_reviews").over(Window.partitionBy())
+
+    def profile(reviews: DataFrame) -> DataFrame:
+        return reviews.groupBy("evaluation").agg(*figures).withColumn("batch_share", share)
+
+    with folders_with_lines(spark, data_dir, THREE_SECOND_BATCHES.interval) as folders:
+        return run_to_end(IntervalQueryStream(spark, *folders, THREE_SECOND_BATCHES.interval, profile))
+
+
+INTERVAL_QUERY_STREAM_SQL = f"""
+    SELECT batch_start, evaluation, count(*) AS total_reviews, count(DISTINCT [cuisine]) AS cuisines,
+        median(points::DOUBLE) AS median_points, count(*) / sum(count(*)) OVER (PARTITION BY batch_start) AS batch_share
+    FROM {sql.in_batches(sql.DECODED_LINES)} WHERE review IS NOT NULL GROUP BY batch_start, evaluation
+"""
+
+
 def _finished_ranking_stream(spark: SparkSession, data_dir: str, windows: Windows) -> FolderRankingStream:
     with folders_with_lines(spark, data_dir, windows.interval) as folders:
         job = FolderRankingStream(spark, *folders, windows=windows)

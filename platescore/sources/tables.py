@@ -15,6 +15,7 @@ SCHEMAS = {
         points bigint, reviewed_at timestamp_ntz, edited_at timestamp_ntz, arrived_at timestamp_ntz""",
     "restaurants": "restaurant_id bigint, restaurant_name string, cuisine string, city string, district string",
     "cuisine_links": "cuisine string, parent_cuisine string",
+    "line_repairs": "repair_id bigint, line_id bigint, repaired_line string, repaired_at timestamp_ntz",
 }
 
 

@@ -51,6 +51,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         "review_edits": _edits(draw, reviews),
         "restaurants": _restaurants(draw),
         "cuisine_links": _links(draw),
+        "line_repairs": _repairs(random.Random(seed), lines),
     }
     return write_tables(folder, {name: draw.sample(rows, len(rows)) for name, rows in tables.items()})
 
@@ -159,6 +160,20 @@ def _edits(draw: random.Random, reviews: list[dict]) -> list[dict]:
     return edits + edits[:10]
 
 
+def _repairs(draw: random.Random, lines: list[dict]) -> list[dict]:
+    repeated_key = '{"cuisine": null, "evaluation": "Positive", "points": "1", "points": 2}'
+    repairs = [
+        {
+            "repair_id": repair_id,
+            "line_id": _hot(draw, 3, [None, -1, *range(len(lines))]),
+            "repaired_line": draw.choice([_line(draw), _line(draw), repeated_key, None, *draw.sample(BROKEN_LINES, 1)]),
+            "repaired_at": datetime(2025, 4, draw.choice([1, 2])),
+        }
+        for repair_id in range(1500)
+    ]
+    return repairs + repairs[:20]
+
+
 def _restaurants(draw: random.Random) -> list[dict]:
     return [
         {
