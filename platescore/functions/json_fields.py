@@ -44,12 +44,20 @@ def as_written(line: Column, name: str, parsed: Column) -> Column:
     Spark rewrites the numbers in a value that is no string, so that 1.50 becomes 1.5. The rare line where that may
     have happened is parsed again with every number disguised as a string.
     """
-    disguised = F.regexp_replace(line, _NEXT_NUMBER, f'$1"{_BEFORE_NUMBER}$2{_AFTER_NUMBER}"')
-    value = F.from_json(disguised, f"`{name}` string", _OPTIONS)[name]
-    spelled = F.regexp_replace(value, f'"?{_BEFORE_NUMBER}|{_AFTER_NUMBER}"?', "")
+    spelled = F.regexp_replace(_with_marked_numbers(line, name), f'"?{_BEFORE_NUMBER}|{_AFTER_NUMBER}"?', "")
     return F.when(parsed.rlike(rf'^(?:[\[{{"]|{JSON_NUMBER}\z)'), spelled).otherwise(parsed)
 
 
+def written_number(line: Column, name: str) -> Column:
+    """The text of the number that a valid object has as the last value of a key; empty or null for anything else."""
+    return F.regexp_extract(_with_marked_numbers(line, name), f"^{_BEFORE_NUMBER}(.*){_AFTER_NUMBER}$", 1)
+
+
+def _with_marked_numbers(line: Column, name: str) -> Column:
+    disguised = F.regexp_replace(line, _NEXT_NUMBER, f'$1"{_BEFORE_NUMBER}$2{_AFTER_NUMBER}"')
+    return F.from_json(disguised, f"`{name}` string", _OPTIONS)[name]
+
+
 def json_value(line: Column) -> Column:
     """A line as a variant; null unless it is exactly one valid JSON value."""
 

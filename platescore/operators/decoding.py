@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from platescore.functions.binding import let
-from platescore.functions.json_fields import JSON_NUMBER, as_written, is_blank, json_object
+from platescore.functions.json_fields import JSON_NUMBER, as_written, is_blank, json_object, written_number
 from platescore.functions.scoring import is_unscorable
 
 OK = "ok"
@@ -28,9 +28,11 @@ def decode_lines(lines: DataFrame, fractional: bool = False, text_fields: Sequen
     texts = ", ".join(f"`{name}` string" for name in text_names)
     points_type = "double" if fractional else "bigint"
     # Only a line that fails to parse with its points is parsed again, to see whether they alone were at fault.
+    # They may still be usable, if the key is repeated and only an earlier value was unfit.
+    last_points = written_number(line, "points").try_cast(points_type)
     review = F.coalesce(
         json_object(line, f"{texts}, points {points_type}"),
-        let(json_object(line, texts), lambda fields: fields.withField("points", F.lit(None).cast(points_type))),
+        let(json_object(line, texts), lambda fields: fields.withField("points", last_points)),
     )
     # A filter pushed through a projection would repeat the parsing. It cannot pass a generator.
     decoded = lines.withColumn("decoded", F.explode(F.array(review)))

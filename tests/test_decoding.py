@@ -41,6 +41,8 @@ def test_points_are_numbers_only_if_written_as_such(spark):
         "7.0": (None, 7.0),
         "0.1": (None, 0.1),
         "1e2": (None, 100.0),
+        '"1", "points": 2': (2, 2.0),
+        '2, "points": "1"': (None, None),
         **dict.fromkeys(['"7"', '"NaN"', "true", "null", "[7]", '{"a": 1, "a": 2}'], (None, None)),
     }
     expected = {f'{{"points": {text}, "cuisine": "kept"}}': points for text, points in whole_and_fractional.items()}

@@ -36,8 +36,8 @@ def test_a_filter_on_decoded_lines_does_not_parse_them_again(spark, odd_dir, pla
     steps = plan_of(summarize(decoded.where(decoded.status == OK), "cuisine")).split("\n\n")
     parsing, *respelling = [step for step in steps if "from_json(" in step]
     assert all(step.count("from_json(") == step.count("CASE WHEN RLIKE(") for step in respelling)
-    # The second call is the fallback for lines on which the first has failed.
-    assert parsing.count("from_json(") == 2 and "coalesce(" in parsing
+    # The other calls are the fallback for lines on which the first has failed.
+    assert parsing.count("from_json(") == 3 and "coalesce(" in parsing
 
 
 @pytest.mark.parametrize(
