@@ -88,8 +88,9 @@ class Ragged:
 
     def substitute(self, meanings: "Ragged") -> "Ragged":
         """Replace each value by the list of ``meanings`` that it numbers."""
-        spelled = meanings.take(self.values)
-        return Ragged(spelled.values, spelled.offsets[self.offsets])
+        spelled = Ragged.of_bytes(meanings.to_binaries().take(self.values))
+        value_type = meanings.values.dtype
+        return Ragged(spelled.values.view(value_type), spelled.offsets[self.offsets] // value_type.itemsize)
 
     def to_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)

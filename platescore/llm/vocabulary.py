@@ -23,7 +23,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Texts are best encoded this much at a time, so that most of their chunks repeat.
 ENCODING_BLOCK_BYTES = 8 << 20
-_REMEMBERED_BYTES = 8 << 20
 
 # By byte: true unless the UTF-8 form of some white space begins with it.
 _NEVER_WHITE_SPACE = ~np.isin(np.arange(256), [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3])
@@ -87,16 +86,17 @@ def word_splitter(pattern: str) -> Callable[[str], list[str]]:
 def _opens_word(data: np.ndarray) -> np.ndarray:
     """True at each space of UTF-8 text that is surely followed by something else than white space."""
     opens = data == ord(" ")
-    opens[:-1] &= _NEVER_WHITE_SPACE.take(data[1:])
     opens[-1:] = False
+    spaces = np.flatnonzero(opens)
+    opens[spaces] = _NEVER_WHITE_SPACE[data[1:][spaces]]
     return opens
 
 
 class Tokenizer:
     """Encodes as the ``tokenizers`` and ``tiktoken`` libraries do; a special token's string is ordinary text.
 
-    Texts are cut into chunks before each space that opens a word, which no token crosses, and only chunks not seen
-    before are encoded. Either kind of file runs on tiktoken's engine, which is several times faster. The file is
+    Texts are cut into chunks before each space that opens a word, which no token crosses, and each distinct chunk
+    is encoded once. Either kind of file runs on tiktoken's engine, which is several times faster. The file is
     read once, where the job is planned, and the object is broadcast, so executors need no copy of it.
     """
 
@@ -105,7 +105,6 @@ class Tokenizer:
         self.size = max(self._ranks.values()) + 1
         self._token_bytes = np.zeros(self.size, np.int64)
         self._token_bytes[list(self._ranks.values())] = list(map(len, self._ranks))
-        self._known, self._known_ids = pa.array([], pa.binary()), Ragged(np.empty(0, np.uint32), offsets_of([]))
 
     @cached_property
     def _engine(self) -> tiktoken.Encoding:
@@ -125,13 +124,9 @@ class Tokenizer:
         is_cut[text_bytes.offsets[1:] - 1] = False
         is_cut[text_bytes.offsets] = True
         cuts = np.flatnonzero(is_cut)
-        known = len(self._known)
-        numbered = pa.concat_arrays([self._known, Ragged(text_bytes.values, cuts).to_binaries()]).dictionary_encode()
-        chunk_ids = self._known_ids.followed_by(self._encode_chunks(numbered.dictionary[known:]))
-        if numbered.dictionary.nbytes <= _REMEMBERED_BYTES:
-            self._known, self._known_ids = numbered.dictionary, chunk_ids
-        chunks = Ragged(numbered.indices[known:].to_numpy(), np.searchsorted(cuts, text_bytes.offsets))
-        ids = chunks.substitute(chunk_ids)
+        numbered = Ragged(text_bytes.values, cuts).to_binaries().dictionary_encode()
+        chunks = Ragged(numbered.indices.to_numpy(), np.searchsorted(cuts, text_bytes.offsets))
+        ids = chunks.substitute(self._encode_chunks(numbered.dictionary))
         if end_id is None:
             return ids
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), ids.offsets + np.arange(len(ids) + 1))
