@@ -27,6 +27,9 @@ from platescore.sources.scratch import materialize
 
 CELL_BYTES = 4 << 20
 _BYTES_PER_MEMBER = 2048
+# A visitor brings a whole text, so visitors are split more finely than other rows. A lone leader is cheaper to
+# replicate for them than a full cell.
+_COST_AT_LEADER, _COST_AT_CELL = 1000, 200
 
 # Every step is stored before the next begins, so its shuffle files can go at once.
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -110,7 +113,8 @@ def _with_leaders(prefixes: DataFrame) -> DataFrame:
 def _links_to_leaders(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     labelled = candidates.withColumn("label", F.col("doc_id"))
     followers = labelled.where(F.col("doc_id") != F.col("leader")).withColumnRenamed("leader", "cell")
-    return _match(labelled.withColumnRenamed("doc_id", "cell"), followers, followers.select("cell"), similarity)
+    leaders = labelled.withColumnRenamed("doc_id", "cell").join(followers.select("cell").distinct(), "cell")
+    return _match(leaders, followers, HotKeys(followers, "cell", _COST_AT_LEADER), similarity)
 
 
 def _in_cells(candidates: DataFrame, leader_links: DataFrame, cell_bytes: int) -> DataFrame:
@@ -138,13 +142,14 @@ def _links_across_cells(placed: DataFrame, similarity: Similarity) -> DataFrame:
     is_due = (F.col("standing") <= F.col("host")) & ~F.col("label").eqNullSafe(F.col("only_label"))
     due = salted_join(postings, index, "key", "doc_id").where(is_due)
     visits = materialize(due.select("doc_id", "host.cell").distinct())
-    return _match(placed, placed.drop("cell").join(visits, "doc_id"), visits.select("cell"), similarity)
+    members = placed.join(visits.select("cell").distinct(), "cell")
+    visitors = placed.drop("cell").join(visits, "doc_id")
+    return _match(members, visitors, HotKeys(visits, "cell", _COST_AT_CELL), similarity)
 
 
-def _match(members: DataFrame, visitors: DataFrame, visited: DataFrame, similarity: Similarity) -> DataFrame:
-    """Confirmed links between visitors and the members of their ``cell``. A much ``visited`` cell is replicated."""
-    hot = HotKeys(visited, "cell")
-    hosts = hot.repeat(members.join(visited.distinct(), "cell", "left_semi")).withColumn("prefix", F.lit(None))
+def _match(members: DataFrame, visitors: DataFrame, hot: HotKeys, similarity: Similarity) -> DataFrame:
+    """Confirmed links between visitors and the members of their ``cell``. A ``hot`` cell is replicated."""
+    hosts = hot.repeat(members).withColumn("prefix", F.lit(None))
     columns = ["cell", SALT, "label", "prefix", "text"]
     rows = hot.split(visitors, "doc_id").select(columns).union(hosts.select(columns))
     in_order = rows.repartition("cell", SALT).sortWithinPartitions("cell", SALT, F.col("prefix").isNotNull())

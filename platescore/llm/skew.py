@@ -16,11 +16,13 @@ class HotKeys:
 
     They are estimated from a sample, which decides only where rows are processed and never a result. There are
     at most ``MAX_HOT_KEYS``, so they can be broadcast, and no other key holds more than that share of the rows.
+    Where a row is as much work as ``row_cost`` ordinary ones, the parts are that much smaller.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
-        sample = rows.select(key).dropna().sample(min(1.0, _SAMPLED_PER_SALT / ROWS_PER_SALT), seed=0)
-        salts = F.ceil(F.count("*") / min(_SAMPLED_PER_SALT, ROWS_PER_SALT)).cast("int")
+    def __init__(self, rows: DataFrame, key: str, row_cost: int = 1):
+        rows_per_salt = max(1, ROWS_PER_SALT // row_cost)
+        sample = rows.select(key).dropna().sample(min(1.0, _SAMPLED_PER_SALT / rows_per_salt), seed=0)
+        salts = F.ceil(F.count("*") / min(_SAMPLED_PER_SALT, rows_per_salt)).cast("int")
         heavy = sample.groupBy(key).agg(salts.alias(SALTS)).where(F.col(SALTS) > 1)
         found = heavy.orderBy(F.desc(SALTS)).limit(MAX_HOT_KEYS).toArrow()
         self._key = key
