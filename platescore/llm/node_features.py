@@ -116,6 +116,7 @@ def node_features(forest: Forest) -> np.ndarray:
         chars[following],
     ]
 
-    related = (forest.number, previous, following, container, parent[container], clutter, outer_clutter, article, headed)
+    ancestors = (container, parent[container], clutter, outer_clutter, article, headed)
+    related = (forest.number, previous, following, *ancestors)
     context = [figure[other] for other in related for figure in (page_share, link_share, prose_share, headlines)]
     return np.ascontiguousarray(np.array([*density, *tokens, *position, *context], np.float32).T)

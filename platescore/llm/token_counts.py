@@ -28,7 +28,11 @@ def length_histogram(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     table has an empty histogram.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
-    length = map_texts("text", lambda texts: pa.array(shared.value.encode(texts).lengths), "bigint", ENCODING_BLOCK_BYTES)
+
+    def lengths(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.encode(texts).lengths)
+
+    length = map_texts("text", lengths, "bigint", ENCODING_BLOCK_BYTES)
     counts = documents.select(length.alias("n_tokens")).groupBy("n_tokens").agg(F.count("*").alias("documents"))
     counts = materialize(counts)
 

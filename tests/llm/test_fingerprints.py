@@ -40,9 +40,11 @@ def test_a_sketch_is_every_hash_below_the_fraction(spark):
 
 def test_a_passage_is_found_in_a_hundred_times_longer_text(spark):
     passage = prose(1, 400)
-    pair = spark.createDataFrame([(passage, f"{prose(2, 20_000)} {passage} {prose(3, 20_000)}")], "short string, long string")
+    book = f"{prose(2, 20_000)} {passage} {prose(3, 20_000)}"
+    pair = spark.createDataFrame([(passage, book)], "short string, long string")
     short, long = sketch("short"), sketch("long")
-    inside, around, alike = pair.select(containment(short, long), containment(long, short), resemblance(short, long)).first()
+    estimates = containment(short, long), containment(long, short), resemblance(short, long)
+    inside, around, alike = pair.select(*estimates).first()
     assert inside == 1.0
     assert around == alike == pytest.approx(0.01, abs=0.004)
 
@@ -50,7 +52,8 @@ def test_a_passage_is_found_in_a_hundred_times_longer_text(spark):
 def test_merged_sketches_are_the_sketch_of_the_whole(spark):
     words = prose(1, 600).split()
     cuts = [(words[:304], words[300:], words), (words[:5], words[1:6], words[:6]), ([], words, words)]
-    parts = spark.createDataFrame([tuple(map(" ".join, cut)) for cut in cuts], "first string, second string, whole string")
+    texts = [tuple(map(" ".join, cut)) for cut in cuts]
+    parts = spark.createDataFrame(texts, "first string, second string, whole string")
     for merged, whole in tuples(parts.select(merge(sketch("first"), sketch("second")), sketch("whole"))):
         assert merged == whole
 

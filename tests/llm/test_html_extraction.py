@@ -96,7 +96,8 @@ def test_the_stored_pages(spark, model):
 
 def test_odd_rows(spark, model):
     long, deep = f"<p>{FIRST}" * 5000, "<div>" * 5000
-    rows = [(1, None), (2, ""), (None, "<p>é🙂"), (None, "<p>é🙂"), (3, f"<article>{long}"), (4, f"{deep}<article>{ARTICLE}")]
+    rows = [(1, None), (2, ""), (None, "<p>é🙂"), (None, "<p>é🙂")]
+    rows += [(3, f"<article>{long}"), (4, f"{deep}<article>{ARTICLE}")]
     pages = spark.createDataFrame([(*row, 0, "") for row in rows], "page_id int, html string, text int, n_chars string")
     texts = ["", "", "é🙂", "é🙂", "\n".join([FIRST] * 5000), "\n".join([TITLE, FIRST, SECOND, THIRD])]
     assert tuples(extract(pages, model)) == [(row[0], text, len(text)) for row, text in zip(rows, texts)]

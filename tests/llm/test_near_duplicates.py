@@ -90,7 +90,8 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark, small_salts,
     links = [*zip(chain, chain[1:]), *((250, leaf) for leaf in range(200, 251))]
     links += [(source.randrange(300, 400), source.randrange(300, 400)) for _ in range(70)]
     found = connected_components(spark.createDataFrame(links, "one bigint, other bigint"), links_per_task)
-    assert sorted(tuples(found)) == [pair for pair in smallest_reachable(range(400), links).items() if pair[0] != pair[1]]
+    expected = smallest_reachable(range(400), links)
+    assert sorted(tuples(found)) == [(node, root) for node, root in expected.items() if node != root]
 
 
 def test_only_hot_keys_are_split_and_joins_keep_their_rows(spark, small_salts):

@@ -26,7 +26,8 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, tokenizer,
 
 
 def test_a_window_is_filled_in_the_order_of_bm25_scores(spark, tokenizer):
-    texts = ["red fox den", "hen", "red red red hen pen", "Fox, den!", "red", "fox in a long long story of foxes", "den"]
+    texts = ["red fox den", "hen", "red red red hen pen", "Fox, den!", "red"]
+    texts += ["fox in a long long story of foxes", "den"]
     words = [text.lower().replace(",", "").replace("!", "").split() for text in texts]
     mean_length = sum(map(len, words)) / len(words)
 

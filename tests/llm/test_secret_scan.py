@@ -48,7 +48,8 @@ def flagged(spark, models, strings: list[str]) -> list[str]:
 
 def test_the_patterns_match_as_plain_regular_expressions_do(spark, models):
     source = random.Random(0)
-    pieces = ["token", "API_KEY", "ſecret", "Passwd", "=", " = ", ":", '"', "'", " ", "\n", "🙂é", "AKIA", "ABCD1234", "0a1b2c3d4e5f"]
+    pieces = ["token", "API_KEY", "ſecret", "Passwd", "=", " = ", ":", '"', "'", " ", "\n", "🙂é"]
+    pieces += ["AKIA", "ABCD1234", "0a1b2c3d4e5f"]
     texts = ["".join(source.choices(pieces, k=60)) for _ in range(400)] + ["token=token =abcdefg"]
     for text, row in zip(texts, scan(documents_of(spark, list(enumerate(texts))), models).collect(), strict=True):
         assert [tuple(span) for span in row.spans if span.kind != "random"] == base_spans(text)
