@@ -14,7 +14,7 @@ from platescore.models.volume_forecast import forecast_volumes
 from platescore.plans import predictions, sql
 from platescore.plans.predictions import TRAIN_BEFORE
 from platescore.sources.tables import read_table
-from tests.support import assert_same_rows, data_dir, reviews_of, sql_tables, tuples
+from tests.support import data_dir, reviews_of, sql_tables, tuples
 
 EARLY, CUT, LATE = datetime(2024, 9, 30, 23, 59), datetime(2024, 10, 1), datetime(2024, 11, 5)
 LABELS = ("Positive", "Negative")
