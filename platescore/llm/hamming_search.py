@@ -4,11 +4,13 @@ A code is cut into m segments of 16 bits, each with a hash table. Two codes with
 r bits on one of the first j + 1 segments, or within r - 1 on another. So the search widens one segment's radius
 at a time, verifies what it finds, and stops once the k-th best distance is within what is provably covered.
 
-The codes are dealt into shards and the queries into blocks, both bounded. Every block searches every shard, and
-the shards' best are merged.
+The codes are dealt into shards and the queries into blocks, both bounded. Every block searches every shard, in
+waves of ever more shards. A query brings its k-th best of the earlier waves along, so in most shards its radii
+stay as small as one index over all codes would need, and only the few rows that beat it are shuffled.
 """
 
 import math
+from collections.abc import Iterator
 from functools import cache
 from itertools import product
 
@@ -20,12 +22,16 @@ from pyspark.sql import functions as F
 from platescore.llm.arrays import Ragged, offsets_of, ranges
 from platescore.llm.tasks import map_groups
 from platescore.sources.scratch import materialize
+from platescore.sources.tables import empty_table
 
 SEGMENT_BITS = 16
 # Multi-index hashing is fastest with about one code per value of a segment.
 SHARD_ROWS = 1 << SEGMENT_BITS
-BLOCK_QUERIES = 1 << 10
+# A code is copied for every block and a query for every shard, so equal sizes shuffle the least.
+BLOCK_QUERIES = SHARD_ROWS
 
+_HITS = "query_id bigint, neighbour_id bigint, distance bigint"
+_WAVE_GROWTH = 8
 _QUERIES_AT_ONCE = 32
 _ROW_BITS, _DISTANCE_BITS = 32, 24
 
@@ -67,10 +73,9 @@ class MultiIndex:
             for values in self._by_segment[:, rows]
         ]
 
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query number, distance and row of the k nearest rows of each of a few queries."""
-        segments = len(self._tables)
-        kth_distance = np.full(len(queries), segments * SEGMENT_BITS)
+    def search(self, queries: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query number, distance and row of the k nearest rows of each of a few queries, within its limit."""
+        segments, kth_distance = len(self._tables), limits.copy()
         best = np.empty(0, np.int64)
         for uncovered, (radius, segment) in enumerate(product(range(SEGMENT_BITS + 1), range(segments))):
             unsettled = np.flatnonzero(kth_distance >= uncovered)
@@ -99,10 +104,14 @@ def _search_tile(tile: pa.RecordBatch, k: int) -> dict:
     tile = tile.sort_by([("is_query", "ascending"), ("id", "ascending")])
     n_rows = len(tile) - tile["is_query"].true_count
     ids, codes = tile["id"].to_numpy(), _segments(tile["code"])
+    limits = tile["kth_distance"].fill_null(codes.shape[1] * SEGMENT_BITS + 1).to_numpy()
+    kth_ids = tile["kth_id"].fill_null(0).to_numpy()
     index, hits = MultiIndex(codes[:n_rows], k), [np.empty((3, 0), np.int64)]
     for first in range(n_rows, len(tile), _QUERIES_AT_ONCE) if n_rows else []:
-        query, distance, row = index.search(codes[first : first + _QUERIES_AT_ONCE])
-        hits.append(np.stack([ids[first + query], ids[row], distance]))
+        few = slice(first, first + _QUERIES_AT_ONCE)
+        query, distance, row = index.search(codes[few], limits[few])
+        beats_kth = (distance < limits[few][query]) | (ids[row] < kth_ids[few][query])
+        hits.append(np.stack([ids[few][query], ids[row], distance])[:, beats_kth])
     return dict(zip(["query_id", "neighbour_id", "distance"], np.concatenate(hits, axis=1)))
 
 
@@ -123,28 +132,42 @@ def nearest_codes(
     if k < 1:
         raise ValueError("k must be at least 1.")
     codes, queries = _usable(codes), _usable(queries)
-    shards, query_blocks = math.ceil(codes.count() / shard_rows) or 1, math.ceil(queries.count() / block_queries) or 1
-
-    def one_of(parts: int) -> Column:
-        return F.pmod(F.xxhash64("id"), parts).cast("int")
-
-    def each_of(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    tiles = (
-        codes.select("id", "code", F.lit(False), one_of(shards), each_of(query_blocks))
-        .union(queries.select("id", "code", F.lit(True), each_of(shards), one_of(query_blocks)))
-        .toDF("id", "code", "is_query", "shard", "block")
-        .withColumn("code_bytes", F.length("code"))
-    )
-    hits = map_groups(
-        tiles,
-        ["shard", "block", "code_bytes"],
-        lambda tile: _search_tile(tile, k),
-        "query_id bigint, neighbour_id bigint, distance bigint",
-    )
+    shards, min_blocks = math.ceil(codes.count() / shard_rows) or 1, math.ceil(queries.count() / block_queries)
+    spark, sharded = codes.sparkSession, codes.withColumn("shard", _one_of(shards))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbour_id"))
-    return hits.select("query_id", rank.alias("rank"), "neighbour_id", "distance").where(F.col("rank") <= k)
+    best = empty_table(spark, f"{_HITS}, rank int")
+    for wave in _waves(shards):
+        kth = best.where(F.col("rank") == k).drop("rank").toDF("id", "kth_id", "kth_distance")
+        blocks = max(min_blocks, math.ceil(spark.sparkContext.defaultParallelism / len(wave)))
+        hits = _search_shards(sharded, wave, queries.join(kth, "id", "left"), blocks, k)
+        best = materialize(hits.union(best.drop("rank")).withColumn("rank", rank).where(F.col("rank") <= k))
+    return best.select("query_id", "rank", "neighbour_id", "distance")
+
+
+def _waves(shards: int) -> Iterator[range]:
+    done = 0
+    while done < shards:
+        wave = range(done, min(shards, done * _WAVE_GROWTH or 1))
+        yield wave
+        done = wave.stop
+
+
+def _search_shards(codes: DataFrame, shards: range, queries: DataFrame, blocks: int, k: int) -> DataFrame:
+    """Each query's nearest in each of some shards, as far as they beat its ``kth_distance`` and ``kth_id``."""
+    stored = codes.where(F.col("shard").between(shards[0], shards[-1]))
+    stored = stored.withColumn("block", _each_of(range(blocks))).withColumn("is_query", F.lit(False))
+    asked = queries.select("*", _each_of(shards).alias("shard"), _one_of(blocks).alias("block"))
+    tiles = stored.unionByName(asked.withColumn("is_query", F.lit(True)), allowMissingColumns=True)
+    tiles = tiles.withColumn("code_bytes", F.length("code"))
+    return map_groups(tiles, ["shard", "block", "code_bytes"], lambda tile: _search_tile(tile, k), _HITS)
+
+
+def _one_of(parts: int) -> Column:
+    return F.pmod(F.xxhash64("id"), parts).cast("int")
+
+
+def _each_of(parts: range) -> Column:
+    return F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1])))
 
 
 def _usable(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from platescore.llm.hamming_search import nearest_codes, sign_code
+from platescore.llm.hamming_search import MultiIndex, nearest_codes, sign_code
 from tests.support import tuples
 
 
@@ -27,6 +28,19 @@ def test_the_search_is_exact_across_shards_ties_and_copies(spark, code_bytes):
     assert sorted(tuples(found)) == list(brute_force(codes, queries, 7))
 
 
+def test_the_search_is_exact_over_several_waves_of_shards_smaller_than_k(spark):
+    source = random.Random(0)
+    codes = [(number, source.randbytes(3) if number % 3 else bytes(3)) for number in range(-60, 60)]
+    found = nearest_codes(codes_of(spark, codes), codes_of(spark, codes[::5]), k=9, shard_rows=6)
+    assert sorted(tuples(found)) == list(brute_force(codes, codes[::5], 9))
+
+
+def test_a_limit_keeps_rows_at_exactly_that_distance():
+    index = MultiIndex(np.array([[0b1], [0b11], [0b111]], np.uint16), k=3)
+    query, distance, _ = index.search(np.zeros((2, 1), np.uint16), limits=np.array([0, 2]))
+    assert (query.tolist(), distance.tolist()) == ([1, 1], [1, 2])
+
+
 def test_odd_rows(spark):
     rows = [(1, b"\x00"), (1, b"\x00"), (2, b"\xff"), (3, None), (4, b""), (None, b"\x01"), (5, b"\x00\x00")]
     codes, nothing = codes_of(spark, rows), codes_of(spark, [])
