@@ -29,13 +29,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies keep the smallest ``doc_id``. Rows without words or an id stay."""
+    """Of each group of exact and near copies keep the smallest ``doc_id``. Rows without words or an id stay.
+
+    Rows that repeat an id are one document, and stay or go together.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the secrets in every text and count its ``n_chars`` anew. No row goes, and a null text changes nothing."""
-    docs = spread(docs)
     redacted = secret_scan.redact(docs, secret_scan.MarkovModels.train(labelled_samples(docs)))
     return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 

@@ -13,6 +13,7 @@ from platescore.llm.secret_samples import labelled_samples
 from platescore.llm.token_counts import length_histogram
 from platescore.llm.vocabulary import Tokenizer, read_ranks, vocabulary_path
 from platescore.sources.scratch import new_scratch_dir
+from platescore.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
@@ -66,7 +67,7 @@ def packed_token_matrices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets, with counts and a digest of those that the fixed patterns find."""
-    documents = read_corpus(spark, sf_dir, "documents")
+    documents = spark.read.parquet(table_path(sf_dir, "documents"))
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
