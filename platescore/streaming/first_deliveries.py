@@ -13,6 +13,8 @@ from platescore.sources.scratch import materialize
 from platescore.streaming.feed import Feed
 from platescore.streaming.job import StreamJob
 
+_OUT_OF_ORDER = "Files are out of order: review %d was already counted from a later delivery."
+
 
 @dataclass
 class FirstDeliveryJob(StreamJob):
@@ -35,10 +37,9 @@ class FirstDeliveryJob(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         once = materialize(first_deliveries(batch, *(name for name in self.review_columns if name != "review_id")))
         counted = self._seen.look_up(once, before=batch_id).withColumnRenamed("arrived_at", "counted_at")
-        compared = once.join(counted, "review_id", "left")
-        if early := compared.where(F.col("arrived_at") < F.col("counted_at")).select("review_id").first():
-            raise ValueError(f"Files are out of order: review {early[0]} was already counted from a later delivery.")
-        unseen = materialize(compared.where(F.col("counted_at").isNull()).select(*self.review_columns))
+        out_of_order = F.raise_error(F.format_string(_OUT_OF_ORDER, "review_id"))
+        is_new = F.when(F.col("arrived_at") < F.col("counted_at"), out_of_order).otherwise(F.col("counted_at").isNull())
+        unseen = materialize(once.join(counted, "review_id", "left").where(is_new).select(*self.review_columns))
         self.add_reviews(unseen, batch_id)
         self._seen.append(unseen, batch_id)
         self._seen.compact()
