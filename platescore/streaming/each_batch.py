@@ -31,6 +31,7 @@ class EachBatch(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
             self._batches.append(self.query(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+            self._batches.compact()
 
     def results(self) -> DataFrame:
         return self._batches.read()

@@ -138,6 +138,7 @@ class WritingWeekRanking(StreamJob):
         is_late = F.coalesce(F.col("newest_before").cast("date") >= closes_on, F.lit(False))
         checked = batch.join(steps, "step_start")
         self._late.append(checked.where(is_late), batch_id)
+        self._late.compact()
         self._weeks.add(summarize_weeks(checked.where(~is_late)), batch_id)
 
     def results(self) -> DataFrame:

@@ -26,6 +26,7 @@ class WindowSummaries(WindowJob):
 
     def publish(self, totals: DataFrame, batch_id: int) -> None:
         self._summaries.append(totals, batch_id)
+        self._summaries.compact()
 
     def results(self) -> DataFrame:
         return self._summaries.read()
@@ -57,6 +58,7 @@ class RunningRanking(WindowJob):
         running = accumulate(roll_up(changes, "cuisine", "snapshot"), "snapshot", F.lit(snapshots.count()))
         dated = running.join(snapshots, "snapshot").withColumnRenamed("window_end", "as_of")
         self._snapshots.append(rank(dated, ["as_of"], self.max_negative_share), batch_id)
+        self._snapshots.compact()
         self._totals.replace(roll_up(totals.select("cuisine", *TOTALS).unionByName(earlier), "cuisine"), batch_id)
 
     def results(self) -> DataFrame:
@@ -133,6 +135,7 @@ class RankingChanges(WindowJob):
             .dropna(subset="change_kind")
         )
         self._changes.append(changes, batch_id)
+        self._changes.compact()
         last_start = totals.select(F.max("window_start")).scalar()
         self._latest.replace(places.where(F.col("window_start") == last_start), batch_id)
 
@@ -164,6 +167,7 @@ class PointsQuantiles(WindowJob):
     def publish(self, totals: DataFrame, batch_id: int) -> None:
         named = {name: F.col("quantiles")[index] for index, name in enumerate(("p10", "p50", "p90"))}
         self._quantiles.append(totals.withColumnRenamed("row_count", "total_reviews").withColumns(named), batch_id)
+        self._quantiles.compact()
 
     def results(self) -> DataFrame:
         return self._quantiles.read()

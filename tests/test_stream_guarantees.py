@@ -10,12 +10,15 @@ from pyspark.sql.types import StructType
 from platescore.jobs.folder_ranking import rank_folder_by_schema
 from platescore.jobs.review_store import ReviewStore
 from platescore.plans import ranking_steps
+from platescore.sources.batch_table import BatchTable
 from platescore.sources.delivery import deliver_rows, deliver_stamped_lines
+from platescore.streaming.each_batch import EachBatch
 from platescore.streaming.folder_ranking import FolderRankingStream
 from platescore.streaming.ingest import ReviewIngest
 from platescore.streaming.interval_query import IntervalQueryStream
 from platescore.streaming.period_rankings import DeduplicatedWindowRanking
 from platescore.streaming.repairs import RepairableRanking
+from platescore.streaming.window_reports import WindowSummaries
 from platescore.streaming.windows import Windows
 from tests.odd_tables import write_tables
 from tests.support import drop_file, files_in, review_line, reviews_of, table_of, text_in, tuples
@@ -60,6 +63,30 @@ def test_ingested_reviews_keep_their_arrival_to_the_microsecond(spark, folders):
     assert sorted(tuples(job.reviews().select("arrived_at"))) == [(after(7.000123),), (after(8.25),)]
 
 
+def folders_behind(rows) -> set[str]:
+    return {path.rpartition("/")[0] for path in rows.inputFiles()}
+
+
+def test_the_results_of_many_batches_are_merged_into_one_folder(spark, folders, monkeypatch):
+    monkeypatch.setattr(BatchTable, "MAX_PARTS", 2)
+    job = EachBatch(spark, *folders, lambda lines: lines.select("raw_line"))
+    for number, line in enumerate("abc"):
+        drop_file(job.watched_dir, f"{number}.json", [line], modified=NEW_YEAR_SECOND + number)
+    job.catch_up(max_files=1)
+    assert sorted(tuples(job.results())) == [(0, "a"), (1, "b"), (2, "c")]
+    assert len(folders_behind(job.results())) == 1
+
+
+def test_window_reports_are_merged_across_a_restart(spark, folders, monkeypatch):
+    monkeypatch.setattr(BatchTable, "MAX_PARTS", 1)
+    for second in (0, 40):
+        job = WindowSummaries(spark, *folders)
+        deliver_rows(reviews_of(spark, "arrived_at", [(after(second),)]), job.watched_dir)
+        job.catch_up(until=NEW_YEAR_SECOND + second + 40)
+    assert sorted(tuples(job.results().select("window_start", "total_reviews"))) == [(after(0), 1), (after(40), 1)]
+    assert len(folders_behind(job.results())) == 1
+
+
 def test_counts_include_reviews_without_points(spark, tmp_path):
     rows = [{"cuisine": "Thai", "evaluation": "Negative"}, {"cuisine": "Thai"}, {"evaluation": "Positive"}]
     tables = write_tables(tmp_path, {"reviews": rows})
