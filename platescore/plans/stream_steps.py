@@ -4,19 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platescore.functions.times import interval_start
-from platescore.operators.decoding import OK, decode_lines
 from platescore.operators.ranking import rank
 from platescore.operators.summary import summarize
 from platescore.plans import sql
-from platescore.plans.replay import (
-    folders_on_reviews,
-    folders_with_lines,
-    in_loads,
-    job_folders,
-    run_to_end,
-    run_with_restart,
-)
-from platescore.sources.delivery import deliver_lines
+from platescore.plans.replay import folders_on_reviews, folders_with_lines, job_folders, run_to_end, run_with_restart
 from platescore.sources.result_text import read_window_lines
 from platescore.sources.tables import read_table
 from platescore.streaming.each_batch import EachBatch
@@ -27,6 +18,7 @@ from platescore.streaming.window_reports import WindowSummaries
 from platescore.streaming.windows import FORTY_SECOND_WINDOWS, THREE_SECOND_BATCHES, Windows
 
 _OVERLAPPING = Windows(interval=10, width=4, slide=2)
+_TWO_MINUTES = 120
 
 
 def file_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,25 +35,18 @@ FILE_STREAM_SCAN_SQL = "SELECT arrived_at, raw_line FROM review_lines"
 
 
 def microbatch_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table query, here the ranking, applied to each micro-batch. One is run per two minutes of arrivals."""
+    """A table query, here the ranking, applied to each two minutes of arrivals in one run of the stream."""
 
-    def ranking(lines: DataFrame) -> DataFrame:
-        return rank(summarize(decode_lines(lines).where(F.col("status") == OK), "cuisine"))
+    def ranking(reviews: DataFrame) -> DataFrame:
+        return rank(summarize(reviews, "cuisine"))
 
-    with job_folders(spark) as folders:
-        job = EachBatch(spark, *folders, ranking)
-        for _, load in in_loads(read_table(spark, data_dir, "review_lines"), seconds=120):
-            deliver_lines(load, job.watched_dir)
-            job.catch_up()
-    return job.results()
+    with folders_with_lines(spark, data_dir, _TWO_MINUTES) as folders:
+        return run_to_end(IntervalQueryStream(spark, *folders, _TWO_MINUTES, ranking))
 
 
 MICROBATCH_TRANSFORM_SQL = f"""
-    WITH batched AS (
-        SELECT *, dense_rank() OVER (ORDER BY {sql.interval_start(120)}) - 1 AS batch_id
-        FROM {sql.DECODED_LINES} QUALIFY status = 'ok'
-    )
-    SELECT * FROM {sql.ranked("batched", "batch_id", limit=10)}
+    WITH batched AS (SELECT *, {sql.interval_start(_TWO_MINUTES)} AS batch_start FROM {sql.STREAMED_REVIEWS})
+    SELECT * FROM {sql.ranked("batched", "batch_start", limit=10)}
 """
 
 
