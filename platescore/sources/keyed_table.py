@@ -11,7 +11,8 @@ from platescore.sources.batch_table import BatchTable
 _BUCKET = "key_bucket"
 _BUCKETS = 1 << 16
 _MAX_RANGES = 32
-_ROWS_PER_PAGE = 2000
+# Small pages, and no dictionaries: a lookup would have to read a column's whole dictionary to decode one page.
+_PAGE_LAYOUT = {"parquet.page.row.count.limit": "2000", "parquet.enable.dictionary": "false"}
 
 
 class KeyedTable(BatchTable):
@@ -37,7 +38,7 @@ class KeyedTable(BatchTable):
 
     def _store(self, rows: DataFrame, path: str) -> None:
         in_order = rows.select("*", self._bucket).sortWithinPartitions(_BUCKET)
-        in_order.write.mode("append").option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path)
+        in_order.write.mode("append").options(**_PAGE_LAYOUT).parquet(path)
 
 
 def _covering(buckets: list[int]) -> str:
