@@ -66,7 +66,7 @@ def packed_token_matrices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets, with counts and a digest of those that the fixed patterns find."""
+    """Each document's secrets, with counts and a digest of the whole matches of the fixed patterns."""
     documents = spark.read.parquet(table_path(sf_dir, "documents"))
 
     def of_kind(*kinds: str) -> Column:
@@ -75,7 +75,8 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
 
-    return secret_scan.scan(documents, secret_scan.MarkovModels.train(labelled_samples(documents))).select(
+    models = secret_scan.MarkovModels.train(labelled_samples(documents))
+    return secret_scan.scan(documents, models, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS),
         F.sha2(listed(of_kind(*secret_scan.BASE_KINDS)), 256).alias("base_sha256"),

@@ -86,9 +86,9 @@ class _Detector(NamedTuple):
     secret_length: Callable[[Column], Column]
 
 
-def _assigned_length(match: Column) -> Column:
+def _assigned_length(match: Column, whole_match: bool) -> Column:
     length = F.length(F.regexp_extract(match, ASSIGN, 2))
-    return F.when(length >= MIN_ASSIGNED_LENGTH, length).otherwise(0)
+    return F.when(length >= MIN_ASSIGNED_LENGTH, F.length(match) if whole_match else length).otherwise(0)
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -118,9 +118,9 @@ def _detect(text: Column, kind_no: int, detector: _Detector, measure: Callable[[
     return let(F.regexp_extract_all(text, F.lit(detector.pattern), 0), locate)
 
 
-def _spans(text: Column, models: MarkovModels, measure: Callable[[Column], Column]) -> Column:
+def _spans(text: Column, models: MarkovModels, measure: Callable[[Column], Column], whole_matches: bool) -> Column:
     detectors = [
-        _Detector(ASSIGN, _assigned_length),
+        _Detector(ASSIGN, lambda match: _assigned_length(match, whole_matches)),
         _Detector(ACCESS, F.length),
         _Detector(HEX, F.length),
         _Detector(CANDIDATE, lambda match: F.when(models.looks_random(match), F.length(match)).otherwise(0)),
@@ -128,18 +128,19 @@ def _spans(text: Column, models: MarkovModels, measure: Callable[[Column], Colum
     return F.sort_array(F.concat(*(_detect(text, number, each, measure) for number, each in enumerate(detectors))))
 
 
-def secret_spans(text: Column, models: MarkovModels) -> Column:
+def secret_spans(text: Column, models: MarkovModels, whole_matches: bool = False) -> Column:
     """The ``kind``, ``start`` and ``end`` of each secret, in code points from 0 with the end excluded.
 
     Spans are ordered by start, then as in ``KINDS``. Those of one kind do not overlap, but a secret that several
-    detectors find is reported by each. For ``assign`` the span is the assigned value.
+    detectors find is reported by each. For ``assign`` the span is the assigned value, or with ``whole_matches`` the
+    assignment from its name to the end of its value.
     """
 
     def named(span: Column) -> Column:
         kind = F.lit(list(KINDS))[span["kind_no"]]
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
-    return F.transform(_spans(text, models, F.length), named)
+    return F.transform(_spans(text, models, F.length, whole_matches), named)
 
 
 def masked(text: Column, models: MarkovModels, mask: str = MASK) -> Column:
@@ -159,16 +160,16 @@ def masked(text: Column, models: MarkovModels, mask: str = MASK) -> Column:
         ends = _running(spans["end"], F.greatest)
         return let(text.cast("binary"), lambda data: let(ends, lambda reached: cut_out(data, spans, reached)))
 
-    return F.when(text.isNotNull(), let(_spans(text, models, F.octet_length), with_spans))
+    return F.when(text.isNotNull(), let(_spans(text, models, F.octet_length, whole_matches=False), with_spans))
 
 
-def scan(documents: DataFrame, models: MarkovModels) -> DataFrame:
+def scan(documents: DataFrame, models: MarkovModels, whole_matches: bool = False) -> DataFrame:
     """``doc_id`` and its ``spans``, as in :func:`secret_spans`, for every row.
 
     A null or empty text has none. Repeated rows and null ids are kept, other columns are ignored, and an empty table
     gives no row.
     """
-    return texts_of(documents).select("doc_id", secret_spans(F.col("text"), models).alias("spans"))
+    return texts_of(documents).select("doc_id", secret_spans(F.col("text"), models, whole_matches).alias("spans"))
 
 
 def redact(documents: DataFrame, models: MarkovModels) -> DataFrame:

@@ -31,9 +31,9 @@ def models(spark) -> MarkovModels:
     return MarkovModels.train(labelled_samples(spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")))
 
 
-def base_spans(text: str) -> list[tuple]:
+def base_spans(text: str, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in PATTERNS
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -74,13 +74,30 @@ def test_the_stored_documents(spark):
     scanned = document_secrets(spark, folder)
     assert not re.search("Python|Arrow|Pandas", scanned._jdf.queryExecution().executedPlan().toString())
     for row in scanned.collect():
-        spans = base_spans(texts.pop(row.doc_id))
+        spans = base_spans(texts.pop(row.doc_id), whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans) and bool(row.spans) == bool(spans)
     assert not texts
 
 
+def test_a_reported_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    cases = [
+        ('🙂 Token = "abcdef"', (1, 0, 0), "assign:2:17"),
+        ("password: abcde", (0, 0, 0), ""),
+        ("secret=" + "a" * 24, (1, 0, 1), "assign:0:31,hex:7:31"),
+        ("é api_key:AKIA" + "A" * 16, (1, 1, 0), "assign:2:30,access:10:30"),
+        (None, (0, 0, 0), ""),
+    ]
+    documents = documents_of(spark, [(doc_id, case[0]) for doc_id, case in enumerate(cases)])
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, (_, counts, listed) in zip(rows, cases, strict=True):
+        assert (row.n_assign, row.n_access, row.n_hex) == counts
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("random")) == listed
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_masking_merges_overlaps_and_keeps_the_rest(spark, models):
     digest = hashlib.sha1(b"made up").hexdigest()
     rows = [(1, f'🙂 token = "{digest}" é {digest}'), (2, "q8Zr2LxW0vKp7Jd4Ys9TbN1m, then password: hunter2!")]
