@@ -22,7 +22,7 @@ _TWO_MINUTES = 120
 
 
 def file_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line that a stream takes from the watched folder, with the arrival time of its file."""
+    """Every line that a stream takes from the watched folder, with the arrival time of the file that it came in."""
 
     def as_received(lines: DataFrame) -> DataFrame:
         return lines.select("arrived_at", "raw_line")

@@ -3,10 +3,12 @@
 from collections import Counter
 from datetime import datetime, timedelta
 
-from platescore.plans.replay import run_with_restart
+from platescore.plans import stream_steps
+from platescore.plans.replay import run_to_end, run_with_restart
 from platescore.sources.delivery import deliver_stamped_lines
 from platescore.sources.line_files import read_lines
 from platescore.streaming.ingest import ReviewIngest
+from tests.odd_tables import write_tables
 from tests.support import drop_file, files_in, review_line, table_of, tuples
 
 NEW_YEAR = datetime(2025, 1, 1)
@@ -29,6 +31,19 @@ def test_an_ingest_of_many_arrivals_needs_no_file_for_each(spark, folders):
     assert len(files_in(job.watched_dir)) <= 4
 
 
+def test_a_scan_of_many_arrivals_needs_no_file_for_each(spark, tmp_path, monkeypatch):
+    watched_files = set()
+
+    def noting_files(job):
+        watched_files.update(files_in(job.watched_dir))
+        return run_to_end(job)
+
+    monkeypatch.setattr(stream_steps, "run_to_end", noting_files)
+    scanned = stream_steps.file_stream_scan(spark, write_tables(tmp_path, {"review_lines": MANY_ARRIVALS}))
+    assert sorted(tuples(scanned)) == [(line["arrived_at"], line["raw_line"]) for line in MANY_ARRIVALS]
+    assert len(watched_files) == len(list((tmp_path / "review_lines.parquet").iterdir()))
+
+
 def test_delivered_lines_read_as_those_of_a_plain_file_do(spark, tmp_path):
     texts = ["", None, "\t", "12.5\tlike a stamp\t", "🙂 é", "windows\r", "in\rside", "two\nlines\r\n"]
     moments = [datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(1970, 1, 1), NEW_YEAR.replace(microsecond=1)]
